@@ -1,0 +1,39 @@
+"""Join helpers: broadcasts behind a checked size, and the condition-less pairing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever sent whole to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when its size is proven small, else ``df`` unchanged.
+
+    Beyond the bound the join stays a shuffle join, where adaptive execution splits skewed
+    partitions of the other side.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+class UnboundedPairingError(ValueError):
+    """The right side of a condition-less join is too large to pair with every left row."""
+
+
+def pair_every_row(left: DataFrame, right: DataFrame, max_right_rows: int = 100_000) -> DataFrame:
+    """Left join with no condition: every left row with every right row.
+
+    When the right side is empty each left row survives once with NULL right columns. The
+    output grows with the product of both sides, so the right side must be proven small;
+    it is then broadcast and paired in a nested loop without a shuffle.
+    """
+    if not row_count_at_most(right, max_right_rows):
+        raise UnboundedPairingError(f"right side has more than {max_right_rows} rows")
+    return left.join(F.broadcast(right), F.lit(True), "left")
