@@ -23,12 +23,15 @@ from pyspark.sql import types as T
 
 from lakeloom.functions.dates import ts_literal
 from lakeloom.lake import Lake, LoadState
-from lakeloom.operators.merge import distinct_per_key, upsert
+from lakeloom.operators.merge import DuplicateKeyError, upsert
 from lakeloom.sources.catalog import HISTORY_MARKER, SYSTEM_SCHEMA, primary_keys, source_tables
 
 EDIT_COLUMN = "last_edited_when"
 PROGRESS_TABLE = "load_progress"
 
+# Lake tables that hold the loader's own bookkeeping rather than source data.
+INTERNAL_TABLES = frozenset({"load_state", PROGRESS_TABLE})
+
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("batch_id", T.LongType()),
@@ -84,30 +87,51 @@ def _max_edit(df: DataFrame, edit_column: str):
 
 
 def bootstrap_schema(source, lake: Lake, schema: str, exclude: str = HISTORY_MARKER,
-                     edit_column: str = EDIT_COLUMN) -> DataFrame:
+                     edit_column: str = EDIT_COLUMN, adopt_stored: bool = True) -> DataFrame:
     """Create the lake namespace and land every discovered base table not landed yet.
 
     A table whose complete files exist without a catalog entry is registered rather than
-    copied again. Incremental tables get their mark stored right away, so the first
+    copied again (unless ``adopt_stored`` is off, as in a clean reload). Incremental tables get their mark stored right away, so the first
     incremental run does not re-read everything. Returns the load report.
     """
     lake.create_namespace(schema)
     state = LoadState(lake, schema)
     state.ensure()
     plans = plan_schema(source, schema, exclude, edit_column)
+    landed_now = []
     for plan in plans:
         if lake.has_table(schema, plan.table_name):
             continue
-        versions = lake.complete_versions(schema, plan.table_name)
+        versions = lake.complete_versions(schema, plan.table_name) if adopt_stored else []
         if versions:
             lake.register(schema, plan.table_name, versions[-1])
             continue
         lake.write(schema, plan.table_name, source.read(plan.table_name, plan.table_schema))
-        if plan.mode == "incremental":
-            state.advance(plan.table_name, _max_edit(lake.read(schema, plan.table_name), plan.edit_column))
+        landed_now.append(plan)
+    incremental = [p for p in landed_now if p.mode == "incremental"]
+    if incremental:
+        state.advance_many(_max_edits(lake, schema, incremental))
     return load_report(lake, schema, plans)
 
 
+def _max_edits(lake: Lake, schema: str, plans: Sequence[TablePlan]) -> dict:
+    """Largest edit time of several landed tables, in one job."""
+    parts = [lake.read(schema, p.table_name).agg(F.max(F.col(p.edit_column)).alias("m"))
+             .select(F.lit(p.table_name).alias("t"), "m") for p in plans]
+    return {r["t"]: r["m"] for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
+def clean_reload(source, lake: Lake, schema: str, exclude: str = HISTORY_MARKER,
+                 edit_column: str = EDIT_COLUMN) -> DataFrame:
+    """Drop the lake namespace with all its tables and marks, then bootstrap it from scratch.
+
+    Stored copies are not adopted: every table is copied again and gets a fresh mark, so
+    nothing of a stale copy survives.
+    """
+    lake.drop_namespace(schema)
+    return bootstrap_schema(source, lake, schema, exclude, edit_column, adopt_stored=False)
+
+
 def load_report(lake: Lake, schema: str, plans: Sequence[TablePlan]) -> DataFrame:
     """Per landed table: rows in the lake, load mode and the copy's largest edit time."""
     parts = []
@@ -173,27 +197,40 @@ def stage(lake: Lake, schema: str, table: str, df: DataFrame) -> DataFrame:
 
 def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_columns: Sequence[str],
                   edit_column: str = EDIT_COLUMN, lookback: dt.timedelta | None = None,
-                  batch_id: int | None = None) -> BatchResult:
+                  batch_id: int | None = None, mark=None, staged: bool = True) -> BatchResult:
     """Upsert one change batch into the lake table by high-water mark.
 
     Candidates are rows with a non-NULL edit time strictly after the stored mark (minus
-    ``lookback``), exact copies once. With no candidate nothing is rewritten. Otherwise the
-    table is rewritten with the upsert, then the mark advances to the table's largest edit
-    time, then the batch is logged.
+    ``lookback``), exact copies once; two different rows for one key raise. With no
+    candidate nothing is rewritten. Otherwise the table is rewritten with the upsert, then
+    the mark advances to the table's largest edit time, then the batch is logged.
+
+    ``staged`` writes the candidates to the staging area first, for sources that should be
+    read only once (a database); landed change files are durable already. ``mark`` passes
+    a mark the caller already holds, saving its lookup.
     """
     state = LoadState(lake, schema)
-    mark = state.mark_of(table)
+    if mark is None:
+        mark = state.mark_of(table)
     since = mark - lookback if lookback else mark
     target = lake.read(schema, table)
     cand = (changes.select(*target.columns)
-            .where(F.col(edit_column).isNotNull() & (F.col(edit_column) > ts_literal(since))))
-    staged = stage(lake, schema, table, cand.dropDuplicates())
-    n = staged.count()
+            .where(F.col(edit_column).isNotNull() & (F.col(edit_column) > ts_literal(since)))
+            .dropDuplicates())
+    if staged:
+        cand = stage(lake, schema, table, cand)
+    keys = list(key_columns)
+    stats = (cand.groupBy(*keys).count()
+             .agg(F.sum("count").alias("rows"),
+                  F.max(F.when(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]),
+                               F.col("count"))).alias("most")).first())
+    n = int(stats["rows"] or 0)
+    if stats["most"] is not None and stats["most"] > 1:
+        raise DuplicateKeyError(f"batch {batch_id} of {table} holds two different rows for one key")
     if n == 0:
         result = BatchResult(batch_id, mark, mark, 0)
     else:
-        staged = distinct_per_key(staged, key_columns)
-        lake.write(schema, table, upsert(target, staged, key_columns, check=False))
+        lake.write(schema, table, upsert(target, cand, keys, check=False))
         new_mark = _max_edit(lake.read(schema, table), edit_column)
         state.advance(table, new_mark)
         result = BatchResult(batch_id, mark, new_mark if new_mark is not None else mark, n)
@@ -228,16 +265,20 @@ def replay_batches(lake: Lake, schema: str, table: str, changes: DataFrame, batc
     """Apply landed change batches in ascending ``batch_column`` order.
 
     Batches already in the progress log are skipped, so a restart resumes at the first
-    batch not applied. Each batch is read with a pushed-down equality filter on its id.
+    batch not applied. Each batch is read with a pushed-down equality filter on its id,
+    and the mark is carried from batch to batch instead of being looked up again.
     Returns the progress log.
     """
     done = {r["batch_id"] for r in applied_batches(lake, schema, table).select("batch_id").collect()}
     ids = [r[0] for r in changes.select(batch_column).distinct().orderBy(batch_column).collect()]
+    mark = None
     for batch_id in ids:
         if batch_id in done:
             continue
         batch = changes.where(F.col(batch_column) == F.lit(batch_id)).drop(batch_column, *drop_columns)
-        apply_changes(lake, schema, table, batch, key_columns, edit_column, lookback, batch_id)
+        result = apply_changes(lake, schema, table, batch, key_columns, edit_column, lookback, batch_id,
+                               mark=mark, staged=False)
+        mark = result.mark_after
     return applied_batches(lake, schema, table)
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.operators.merge import partial_update
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -211,6 +213,19 @@ DEFAULT_MARK = "1900-01-01 00:00:00"
 LOAD_STATE_TABLE = "load_state"
 
 
+def lookup_marks(tables: DataFrame, state_rows: DataFrame, name_column: str = "table_name") -> DataFrame:
+    """Each table's mark: the latest non-NULL stored mark whose name matches ignoring case.
+
+    Tables without one get ``DEFAULT_MARK``. The state is reduced to one row per name
+    before it meets the table list, so it may be of any size.
+    """
+    stored = (state_rows.groupBy(F.lower("table_name").alias("_n"))
+              .agg(F.max("highest_update_timestamp").alias("_m")))
+    return (tables.join(stored, F.lower(tables[name_column]) == stored["_n"], "left")
+            .select(tables[name_column].alias("table_name"),
+                    F.coalesce(F.col("_m"), F.lit(DEFAULT_MARK).cast("timestamp_ntz")).alias("mark")))
+
+
 class LoadState:
     """Per-schema table of high-water marks: (table_name, last_loaded, highest_update_timestamp)."""
 
@@ -246,11 +261,7 @@ class LoadState:
         the table list, so the state table may be of any size.
         """
         self.ensure()
-        stored = (self.rows().groupBy(F.lower("table_name").alias("_n"))
-                  .agg(F.max("highest_update_timestamp").alias("_m")))
-        return (tables.join(stored, F.lower(tables[name_column]) == stored["_n"], "left")
-                .select(tables[name_column].alias("table_name"),
-                        F.coalesce(F.col("_m"), F.lit(DEFAULT_MARK).cast("timestamp_ntz")).alias("mark")))
+        return lookup_marks(tables, self.rows(), name_column)
 
     def mark_of(self, table_name: str):
         """The mark of one table as a Python value (one row of metadata)."""
@@ -258,22 +269,22 @@ class LoadState:
         return self.marks(one).first()["mark"]
 
     def advance(self, table_name: str, mark) -> None:
-        """Store ``mark`` for the row named exactly ``table_name``; insert the row if absent.
+        """Store ``mark`` for the row named exactly ``table_name``; insert the row if absent."""
+        self.advance_many({table_name: mark})
+
+    def advance_many(self, marks: dict) -> None:
+        """Store several marks in one rewrite of the state table.
 
-        Both timestamps of an updated row move; other rows, including names that differ
-        only in case, are untouched.
+        Rows are matched on the exact name; both timestamps of a matched row move. Other
+        rows, including names that differ only in case, are untouched. A ``None`` mark
+        (an empty table) leaves its row as it is.
         """
-        if mark is None:
+        marks = {t: m for t, m in marks.items() if m is not None}
+        if not marks:
             return
-        from lakeloom.functions.dates import ts_literal
-        from lakeloom.operators.merge import partial_update
-
-        update = self.spark.createDataFrame([(table_name,)], "table_name string").select(
-            "table_name", F.localtimestamp().alias("last_loaded"),
-            ts_literal(mark).alias("highest_update_timestamp"))
-        current = self.rows()
-        exact = current.where(F.col("table_name") == table_name)
-        others = current.where(~(F.col("table_name") == table_name) | F.col("table_name").isNull())
-        merged = partial_update(exact, update, ["table_name"],
+        update = (self.spark.createDataFrame([(t, str(m)) for t, m in marks.items()], "table_name string, m string")
+                  .select("table_name", F.localtimestamp().alias("last_loaded"),
+                          F.col("m").cast("timestamp_ntz").alias("highest_update_timestamp")))
+        merged = partial_update(self.rows(), update, ["table_name"],
                                 ["last_loaded", "highest_update_timestamp"], check=False)
-        self.replace(others.unionByName(merged))
+        self.replace(merged)

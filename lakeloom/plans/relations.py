@@ -219,9 +219,3 @@ def orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = _orders(spark, source_dir).select("order_id")
     return (_lines(spark, source_dir).join(orders, "order_id", "left_anti")
             .select("order_line_id", "order_id", "stock_item_id", "quantity"))
-
-
-ORPHAN_ORDER_LINES_SQL = """
-SELECT order_line_id, order_id, stock_item_id, quantity FROM order_lines l
-WHERE NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.order_id = l.order_id)
-"""
