@@ -28,7 +28,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\\N",
-    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
