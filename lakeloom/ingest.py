@@ -13,13 +13,13 @@ upsert, never skip rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeloom.functions.dates import ts_literal
 from lakeloom.lake import Lake, LoadState
@@ -27,18 +27,9 @@ from lakeloom.operators.merge import DuplicateKeyError, upsert
 from lakeloom.sources.catalog import HISTORY_MARKER, SYSTEM_SCHEMA, primary_keys, source_tables
 
 EDIT_COLUMN = "last_edited_when"
-PROGRESS_TABLE = "load_progress"
-
 # Lake tables that hold the loader's own bookkeeping rather than source data.
-INTERNAL_TABLES = frozenset({"load_state", PROGRESS_TABLE})
+INTERNAL_TABLES = frozenset({"load_state"})
 
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("mark_before", T.TimestampNTZType()),
-    T.StructField("mark_after", T.TimestampNTZType()),
-    T.StructField("rows_applied", T.LongType()),
-])
 
 
 @dataclass
@@ -82,23 +73,20 @@ def plan_schema(source, schema: str, exclude: str = HISTORY_MARKER, edit_column:
     return plans
 
 
-def _max_edit(df: DataFrame, edit_column: str):
-    return df.agg(F.max(F.col(edit_column))).first()[0]
-
-
 def bootstrap_schema(source, lake: Lake, schema: str, exclude: str = HISTORY_MARKER,
                      edit_column: str = EDIT_COLUMN, adopt_stored: bool = True) -> DataFrame:
     """Create the lake namespace and land every discovered base table not landed yet.
 
     A table whose complete files exist without a catalog entry is registered rather than
-    copied again (unless ``adopt_stored`` is off, as in a clean reload). Incremental tables get their mark stored right away, so the first
-    incremental run does not re-read everything. Returns the load report.
+    copied again (unless ``adopt_stored`` is off, as in a clean reload). Incremental
+    tables get their mark stored right away, observed while the copy is written, so the
+    first incremental run does not re-read everything. Returns the load report.
     """
     lake.create_namespace(schema)
     state = LoadState(lake, schema)
     state.ensure()
     plans = plan_schema(source, schema, exclude, edit_column)
-    landed_now = []
+    marks = {}
     for plan in plans:
         if lake.has_table(schema, plan.table_name):
             continue
@@ -106,21 +94,14 @@ def bootstrap_schema(source, lake: Lake, schema: str, exclude: str = HISTORY_MAR
         if versions:
             lake.register(schema, plan.table_name, versions[-1])
             continue
-        lake.write(schema, plan.table_name, source.read(plan.table_name, plan.table_schema))
-        landed_now.append(plan)
-    incremental = [p for p in landed_now if p.mode == "incremental"]
-    if incremental:
-        state.advance_many(_max_edits(lake, schema, incremental))
+        top = [F.max(F.col(plan.edit_column)).alias("mark")] if plan.mode == "incremental" else []
+        written = lake.write(schema, plan.table_name, source.read(plan.table_name, plan.table_schema), metrics=top)
+        if top:
+            marks[plan.table_name] = written.metrics["mark"]
+    state.advance_many(marks)
     return load_report(lake, schema, plans)
 
 
-def _max_edits(lake: Lake, schema: str, plans: Sequence[TablePlan]) -> dict:
-    """Largest edit time of several landed tables, in one job."""
-    parts = [lake.read(schema, p.table_name).agg(F.max(F.col(p.edit_column)).alias("m"))
-             .select(F.lit(p.table_name).alias("t"), "m") for p in plans]
-    return {r["t"]: r["m"] for r in reduce(DataFrame.unionByName, parts).collect()}
-
-
 def clean_reload(source, lake: Lake, schema: str, exclude: str = HISTORY_MARKER,
                  edit_column: str = EDIT_COLUMN) -> DataFrame:
     """Drop the lake namespace with all its tables and marks, then bootstrap it from scratch.
@@ -230,8 +211,9 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
     if n == 0:
         result = BatchResult(batch_id, mark, mark, 0)
     else:
-        lake.write(schema, table, upsert(target, cand, keys, check=False))
-        new_mark = _max_edit(lake.read(schema, table), edit_column)
+        written = lake.write(schema, table, upsert(target, cand, keys, check=False),
+                             metrics=[F.max(F.col(edit_column)).alias("mark")])
+        new_mark = written.metrics["mark"]
         state.advance(table, new_mark)
         result = BatchResult(batch_id, mark, new_mark if new_mark is not None else mark, n)
     if batch_id is not None:
@@ -239,24 +221,34 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
     return result
 
 
-def _progress(lake: Lake, schema: str) -> DataFrame:
-    if not lake.has_table(schema, PROGRESS_TABLE):
-        lake.write(schema, PROGRESS_TABLE, lake.spark.createDataFrame([], PROGRESS_SCHEMA))
-    return lake.read(schema, PROGRESS_TABLE)
+def _progress_dir(lake: Lake, schema: str, table: str) -> str:
+    return f"{lake.root}/_progress/{schema.lower()}/{table.lower()}"
 
 
 def _log_batch(lake: Lake, schema: str, table: str, result: BatchResult) -> None:
-    row = lake.spark.createDataFrame(
-        [(table, int(result.batch_id), result.mark_before, result.mark_after, int(result.rows_applied))],
-        PROGRESS_SCHEMA)
-    current = _progress(lake, schema)
-    kept = current.where(~((F.col("table_name") == table) & (F.col("batch_id") == result.batch_id)))
-    lake.write(schema, PROGRESS_TABLE, kept.unionByName(row))
+    """Record an applied batch as one small JSON file, written after the data and the mark.
+
+    The log is a folder of per-batch files on the lake's storage, written by the driver
+    without a Spark job; rewriting the same batch's file is harmless.
+    """
+    record = {
+        "table_name": table,
+        "batch_id": int(result.batch_id),
+        "mark_before": result.mark_before.isoformat(sep=" ") if result.mark_before else None,
+        "mark_after": result.mark_after.isoformat(sep=" ") if result.mark_after else None,
+        "rows_applied": int(result.rows_applied),
+    }
+    lake.put_text(f"{_progress_dir(lake, schema, table)}/batch-{int(result.batch_id):020d}.json", json.dumps(record))
 
 
 def applied_batches(lake: Lake, schema: str, table: str) -> DataFrame:
     """The progress log of ``table``: one row per applied batch with the marks around it."""
-    return _progress(lake, schema).where(F.col("table_name") == table)
+    records = [json.loads(text) for text in lake.read_texts(_progress_dir(lake, schema, table))]
+    rows = [(r["table_name"], r["batch_id"], r["mark_before"], r["mark_after"], r["rows_applied"]) for r in records]
+    raw = lake.spark.createDataFrame(rows, "table_name string, batch_id long, mark_before string, "
+                                           "mark_after string, rows_applied long")
+    return raw.select("table_name", "batch_id", F.col("mark_before").cast("timestamp_ntz").alias("mark_before"),
+                      F.col("mark_after").cast("timestamp_ntz").alias("mark_after"), "rows_applied")
 
 
 def replay_batches(lake: Lake, schema: str, table: str, changes: DataFrame, batch_column: str,
@@ -269,7 +261,7 @@ def replay_batches(lake: Lake, schema: str, table: str, changes: DataFrame, batc
     and the mark is carried from batch to batch instead of being looked up again.
     Returns the progress log.
     """
-    done = {r["batch_id"] for r in applied_batches(lake, schema, table).select("batch_id").collect()}
+    done = {json.loads(t)["batch_id"] for t in lake.read_texts(_progress_dir(lake, schema, table))}
     ids = [r[0] for r in changes.select(batch_column).distinct().orderBy(batch_column).collect()]
     mark = None
     for batch_id in ids:

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,14 @@ def schema_ddl(schema: T.StructType) -> str:
     return ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+@dataclass
+class Written:
+    """Where a write landed, and the metrics observed while writing it."""
+
+    path: str
+    metrics: dict = field(default_factory=dict)
+
+
 class Lake:
     def __init__(self, spark: SparkSession, root: str, namespace_prefix: str = "", fmt: str = "parquet"):
         self.spark = spark
@@ -87,10 +96,19 @@ class Lake:
         return None
 
     def write(self, schema: str, table: str, df: DataFrame, fmt: str | None = None,
-              options: dict | None = None, partition_by: Iterable[str] | None = None) -> str:
-        """Write ``df`` as a new version of the table, then point the catalog at it."""
+              options: dict | None = None, partition_by: Iterable[str] | None = None,
+              metrics: Sequence[Column] = ()) -> Written:
+        """Write ``df`` as a new version of the table, then point the catalog at it.
+
+        ``metrics`` are aggregate expressions observed during the write itself (row
+        counts, largest edit time), so they cost no second pass over the data.
+        """
         fmt = fmt or self.fmt
         path = self.new_version_dir(schema, table)
+        observation = None
+        if metrics:
+            observation = Observation(f"write_{uuid.uuid4().hex[:8]}")
+            df = df.observe(observation, *metrics)
         writer = df.write.format(fmt).mode("errorifexists")
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
@@ -99,7 +117,7 @@ class Lake:
             writer = writer.partitionBy(*parts)
         writer.save(path)
         self.register(schema, table, path, fmt, options, df.schema, parts)
-        return path
+        return Written(path, observation.get if observation else {})
 
     def register(self, schema: str, table: str, path: str, fmt: str | None = None,
                  options: dict | None = None, columns: T.StructType | None = None,
@@ -154,6 +172,31 @@ class Lake:
         fs, jpath = self._fs(path)
         return bool(fs.exists(jpath))
 
+    def put_text(self, path: str, text: str) -> None:
+        """Write a small text file (a log record) from the driver, replacing any old one."""
+        fs, jpath = self._fs(path)
+        out = fs.create(jpath, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_texts(self, folder: str) -> list[str]:
+        """The contents of the small text files in ``folder``, in name order."""
+        fs, jpath = self._fs(folder)
+        if not fs.exists(jpath):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        texts = []
+        for st in sorted(fs.listStatus(jpath), key=lambda st: st.getPath().getName()):
+            if st.isFile() and not st.getPath().getName().startswith((".", "_")):
+                stream = fs.open(st.getPath())
+                try:
+                    texts.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+                finally:
+                    stream.close()
+        return texts
+
     def complete_versions(self, schema: str, table: str) -> list[str]:
         """Version folders that hold a commit marker, oldest first."""
         found = [(n, p) for n, p in self._children(self.table_dir(schema, table))

@@ -49,7 +49,8 @@ def weekly_counts(silver: DataFrame, by_year: bool = False, run_date=None) -> Da
         keys.append(iso_week_year("invoice_date").alias("invoice_week_year"))
     keys.append(iso_week("invoice_date").alias("invoice_week"))
     day = F.lit(run_date).cast("date") if run_date else F.current_date()
-    counts = silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("invoice_count"))
+    counts = (silver.groupBy(*keys).agg({"invoice_id": "count"})
+              .withColumnRenamed("count(invoice_id)", "invoice_count"))
     order = ["customer_id", "invoice_week_year", "invoice_week"] if by_year else ["customer_id", "invoice_week"]
     return (counts.withColumn("last_update_time", F.date_format(day, STAMP_PATTERN))
             .orderBy(*order))

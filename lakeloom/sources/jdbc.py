@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.functions.dates import ts_literal
 from lakeloom.sources.slices import sql_slice_predicates
 
 # Row-limit clause of common dialects, applied to a bare SELECT.
@@ -70,7 +71,7 @@ class JdbcSource:
 
     def read_changed(self, table: str, column: str, mark, schema: str | None = None) -> DataFrame:
         """Rows edited strictly after ``mark``; the filter is pushed down to the database."""
-        return self.read(table, schema).where(F.col(column) > F.lit(mark))
+        return self.read(table, schema).where(F.col(column) > ts_literal(mark))
 
     def preview(self, table: str, n: int, schema: str | None = None) -> DataFrame:
         """The first ``n`` rows, limited by the database itself."""
@@ -86,9 +87,9 @@ class JdbcSource:
         col_sql = self._ident(column)
         bounds_df = self.query(f"SELECT MIN({col_sql}) AS lo, MAX({col_sql}) AS hi FROM {self.qualified(table, schema)}")
         row = bounds_df.first()
-        if row is None or row["lo"] is None:
+        if row is None or row[0] is None:
             return self.read(table, schema)
-        lo, hi = row["lo"], row["hi"]
+        lo, hi = row[0], row[1]
         step = (hi - lo) / num_slices
         bounds = sorted(set(lo + step * i for i in range(1, num_slices)))
         preds = sql_slice_predicates(col_sql, bounds)

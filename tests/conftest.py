@@ -59,7 +59,8 @@ def rows_of(values):
 def assert_same_rows(df, con, sql):
     got = rows_of([tuple(r) for r in df.collect()])
     exp = rows_of(con.execute(sql).fetchall())
-    assert len(got) == len(exp), (len(got), len(exp))
-    missing = [r for r in exp if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(exp)][:3]
-    assert got == exp, {"missing": missing, "extra": extra}
+    if got != exp:
+        got_set, exp_set = set(got), set(exp)
+        missing = [r for r in exp if r not in got_set][:3]
+        extra = [r for r in got if r not in exp_set][:3]
+        raise AssertionError({"rows": (len(got), len(exp)), "missing": missing, "extra": extra})
