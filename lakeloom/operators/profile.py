@@ -5,14 +5,41 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-DEFAULT_STATISTICS = ("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
+STATISTICS = ("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
 
+# Rank accuracy of the quartile sketch: rank error about 1/accuracy of the row count.
+QUARTILE_ACCURACY = 10000
 
-def summary_stats(df: DataFrame, columns: Sequence[str], statistics: Sequence[str] = DEFAULT_STATISTICS) -> DataFrame:
+
+def summary_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per statistic (column ``summary``), one text column per profiled column.
 
-    Spark computes all statistics in one aggregation pass; quartiles come from its
-    approximate percentile sketch, whose rank error is far below one percent.
+    All statistics come from one aggregation pass. Mean and sample deviation are computed
+    in double precision for every numeric type (decimals included, so no rounding to the
+    decimal's scale); extremes keep the column's own values; quartiles are actual values
+    from Spark's approximate percentile sketch.
     """
-    return df.select(*columns).summary(*statistics)
+    aggs = []
+    for c in columns:
+        x = F.col(c)
+        quartiles = F.percentile_approx(x, [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
+        aggs += [
+            F.count(x).cast("string").alias(f"count|{c}"),
+            F.avg(x.cast("double")).cast("string").alias(f"mean|{c}"),
+            F.stddev_samp(x.cast("double")).cast("string").alias(f"stddev|{c}"),
+            F.min(x).cast("string").alias(f"min|{c}"),
+            quartiles.alias(f"q|{c}"),
+            F.max(x).cast("string").alias(f"max|{c}"),
+        ]
+    row = df.agg(*aggs)
+
+    def cell(stat: str, c: str):
+        if stat in ("25%", "50%", "75%"):
+            return F.col(f"`q|{c}`")[("25%", "50%", "75%").index(stat)].cast("string")
+        return F.col(f"`{stat}|{c}`")
+
+    per_stat = [F.struct(F.lit(stat).alias("summary"), *[cell(stat, c).alias(c) for c in columns])
+                for stat in STATISTICS]
+    return row.select(F.explode(F.array(*per_stat)).alias("s")).select("s.*")
