@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom import ingest
+from lakeloom.functions.dates import ts_literal
 from lakeloom.lake import Lake, LoadState
 from lakeloom.operators.joins import checked_broadcast
 from lakeloom.operators.merge import distinct_per_key, latest_per_key, partial_update, upsert
@@ -206,3 +207,47 @@ def missed_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     progress = ingest.applied_batches(lake, SCHEMA, ORDERS)
     lake.write(SCHEMA, "order_changes_quarantine", missed_changes(_changes(spark, source_dir), progress))
     return lake.read(SCHEMA, "order_changes_quarantine")
+
+
+def extract_window(rows: DataFrame, mark, lookback: dt.timedelta, edit_column: str = "last_edited_when") -> DataFrame:
+    """Rows an extraction with look-back takes: edited after ``mark - lookback``.
+
+    ``late_commit`` marks rows at or before the mark itself: edits committed after the
+    previous extraction had already passed their edit time, which a strict ``> mark``
+    extraction would lose. Re-taking rows inside the window is safe because the upsert
+    that consumes them is idempotent.
+    """
+    start = ts_literal(mark - lookback)
+    return (rows.where(F.col(edit_column).isNotNull() & (F.col(edit_column) > start))
+            .withColumn("window_start", start)
+            .withColumn("late_commit", F.col(edit_column) <= ts_literal(mark)))
+
+
+def consistent_extract_under_concurrent_edits(spark: SparkSession, source_dir: str,
+                                              lookback: dt.timedelta = LOOKBACK) -> DataFrame:
+    """The change set an extraction takes from the source while edits keep arriving.
+
+    The source's current orders are the lake copy with every landed version applied; the
+    extraction reads those edited after the stored mark minus the look-back, so edits that
+    committed late (edit time before the mark) are still taken, and flags them.
+    """
+    from lakeloom.lake import lookup_marks
+
+    source_now = current_orders(table(spark, source_dir, ORDERS), _changes(spark, source_dir))
+    wanted = spark.createDataFrame([(ORDERS,)], "table_name string")
+    mark = lookup_marks(wanted, table(spark, source_dir, "load_marks")).first()["mark"]
+    return (extract_window(source_now, mark, lookback)
+            .select("order_id", "customer_id", "last_edited_when", "window_start", "late_commit"))
+
+
+CONSISTENT_EXTRACT_UNDER_CONCURRENT_EDITS_SQL = """
+WITH latest AS (
+  SELECT * EXCLUDE (extract_run, extracted_at, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY extract_run DESC) AS rn FROM order_changes)
+  WHERE rn = 1),
+now AS (SELECT * FROM order_headers WHERE order_id NOT IN (SELECT order_id FROM latest) UNION ALL SELECT * FROM latest),
+m AS (SELECT coalesce(max(highest_update_timestamp), TIMESTAMP '1900-01-01') AS mark FROM load_marks
+      WHERE lower(table_name) = 'order_headers')
+SELECT order_id, customer_id, last_edited_when, m.mark - INTERVAL 3 DAY AS window_start, last_edited_when <= m.mark AS late_commit
+FROM now, m WHERE last_edited_when > m.mark - INTERVAL 3 DAY
+"""
