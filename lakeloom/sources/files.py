@@ -13,6 +13,10 @@ from lakeloom.functions.dates import ts_literal
 from lakeloom.sources.slices import key_slice_predicates
 
 
+# Inferred schemas of single-file tables, keyed by path, format, size and modification time.
+_SCHEMAS: dict = {}
+
+
 class FolderSource:
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
                  catalog_table: str = "catalog_tables", key_table: str = "catalog_key_columns"):
@@ -26,8 +30,32 @@ class FolderSource:
         return f"{self.folder}/{table}.{self.fmt}"
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
-        """The whole table. ``schema`` is accepted for symmetry with JDBC; files are named by table."""
-        return self.spark.read.format(self.fmt).load(self.path(table))
+        """The whole table. ``schema`` is accepted for symmetry with JDBC; files are named by table.
+
+        The file schema is inferred once per file version (path, size and modification
+        time) and reused, which saves the inference job on every later read.
+        """
+        path = self.path(table)
+        stamp = self._stamp(path)
+        known = _SCHEMAS.get(stamp) if stamp else None
+        if known is not None:
+            return self.spark.read.format(self.fmt).schema(known).load(path)
+        df = self.spark.read.format(self.fmt).load(path)
+        if stamp:
+            _SCHEMAS[stamp] = df.schema
+        return df
+
+    def _stamp(self, path: str):
+        try:
+            jvm = self.spark.sparkContext._jvm
+            jpath = jvm.org.apache.hadoop.fs.Path(path)
+            fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            st = fs.getFileStatus(jpath)
+            if st.isDirectory():
+                return None
+            return (path, self.fmt, int(st.getLen()), int(st.getModificationTime()))
+        except Exception:
+            return None
 
     def read_changed(self, table: str, column: str, mark, schema: str | None = None) -> DataFrame:
         """Rows edited strictly after ``mark``; the comparison is pushed into the file scan."""

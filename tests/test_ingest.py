@@ -112,6 +112,7 @@ def test_bootstrap_is_idempotent_and_exact(spark):
 def test_full_refresh_propagates_deletes_and_keeps_old_copy_on_failure(spark, tmp_path):
     source = FolderSource(spark, data_dir(SF))
     lake = fresh_lake(spark)
+    # A made-up extra customer in the old copy stands for a row deleted at the source.
     made_up = source.read("customer_accounts").unionByName(
         source.read("customer_accounts").limit(1).withColumn("customer_id", F.lit(-1).cast("long")))
     lake.write("Sales", "customer_accounts", made_up)
