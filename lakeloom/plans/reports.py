@@ -118,21 +118,24 @@ FROM order_headers GROUP BY 1, 2
 """
 
 
-def approx_distinct_customers_per_week(spark: SparkSession, source_dir: str, rsd: float = 0.01,
-                                       exact_below: int = 100) -> DataFrame:
-    """Approximate distinct invoiced customers per ISO week, exact for small weeks.
-
-    A HyperLogLog++ sketch per week (mergeable partial aggregates, relative error ``rsd``)
-    gives the estimate. Weeks whose estimate is near or below ``exact_below`` are counted
-    exactly over (week, customer) pairs, which for such weeks are few.
+def approx_distinct_customers_per_week(spark: SparkSession, source_dir: str, rsd: float = 0.02,
+                                       exact_below: int = 5000) -> DataFrame:
+    """Approximate distinct invoiced customers per ISO week, exact for smaller weeks.
+
+    A HyperLogLog++ sketch per week (mergeable partial aggregates, relative standard error
+    ``rsd``) gives the estimate. Weeks estimated below ``exact_below`` customers are
+    counted exactly over their (week, customer) pairs, which for such weeks are few; so
+    small counts are exact and large ones carry the sketch's error (a 5% miss would be
+    three standard errors).
     """
     invoices = table(spark, source_dir, "invoice_headers").select(
         iso_week_year("invoice_date").alias("invoice_week_year"),
         iso_week("invoice_date").alias("invoice_week"), "customer_id")
     weeks = ["invoice_week_year", "invoice_week"]
     approx = invoices.groupBy(*weeks).agg(F.approx_count_distinct("customer_id", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < F.lit(int(exact_below * 2))).select(*weeks)
+    small = approx.where(F.col("approx") < F.lit(int(exact_below))).select(*weeks)
     exact = (invoices.join(checked_broadcast(small, 100_000), weeks, "left_semi")
-             .groupBy(*weeks).agg(F.countDistinct("customer_id").alias("exact")))
+             .select(*weeks, "customer_id").distinct()
+             .groupBy(*weeks).agg(F.count(F.lit(1)).alias("exact")))
     return (approx.join(exact, weeks, "left")
             .select(*weeks, F.coalesce("exact", "approx").cast("bigint").alias("approx_customers")))
