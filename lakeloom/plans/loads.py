@@ -193,3 +193,25 @@ ORPHAN_ORDER_LINES_SQL = """
 SELECT order_line_id, order_id, stock_item_id, quantity FROM order_lines l
 WHERE NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.order_id = l.order_id)
 """
+
+
+def scheduled_load_schema(spark: SparkSession, source_dir: str, schema: str = SOURCE_SCHEMA) -> DataFrame:
+    """Two scheduled runs of the whole loader over one source schema.
+
+    The first run bootstraps every table; the second finds no edits after the stored marks
+    for the incremental tables (nothing is rewritten) and refreshes the others in full.
+    Returns the report of the second run, which must equal the source row counts.
+    """
+    source = FolderSource(spark, source_dir)
+    lake = fresh_lake(spark)
+    ingest.load_schema(source, lake, schema)
+    return ingest.load_schema(source, lake, schema)
+
+
+SCHEDULED_LOAD_SCHEMA_SQL = """
+SELECT 'order_headers' AS table_name, count(*) AS rows_loaded, 'incremental' AS load_mode,
+       max(last_edited_when) AS highest_update_timestamp FROM order_headers
+UNION ALL SELECT 'order_lines', count(*), 'incremental', max(last_edited_when) FROM order_lines
+UNION ALL SELECT 'invoice_headers', count(*), 'incremental', max(last_edited_when) FROM invoice_headers
+UNION ALL SELECT 'customer_accounts', count(*), 'full', NULL FROM customer_accounts
+"""

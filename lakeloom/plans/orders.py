@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import decimal_prefix, whole_number_compare
+from lakeloom.lake import lookup_marks
 from lakeloom.plans.inputs import table
+from lakeloom.sources.files import FolderSource
 
 PO_COLUMNS = ["order_id", "customer_id", "customer_purchase_order_number", "comments"]
 
@@ -145,18 +147,10 @@ def changed_orders_since_mark(spark: SparkSession, source_dir: str, table_name:
     The mark is looked up in the load-state table (case-insensitive name, latest non-NULL
     mark, else the default), then the comparison is applied at the source scan.
     """
-    from lakeloom.lake import DEFAULT_MARK
-    from lakeloom.functions.dates import ts_literal
-    from lakeloom.sources.files import FolderSource
-
-    marks = table(spark, source_dir, "load_marks")
-    row = (marks.where(F.lower("table_name") == table_name.lower())
-           .agg(F.max("highest_update_timestamp").alias("m")).first())
-    mark = row["m"] if row and row["m"] is not None else DEFAULT_MARK
-    src = FolderSource(spark, source_dir)
-    return (src.read_changed(table_name, "last_edited_when", mark)
-            .select("order_id", "customer_id", "last_edited_by", "last_edited_when")
-            .where(F.col("last_edited_when") > ts_literal(mark)))
+    wanted = spark.createDataFrame([(table_name,)], "table_name string")
+    mark = lookup_marks(wanted, table(spark, source_dir, "load_marks")).first()["mark"]
+    return (FolderSource(spark, source_dir).read_changed(table_name, "last_edited_when", mark)
+            .select("order_id", "customer_id", "last_edited_by", "last_edited_when"))
 
 
 CHANGED_ORDERS_SINCE_MARK_SQL = """
