@@ -5,6 +5,8 @@ small state per group, ``merge`` combines states of the same group, and ``finish
 group's merged state into the result. Partials run on each Arrow batch where the rows
 already are, merges run per (group, salt) and then per group, so a group of any size,
 even one holding a third of all rows, is never gathered whole: only small states move.
+A reducer whose merge and finish Spark can express (sums, minima, a division) gives those
+forms too; its states are then combined by built-in partial and final aggregates.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 from typing import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +28,10 @@ class Reducer:
     merge: Callable[[pd.DataFrame, list], pd.DataFrame]
     finish: Callable[[pd.DataFrame], pd.Series]
     result_type: T.DataType
+    # Optional Spark forms of merge and finish: when given, states are combined by
+    # built-in aggregates (partial and final, no Python) and finished by an expression.
+    merge_aggregates: Callable[[], dict] | None = None
+    finish_column: Callable[[], Column] | None = None
 
 
 def _mean_partial(pdf: pd.DataFrame, keys: list, value: str) -> pd.DataFrame:
@@ -50,6 +56,8 @@ MEAN = Reducer(
     merge=_sum_merge,
     finish=_mean_finish,
     result_type=T.DoubleType(),
+    merge_aggregates=lambda: {"total": F.sum("total"), "n": F.sum("n")},
+    finish_column=lambda: F.when(F.col("n") > 0, F.col("total") / F.col("n")),
 )
 
 
@@ -77,6 +85,9 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], value: str, reducer: Reduc
 
     result_schema = T.StructType([*key_fields, T.StructField(result_name, reducer.result_type)])
     stage1 = df.select(*keys, value).mapInPandas(partials, state_schema)
+    if reducer.merge_aggregates and reducer.finish_column:
+        merged = stage1.groupBy(*keys).agg(*[agg.alias(name) for name, agg in reducer.merge_aggregates().items()])
+        return merged.select(*keys, reducer.finish_column().cast(reducer.result_type).alias(result_name))
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id()), F.lit(salt_buckets))
     stage2 = stage1.withColumn("_salt", salt).groupBy(*keys, "_salt").applyInPandas(
         lambda pdf: merge_states(pdf), state_schema)

@@ -1,5 +1,6 @@
 """Operators on small rows built by each test, odd cases included."""
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -65,16 +66,18 @@ def test_count_distinct_rows_counts_null_once(spark):
     assert count_distinct_rows(df).first()[0] == 3
 
 
-def test_reduce_groups_mean_matches_avg(spark):
+@pytest.mark.parametrize("spark_merge", [True, False])
+def test_reduce_groups_mean_matches_avg(spark, spark_merge):
+    reducer = MEAN if spark_merge else dataclasses.replace(MEAN, merge_aggregates=None, finish_column=None)
     data = [(k % 3 if k % 7 else None, float(k) if k % 5 else None) for k in range(200)]
     df = spark.createDataFrame(data, "g int, v double").repartition(7)
-    got = {r.g: r.m for r in reduce_groups(df, ["g"], "v", MEAN, "m", salt_buckets=4).collect()}
+    got = {r.g: r.m for r in reduce_groups(df, ["g"], "v", reducer, "m", salt_buckets=4).collect()}
     exp = {r.g: r.m for r in df.groupBy("g").agg(F.avg("v").alias("m")).collect()}
     assert got.keys() == exp.keys()
     for k in exp:
         assert got[k] == pytest.approx(exp[k])
     none_group = spark.createDataFrame([(1, None)], "g int, v double")
-    assert reduce_groups(none_group, ["g"], "v", MEAN, "m").first()["m"] is None
+    assert reduce_groups(none_group, ["g"], "v", reducer, "m").first()["m"] is None
 
 
 def test_whole_number_compare_on_dirty_text(spark):
