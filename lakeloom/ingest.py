@@ -14,16 +14,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import ts_literal
 from lakeloom.lake import Lake, LoadState
-from lakeloom.operators.merge import DuplicateKeyError, upsert
+from lakeloom.operators.merge import DuplicateKeyError, partial_update, upsert
 from lakeloom.sources.catalog import HISTORY_MARKER, SYSTEM_SCHEMA, primary_keys, source_tables
 
 EDIT_COLUMN = "last_edited_when"
@@ -178,7 +179,8 @@ def stage(lake: Lake, schema: str, table: str, df: DataFrame) -> DataFrame:
 
 def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_columns: Sequence[str],
                   edit_column: str = EDIT_COLUMN, lookback: dt.timedelta | None = None,
-                  batch_id: int | None = None, mark=None, staged: bool = True) -> BatchResult:
+                  batch_id: int | None = None, mark=None, staged: bool = True,
+                  prechecked: bool = False) -> BatchResult:
     """Upsert one change batch into the lake table by high-water mark.
 
     Candidates are rows with a non-NULL edit time strictly after the stored mark (minus
@@ -188,7 +190,8 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
 
     ``staged`` writes the candidates to the staging area first, for sources that should be
     read only once (a database); landed change files are durable already. ``mark`` passes
-    a mark the caller already holds, saving its lookup.
+    a mark the caller already holds. ``prechecked`` says the caller has already verified
+    that the batch has candidates and no conflicting rows, which saves that pass.
     """
     state = LoadState(lake, schema)
     if mark is None:
@@ -201,26 +204,36 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
     if staged:
         cand = stage(lake, schema, table, cand)
     keys = list(key_columns)
-    stats = (cand.groupBy(*keys).count()
-             .agg(F.sum("count").alias("rows"),
-                  F.max(F.when(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]),
-                               F.col("count"))).alias("most")).first())
-    n = int(stats["rows"] or 0)
-    if stats["most"] is not None and stats["most"] > 1:
-        raise DuplicateKeyError(f"batch {batch_id} of {table} holds two different rows for one key")
-    if n == 0:
-        result = BatchResult(batch_id, mark, mark, 0)
-    else:
-        written = lake.write(schema, table, upsert(target, cand, keys, check=False),
-                             metrics=[F.max(F.col(edit_column)).alias("mark")])
-        new_mark = written.metrics["mark"]
-        state.advance(table, new_mark)
-        result = BatchResult(batch_id, mark, new_mark if new_mark is not None else mark, n)
+    if not prechecked:
+        stats = (cand.groupBy(*keys).count()
+                 .agg(F.sum("count").alias("rows"),
+                      F.max(F.when(_keys_present(keys), F.col("count"))).alias("most")).first())
+        if stats["most"] is not None and stats["most"] > 1:
+            raise DuplicateKeyError(f"batch {batch_id} of {table} holds two different rows for one key")
+        if not stats["rows"]:
+            result = BatchResult(batch_id, mark, mark, 0)
+            if batch_id is not None:
+                _log_batch(lake, schema, table, result)
+            return result
+    # The candidates enter the merge plan once (a full outer join on the key that takes
+    # every column from the candidate on a match), so their count is observed exactly
+    # during the write.
+    counted = Observation(f"candidates_{uuid.uuid4().hex[:8]}")
+    cand = cand.observe(counted, F.count(F.lit(1)).alias("rows"))
+    merged = partial_update(target, cand, keys, [c for c in target.columns if c not in keys], check=False)
+    written = lake.write(schema, table, merged, metrics=[F.max(F.col(edit_column)).alias("mark")])
+    new_mark = written.metrics["mark"]
+    state.advance(table, new_mark)
+    result = BatchResult(batch_id, mark, new_mark if new_mark is not None else mark, int(counted.get["rows"]))
     if batch_id is not None:
         _log_batch(lake, schema, table, result)
     return result
 
 
+def _keys_present(keys: Sequence[str]):
+    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+
+
 def _progress_dir(lake: Lake, schema: str, table: str) -> str:
     return f"{lake.root}/_progress/{schema.lower()}/{table.lower()}"
 
@@ -256,20 +269,39 @@ def replay_batches(lake: Lake, schema: str, table: str, changes: DataFrame, batc
                    lookback: dt.timedelta | None = None, drop_columns: Sequence[str] = ()) -> DataFrame:
     """Apply landed change batches in ascending ``batch_column`` order.
 
+    One pass over the landed rows first gives, per batch, its largest edit time and
+    whether any key holds two different rows (which raises before anything is applied).
+    A batch whose largest edit time is not after the mark has no candidates and is
+    logged without touching the table; the others are upserted one after another.
     Batches already in the progress log are skipped, so a restart resumes at the first
-    batch not applied. Each batch is read with a pushed-down equality filter on its id,
-    and the mark is carried from batch to batch instead of being looked up again.
-    Returns the progress log.
+    batch not applied. Returns the progress log.
     """
+    keys = list(key_columns)
+    landed = changes.drop(*drop_columns).dropDuplicates()
+    summary = (landed.groupBy(batch_column, *keys)
+               .agg(F.count(F.lit(1)).alias("_copies"), F.max(edit_column).alias("_top"))
+               .groupBy(batch_column)
+               .agg(F.max(F.when(_keys_present(keys), F.col("_copies"))).alias("most"),
+                    F.max("_top").alias("top"))
+               .orderBy(batch_column).collect())
+    clashes = [r[batch_column] for r in summary if r["most"] is not None and r["most"] > 1]
+    if clashes:
+        raise DuplicateKeyError(f"batches {clashes} of {table} hold two different rows for one key")
     done = {json.loads(t)["batch_id"] for t in lake.read_texts(_progress_dir(lake, schema, table))}
-    ids = [r[0] for r in changes.select(batch_column).distinct().orderBy(batch_column).collect()]
     mark = None
-    for batch_id in ids:
+    for row in summary:
+        batch_id = row[batch_column]
         if batch_id in done:
             continue
-        batch = changes.where(F.col(batch_column) == F.lit(batch_id)).drop(batch_column, *drop_columns)
-        result = apply_changes(lake, schema, table, batch, key_columns, edit_column, lookback, batch_id,
-                               mark=mark, staged=False)
+        if mark is None:
+            mark = LoadState(lake, schema).mark_of(table)
+        since = mark - lookback if lookback else mark
+        if row["top"] is None or row["top"] <= since:
+            _log_batch(lake, schema, table, BatchResult(batch_id, mark, mark, 0))
+            continue
+        batch = landed.where(F.col(batch_column) == F.lit(batch_id)).drop(batch_column)
+        result = apply_changes(lake, schema, table, batch, keys, edit_column, lookback, batch_id,
+                               mark=mark, staged=False, prechecked=True)
         mark = result.mark_after
     return applied_batches(lake, schema, table)
 

@@ -12,6 +12,7 @@ Older versions are kept (as with a time-travel table format) and are not removed
 
 from __future__ import annotations
 
+import datetime
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -318,9 +319,13 @@ class LoadState:
         return lookup_marks(tables, self.rows(), name_column)
 
     def mark_of(self, table_name: str):
-        """The mark of one table as a Python value (one row of metadata)."""
-        one = self.spark.createDataFrame([(table_name,)], "table_name string")
-        return self.marks(one).first()["mark"]
+        """The mark of one table as a Python value (one aggregate row of metadata)."""
+        self.ensure()
+        row = (self.rows().where(F.lower("table_name") == table_name.lower())
+               .agg(F.max("highest_update_timestamp").alias("m")).first())
+        if row is None or row["m"] is None:
+            return datetime.datetime.fromisoformat(DEFAULT_MARK)
+        return row["m"]
 
     def advance(self, table_name: str, mark) -> None:
         """Store ``mark`` for the row named exactly ``table_name``; insert the row if absent."""
