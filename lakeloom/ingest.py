@@ -16,6 +16,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -75,7 +76,8 @@ def plan_schema(source, schema: str, exclude: str = HISTORY_MARKER, edit_column:
 
 
 def bootstrap_schema(source, lake: Lake, schema: str, exclude: str = HISTORY_MARKER,
-                     edit_column: str = EDIT_COLUMN, adopt_stored: bool = True) -> DataFrame:
+                     edit_column: str = EDIT_COLUMN, adopt_stored: bool = True,
+                     parallel_tables: int = 4) -> DataFrame:
     """Create the lake namespace and land every discovered base table not landed yet.
 
     A table whose complete files exist without a catalog entry is registered rather than
@@ -87,7 +89,7 @@ def bootstrap_schema(source, lake: Lake, schema: str, exclude: str = HISTORY_MAR
     state = LoadState(lake, schema)
     state.ensure()
     plans = plan_schema(source, schema, exclude, edit_column)
-    marks = {}
+    to_copy = []
     for plan in plans:
         if lake.has_table(schema, plan.table_name):
             continue
@@ -95,11 +97,17 @@ def bootstrap_schema(source, lake: Lake, schema: str, exclude: str = HISTORY_MAR
         if versions:
             lake.register(schema, plan.table_name, versions[-1])
             continue
+        to_copy.append(plan)
+
+    def copy(plan: TablePlan):
         top = [F.max(F.col(plan.edit_column)).alias("mark")] if plan.mode == "incremental" else []
         written = lake.write(schema, plan.table_name, source.read(plan.table_name, plan.table_schema), metrics=top)
-        if top:
-            marks[plan.table_name] = written.metrics["mark"]
-    state.advance_many(marks)
+        return plan.table_name, written.metrics.get("mark") if top else None, bool(top)
+
+    # Tables are independent: their copy jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_tables, len(to_copy) or 1))) as pool:
+        copied = list(pool.map(copy, to_copy))
+    state.advance_many({name: mark for name, mark, incremental in copied if incremental})
     return load_report(lake, schema, plans)
 
 
