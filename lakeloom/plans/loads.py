@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom import ingest
+from lakeloom.functions.dates import ts_literal
 from lakeloom.lake import Lake, LoadState, lookup_marks
 from lakeloom.plans.inputs import table
 from lakeloom.plans.relations import orphan_lines
@@ -215,3 +216,47 @@ UNION ALL SELECT 'order_lines', count(*), 'incremental', max(last_edited_when) F
 UNION ALL SELECT 'invoice_headers', count(*), 'incremental', max(last_edited_when) FROM invoice_headers
 UNION ALL SELECT 'customer_accounts', count(*), 'full', NULL FROM customer_accounts
 """
+
+
+def load_freshness(spark: SparkSession, source_dir: str, schema: str = SOURCE_SCHEMA) -> DataFrame:
+    """How far each incrementally loadable table's stored mark lags behind its source.
+
+    Per base table with an edit-time column: the newest source edit, the stored mark (by
+    the mark-lookup rule), the lag in seconds and the rows an incremental run would take
+    now. Marks are a few rows of metadata; each table is scanned once for the figures.
+    """
+    source = FolderSource(spark, source_dir)
+    plans = [p for p in ingest.plan_schema(source, schema) if p.edit_column]
+    names = spark.createDataFrame([(p.table_name,) for p in plans], "table_name string")
+    marks = {r["table_name"]: r["mark"] for r in lookup_marks(names, table(spark, source_dir, "load_marks")).collect()}
+    parts = []
+    for p in plans:
+        edit = F.col(p.edit_column)
+        mark = ts_literal(marks[p.table_name])
+        parts.append(source.read(p.table_name).agg(
+            F.max(edit).alias("source_max_edit"), F.count(F.when(edit > mark, 1)).alias("pending_rows"))
+            .select(F.lit(p.table_name).alias("table_name"), "source_max_edit", mark.alias("stored_mark"),
+                    F.floor((F.unix_micros(F.col("source_max_edit").cast("timestamp"))
+                             - F.unix_micros(mark.cast("timestamp"))) / 1_000_000).cast("bigint").alias("lag_seconds"),
+                    "pending_rows"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+LOAD_FRESHNESS_SQL = """
+WITH m AS (
+  SELECT t.table_name,
+         coalesce((SELECT max(highest_update_timestamp) FROM load_marks l WHERE lower(l.table_name) = lower(t.table_name)),
+                  TIMESTAMP '1900-01-01') AS mark
+  FROM (VALUES ('order_headers'), ('order_lines'), ('invoice_headers')) t(table_name)),
+s AS (
+  SELECT 'order_headers' AS table_name, last_edited_when AS e FROM order_headers
+  UNION ALL SELECT 'order_lines', last_edited_when FROM order_lines
+  UNION ALL SELECT 'invoice_headers', last_edited_when FROM invoice_headers)
+SELECT s.table_name, max(s.e) AS source_max_edit, any_value(m.mark) AS stored_mark,
+       CAST(floor(date_diff('microsecond', any_value(m.mark), max(s.e)) / 1000000) AS BIGINT) AS lag_seconds,
+       count(*) FILTER (WHERE s.e > m.mark) AS pending_rows
+FROM s JOIN m USING (table_name) GROUP BY s.table_name
+"""
