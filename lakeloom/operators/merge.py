@@ -1,6 +1,6 @@
 """Keyed upserts as plain DataFrame plans, for lake formats without ``MERGE``.
 
-Contract shared by both upserts:
+Rules shared by both upserts:
 
 * keys match with ``=``, so a NULL key never matches and is inserted;
 * a NULL source value overwrites the target's value;

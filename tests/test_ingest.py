@@ -19,7 +19,7 @@ SF = "sf0.001"
 
 
 def model_replay(sf, lookback=None):
-    """Run-by-run replay in plain pandas: the reference result for the loader."""
+    """Run-by-run replay in plain pandas: the expected result of the loader."""
     d = data_dir(sf)
     oh = pd.read_parquet(f"{d}/order_headers.parquet")
     ch = pd.read_parquet(f"{d}/order_changes.parquet")
