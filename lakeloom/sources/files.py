@@ -6,11 +6,10 @@ every table) and ``catalog_key_columns`` (key constraints and their columns).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import ts_literal
-from lakeloom.sources.slices import key_slice_predicates
 
 
 # Inferred schemas of single-file tables, keyed by path, format, size and modification time.
@@ -66,21 +65,13 @@ class FolderSource:
         return self.read(table, schema).limit(n)
 
     def read_slices(self, table: str, column: str, num_slices: int, schema: str | None = None) -> DataFrame:
-        """The table as the union of ``num_slices`` key-range scans (NULL keys in the first).
+        """The table as ``num_slices`` partitions, each one range of the key (NULL keys first).
 
-        Boundaries come from approximate quantiles of the key, so slices stay even whatever
-        the key's gaps; each slice's range filter reaches the scan and skips row groups.
+        Files are read once, split across tasks as usual, then range-partitioned on the key:
+        Spark samples the key for even boundaries whatever its gaps, so each row lands in
+        exactly one slice and no slice scans the files again.
         """
-        base = self.read(table, schema)
-        slices = [base.where(pred) for pred in self._predicates(base, column, num_slices)]
-        out = slices[0]
-        for part in slices[1:]:
-            out = out.unionByName(part)
-        return out
-
-    @staticmethod
-    def _predicates(base: DataFrame, column: str, num_slices: int) -> list[Column]:
-        return key_slice_predicates(base, column, num_slices)
+        return self.read(table, schema).repartitionByRange(num_slices, F.col(column).asc_nulls_first())
 
     def catalog_tables(self) -> DataFrame:
         return self.read(self.catalog_table)

@@ -1,39 +1,13 @@
-"""Key-range slicing shared by the folder and JDBC sources."""
+"""Key-range slicing of a JDBC read: one WHERE clause per slice."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+def sql_slice_predicates(column_sql: str, bounds: list) -> list[str]:
+    """Predicates that cover every row exactly once: NULL keys fall in the first slice.
 
-def slice_bounds(df: DataFrame, column: str, num_slices: int) -> list:
-    """Distinct inner boundaries that split ``column`` into about ``num_slices`` even ranges.
-
-    One aggregate job over the key column returns at most ``num_slices - 1`` values.
+    ``bounds`` are the inner boundaries, ascending; the outer slices are open-ended.
     """
-    if num_slices < 2:
-        return []
-    probs = [i / num_slices for i in range(1, num_slices)]
-    row = df.agg(F.percentile_approx(F.col(column), probs, 10000).alias("b")).first()
-    bounds = row["b"] or []
-    return sorted(set(b for b in bounds if b is not None))
-
-
-def key_slice_predicates(df: DataFrame, column: str, num_slices: int) -> list[Column]:
-    """Predicates that cover every row exactly once: NULL keys fall in the first slice."""
-    bounds = slice_bounds(df, column, num_slices)
-    c = F.col(column)
-    if not bounds:
-        return [F.lit(True)]
-    preds = [(c < F.lit(bounds[0])) | c.isNull()]
-    for lo, hi in zip(bounds, bounds[1:]):
-        preds.append((c >= F.lit(lo)) & (c < F.lit(hi)))
-    preds.append(c >= F.lit(bounds[-1]))
-    return preds
-
-
-def sql_slice_predicates(column_sql: str, bounds: list) -> list[str]:
-    """The same predicates as SQL text for a JDBC source; values are numeric literals."""
     if not bounds:
         return ["1=1"]
     lits = [repr(int(b)) if float(b).is_integer() else repr(float(b)) for b in bounds]

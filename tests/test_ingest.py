@@ -162,6 +162,10 @@ def test_csv_export_keeps_text_quirks(spark):
 
 def test_partitioned_read_covers_every_row_once(spark):
     got = loads.partitioned_source_read(spark, data_dir(SF), num_slices=8)
+    assert got.rdd.getNumPartitions() >= 2
+    ranges = sorted((r["lo"], r["hi"]) for r in got.groupBy(F.spark_partition_id().alias("p"))
+                    .agg(F.min("order_line_id").alias("lo"), F.max("order_line_id").alias("hi")).collect())
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     src = spark.read.parquet(f"{data_dir(SF)}/order_lines.parquet").select(*got.columns)
     assert got.count() == src.count()
     assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
