@@ -88,7 +88,9 @@ def gold_customer_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold layer: invoices per customer and week number, saved and exposed as a view."""
     lake = fresh_lake(spark)
     save_gold(lake, _silver(spark, source_dir, lake))
-    return lake.session_view(f"{lake.namespace(MART_SCHEMA)}_gold_week", MART_SCHEMA, GOLD_TABLE)
+    view = lake.session_view(f"{lake.namespace(MART_SCHEMA)}_gold_week", MART_SCHEMA, GOLD_TABLE)
+    # Files do not keep the order they were written in; the reader gets it back here.
+    return view.orderBy("customer_id", "invoice_week")
 
 
 GOLD_CUSTOMER_WEEK_SQL = """
@@ -103,7 +105,8 @@ GROUP BY 1, 2 ORDER BY 1, 2
 def gold_customer_week_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold counts keyed by ISO week-year and week, so weeks of different years stay apart."""
     lake = fresh_lake(spark)
-    return save_gold(lake, _silver(spark, source_dir, lake), by_year=True)
+    gold = save_gold(lake, _silver(spark, source_dir, lake), by_year=True)
+    return gold.orderBy("customer_id", "invoice_week_year", "invoice_week")
 
 
 GOLD_CUSTOMER_WEEK_BY_YEAR_SQL = """

@@ -128,3 +128,13 @@ def test_gold_views_and_replacement(spark):
     assert replaced.columns == ["customer_id", "invoice_week_year", "invoice_week", "invoice_count", "last_update_time"]
     by_year = marts.gold_customer_week_by_year(spark, data_dir(SF))
     assert rows_of([tuple(r) for r in replaced.collect()]) == rows_of([tuple(r) for r in by_year.collect()])
+
+
+def test_ordered_results_keep_their_order(spark):
+    gold = [(r.customer_id, r.invoice_week) for r in marts.gold_customer_week(spark, data_dir(SF)).collect()]
+    assert gold == sorted(gold)
+    newest = [r.last_edited_when for r in calendar.newest_order_edits(spark, data_dir(SF)).collect()]
+    filled = [t for t in newest if t is not None]
+    assert filled == sorted(filled, reverse=True) and newest[len(filled):] == [None] * (len(newest) - len(filled))
+    by_customer = [(r.customer_id, r.order_date) for r in calendar.orders_sorted_by_customer_and_date(spark, data_dir(SF)).collect()]
+    assert by_customer == sorted(by_customer)
