@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import ts_literal
 from lakeloom.lake import Lake, LoadState
-from lakeloom.operators.merge import DuplicateKeyError, partial_update, upsert
+from lakeloom.operators.merge import DuplicateKeyError, partial_update
 from lakeloom.sources.catalog import HISTORY_MARKER, SYSTEM_SCHEMA, primary_keys, source_tables
 
 EDIT_COLUMN = "last_edited_when"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeloom import ingest
 from lakeloom.lake import DEFAULT_MARK, Lake, LoadState
+from lakeloom.operators.merge import upsert
 from lakeloom.plans import changes as C
 from lakeloom.plans import loads
 from lakeloom.plans.workspace import fresh_lake
@@ -84,7 +85,7 @@ def test_rerun_after_stop_between_write_and_mark(spark):
     mark = state.mark_of("order_headers")
     target = lake.read("Sales", "order_headers")
     cand = first.where(F.col("last_edited_when") > F.lit(str(mark)).cast("timestamp_ntz")).select(*target.columns)
-    lake.write("Sales", "order_headers", ingest.upsert(target, cand, ["order_id"]))
+    lake.write("Sales", "order_headers", upsert(target, cand, ["order_id"]))
     ingest.replay_batches(lake, "Sales", "order_headers", changes, "extract_run", ["order_id"],
                           drop_columns=["extracted_at"])
     exp, _, _ = model_replay(SF)
