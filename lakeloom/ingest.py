@@ -198,8 +198,9 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
 
     ``staged`` writes the candidates to the staging area first, for sources that should be
     read only once (a database); landed change files are durable already. ``mark`` passes
-    a mark the caller already holds. ``prechecked`` says the caller has already verified
-    that the batch has candidates and no conflicting rows, which saves that pass.
+    a mark the caller already holds. ``prechecked`` says the caller has already removed
+    exact copies and verified that the batch has candidates and no conflicting rows, which
+    saves that pass.
     """
     state = LoadState(lake, schema)
     if mark is None:
@@ -207,8 +208,9 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
     since = mark - lookback if lookback else mark
     target = lake.read(schema, table)
     cand = (changes.select(*target.columns)
-            .where(F.col(edit_column).isNotNull() & (F.col(edit_column) > ts_literal(since)))
-            .dropDuplicates())
+            .where(F.col(edit_column).isNotNull() & (F.col(edit_column) > ts_literal(since))))
+    if not prechecked:
+        cand = cand.dropDuplicates()
     if staged:
         cand = stage(lake, schema, table, cand)
     keys = list(key_columns)
