@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeloom.operators.merge import partial_update
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -344,6 +343,9 @@ class LoadState:
         update = (self.spark.createDataFrame([(t, str(m)) for t, m in marks.items()], "table_name string, m string")
                   .select("table_name", F.localtimestamp().alias("last_loaded"),
                           F.col("m").cast("timestamp_ntz").alias("highest_update_timestamp")))
-        merged = partial_update(self.rows(), update, ["table_name"],
-                                ["last_loaded", "highest_update_timestamp"], check=False)
+        # A matched row takes both new timestamps, so it is replaced whole: a filter and a
+        # union, no join.
+        name = F.col("table_name")
+        kept = self.rows().where(name.isNull() | ~name.isin(list(marks)))
+        merged = kept.unionByName(update)
         self.replace(merged)
