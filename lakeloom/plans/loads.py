@@ -145,7 +145,11 @@ def lake_table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     lines.write.format("parquet").mode("overwrite").save(path)
     lake.register_if_absent(SOURCE_SCHEMA, "order_lines", path)
     lake.register_if_absent(SOURCE_SCHEMA, "order_lines", path)
-    return lake.read(SOURCE_SCHEMA, "order_lines").select(
+    by_location = spark.read.format("parquet").load(path)
+    by_name = lake.read(SOURCE_SCHEMA, "order_lines")
+    if by_location.schema != by_name.schema or by_name.schema != lines.schema:
+        raise ValueError("the registered table does not read back with the written columns and types")
+    return by_name.select(
         "order_line_id", "order_id", "stock_item_id", "description", "unit_price",
         "picking_completed_when", "last_edited_when")
 
