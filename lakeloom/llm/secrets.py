@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.shared import read_table, staged
+from lakeloom.llm.shared import read_table, row_key, staged
 
 #: Kinds in the order in which spans with one start are listed; the last is found by its value.
 KINDS = ("assign", "access", "hex", "bare")
@@ -47,11 +47,6 @@ def candidates(text: str) -> list[dict]:
             for start, rank, end, value in sorted(found)]
 
 
-def row_key(key: str, text: str):
-    """Names a row by its id and text, so that rows without an id or with a repeated one stay apart."""
-    return F.md5(F.concat_ws(" ", F.col(key).cast("string"), F.coalesce(F.col(text).cast("string"), F.lit(""))))
-
-
 def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "source",
                     owner: str = "source") -> DataFrame:
     """Per row of ``docs``: its key, ``row_key``, ``repository``, ``owner`` and ``found`` spans.
@@ -130,7 +125,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many secrets of each pattern it has, and all spans with those added."""
     found = staged(find_candidates(read_table(spark, folder, "documents")), "secrets")
     base = F.filter("found", lambda s: s["rank"] < 3)
-    counts = [F.size(F.filter("found", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    kinds = F.transform("found", lambda s: s["rank"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     rows = found.select(F.col("key").alias("doc_id"), "row_key", *counts, F.sha2(_listed(base), 256).alias("base_sha256"))
     spans = judged_spans(found).select(
         "row_key", _listed(F.col("spans")).alias("spans"),

@@ -115,14 +115,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents with ``start``, the number of ids of all documents before each.
 
     Filters on doc_id prune stripes and row groups. The starts come from one total per file,
-    read without the ids.
+    read without the ids; that table, a row per file, goes to every task.
     """
     schema = "doc_id long, first long, n_tokens long, ids array<int>"
     rows = spark.read.schema(schema).orc(path).withColumn(
         "file", F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int"))
     totals = rows.groupBy("file").agg(F.max(F.col("first") + F.col("n_tokens")).alias("total"))
     before = totals.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("before"))
-    return rows.join(before, "file").select("doc_id", (F.col("before") + F.col("first")).alias("start"),
+    return rows.join(F.broadcast(before), "file").select("doc_id", (F.col("before") + F.col("first")).alias("start"),
                                             "n_tokens", "ids")
 
 

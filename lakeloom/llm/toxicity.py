@@ -91,8 +91,9 @@ def count_letters(docs: DataFrame) -> DataFrame:
     often they occur, shorter ones how many letters come before them. The result has at most
     ``SLOTS`` rows, however many documents there are.
     """
-    words = docs.select("toxic", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+)"))).alias("word"))
-    words = words.groupBy("word").agg(F.sum("toxic").cast("double").alias("toxic"),
+    # An outer explode, because Spark checks the size of an inner one's array early, computing it twice.
+    words = docs.select("toxic", F.explode_outer(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+)"))).alias("word"))
+    words = words.where("word is not null").groupBy("word").agg(F.sum("toxic").cast("double").alias("toxic"),
                                       F.sum(1 - F.col("toxic")).cast("double").alias("ordinary"))
     padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
     grams = words.select(
