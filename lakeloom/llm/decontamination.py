@@ -3,7 +3,7 @@
 A document is cut into blocks of ``BLOCK`` words. Each run of 1, 2 or 4 blocks is a window with
 a fingerprint: bit ``i`` is set if more than half of its words have bit ``i`` in their hash.
 Items are fingerprinted the same way at every offset that blocks can have in a document that
-holds them. Fingerprints within ``RADIUS`` bits agree, up to one bit, in one of four fields, so
+holds them. Fingerprints within ``RADIUS`` (at most seven) bits agree, up to one bit, in one of four fields, so
 a lookup of each field finds all of them. What is found is then compared shingle by shingle.
 Everything is built from column expressions and joins.
 """
@@ -15,9 +15,12 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.shared import read_table, row_key, staged
+from lakeloom.llm.shared import read_table, row_key, staged, with_maybe
 
-BLOCK, WINDOWS, RADIUS, FIELDS = 8, (1, 2, 4), 7, 4
+BLOCK, FIELDS = 8, 4
+#: Bits in which the prints of windows of so many blocks may differ. An edit moves about as many; short
+#: items are no match once edited, so that their windows need less.
+RADIUS = {1: 3, 2: 6, 4: 7}
 SHINGLE, SIMILARITY = 5, 0.8
 SLACK = 2  #: words taken more on either side of a window, for added or missing ones
 ITEMS_PER_PASS = 2000  #: bounds the lookup table that every task gets; more items take more passes
@@ -113,7 +116,8 @@ def lookup_table(items: DataFrame) -> DataFrame:
     flips = [0, *(1 << i for i in range(16))]
     keys = F.array(*(_key(F.col("size"), i, _field(F.col("known"), i).bitwiseXOR(F.lit(flip).cast("long")))
                      for i in range(FIELDS) for flip in flips))
-    return found.select("item_id", "length", "offset", "known", F.explode(keys).alias("key"))
+    radius = F.coalesce(*(F.when(F.col("size") == n, r) for n, r in RADIUS.items())).alias("radius")
+    return found.select("item_id", "length", "offset", "known", radius, F.explode(keys).alias("key"))
 
 
 def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
@@ -132,7 +136,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
     windows = cut.select(key, F.explode_outer("windows").alias("w")).select(
         key, w["place"].alias("place"), w["print"].alias("print"),
         F.explode(F.array(*(_key(w["blocks"], i, _field(w["print"], i)) for i in range(FIELDS)))).alias("key_"))
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("known"))) <= RADIUS
+    near = F.bit_count(F.col("print").bitwiseXOR(F.col("known"))) <= F.col("radius")
     start = F.greatest(F.col("place") * BLOCK - F.col("offset") - SLACK, F.lit(0)).alias("first_word")
     found = None
     for nth in range(passes):
@@ -140,8 +144,10 @@ def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
         known = F.broadcast(lookup_table(part).withColumnRenamed("key", "key_"))
         hits = windows.join(known, "key_").where(near).select(key, "item_id", "length", start).distinct()
         found = hits if found is None else found.unionByName(hits)
-    found = staged(found, "matches").join(docs.select(key, "text"), key)
-    found = found.withColumn("words", word_hashes("text")).select(
+    found = staged(found, "matches")
+    texts = with_maybe(docs.select(key, "text"), found, key).where("_maybe")
+    texts = texts.select(key, word_hashes("text").alias("words"))
+    found = found.join(texts, key).select(
         key, "item_id", "first_word", F.slice("words", F.col("first_word") + 1, F.col("length") + 2 * SLACK).alias("passage"))
     held = F.transform(F.sequence(F.lit(0), F.greatest(F.size("passage") - SHINGLE, F.lit(0))),
                        lambda at: F.xxhash64(*(F.get("passage", at + i) for i in range(SHINGLE))))

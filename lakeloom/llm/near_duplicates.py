@@ -13,6 +13,7 @@ Links are so left out only between sets that are connected anyway.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ from lakeloom.llm.shared import read_table, staged
 SHINGLE, PERCENT = 3, 90
 WORD_SLOTS = 1 << 20  #: counters of words, which are hashed to them; fixed, so the table can go to every task
 HUBS = 4  #: sets of a group that all others are compared with first
+PARTS = 256  #: parts that a set's tokens are dealt to; each part's byte tells whether it differs
+ROW_SLOTS = 1 << 20  #: size of the filter that keeps the texts of other rows out of a join
 SLICE_BYTES = 1 << 21  #: text worked on at once
 
 _MIX, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -127,8 +130,15 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
+def part_sums(tokens: np.ndarray) -> np.ndarray:
+    """A byte for each part of a set. Sets differ in at least as many tokens as they do in bytes."""
+    weights = ((tokens >> np.uint64(8)) & np.uint64(0xFF)).astype(float)
+    return (np.bincount((tokens % np.uint64(PARTS)).astype(np.int64), weights, PARTS) % 256).astype(np.uint8)
+
+
 def summarise(docs: DataFrame, levels) -> DataFrame:
-    """Per row of ``docs`` (row, doc_id, text): ``node``, which names its set, the set's size and its prefix."""
+    """Per row of ``docs`` (row, doc_id, text): ``node``, which names its set, the set's size, its
+    prefix and its ``parts``."""
 
     def run(batches):
         for batch in batches:
@@ -138,10 +148,11 @@ def summarise(docs: DataFrame, levels) -> DataFrame:
                 nodes = np.array([_mixed(_mixed(s, 7).sum(keepdims=True), len(s))[0] for s, _ in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), part.column("doc_id"), pa.array(nodes.view(np.int64)),
-                     pa.array([len(s) for s, _ in sets], pa.int64()), _lists([prefix(*s, 1) for s in sets])],
-                    names=["row", "doc_id", "node", "n_shingles", "prefix"])
+                     pa.array([len(s) for s, _ in sets], pa.int64()), _lists([prefix(*s, 1) for s in sets]),
+                     pa.array([part_sums(s).tobytes() for s, _ in sets], pa.binary())],
+                    names=["row", "doc_id", "node", "n_shingles", "prefix", "parts"])
 
-    return docs.mapInArrow(run, "row long, doc_id long, node long, n_shingles long, prefix array<long>")
+    return docs.mapInArrow(run, "row long, doc_id long, node long, n_shingles long, prefix array<long>, parts binary")
 
 
 def whole_sets(docs: DataFrame, levels) -> DataFrame:
@@ -159,15 +170,43 @@ def whole_sets(docs: DataFrame, levels) -> DataFrame:
     return docs.mapInArrow(run, "node long, tokens array<long>, second array<long>, third array<long>")
 
 
-def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of sets that are linked: filters under further orders, then the whole sets."""
+def possible(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose sizes and parts allow a link. No link is lost here: linked sets
+    differ in few tokens, and so in no more parts."""
+    nodes = rows.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parts").alias("parts"))
+    left = nodes.select(F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("parts").alias("a_parts"))
+    right = nodes.select(F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("parts").alias("b_parts"))
+    joined = pairs.join(left, "a").join(right, "b").where(_similar_size(F.col("a_size"), F.col("b_size")))
+
+    @F.pandas_udf("int")
+    def differing(left, right):
+        both = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, PARTS) for x in (left, right))
+        return pd.Series(np.not_equal(*both).sum(axis=1).astype(np.int32))
+
+    most = (F.col("a_size") + F.col("b_size")) * (100 - PERCENT) / (100 + PERCENT)
+    return joined.where(differing("a_parts", "b_parts") <= most + 1e-6).select("a", "b")
+
+
+def alike(pairs: DataFrame, rows: DataFrame, docs: DataFrame, levels) -> DataFrame:
+    """The ``pairs`` (a, b) of sets that are linked: filters under further orders, then the whole sets.
+
+    Only the texts behind the pairs are read again. A filter of fixed size on the hashes of their
+    rows keeps nearly all others from being shuffled.
+    """
+    pairs = staged(possible(pairs, rows), "possible")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    chosen = staged(rows.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node"), "chosen")
+    slot = F.pmod("row", F.lit(ROW_SLOTS)).cast("int").alias("slot")
+    texts = docs.withColumn("slot", slot).join(F.broadcast(chosen.select(slot).distinct()), "slot", "left_semi")
+    texts = texts.select("row", "text").join(chosen, "row").dropDuplicates(["row"]).select("node", "text")
+    sets = staged(whole_sets(texts, levels), "sets")
     left = sets.select(F.col("node").alias("a"), *(F.col(c).alias(f"a_{c}") for c in ("tokens", "second", "third")))
     right = sets.select(F.col("node").alias("b"), *(F.col(c).alias(f"b_{c}") for c in ("tokens", "second", "third")))
-    joined = pairs.join(left, "a").join(right, "b")
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
     linked = shared * 100 >= (F.size("a_tokens") + F.size("b_tokens") - shared) * PERCENT
-    return joined.where(F.when(~F.arrays_overlap("a_second", "b_second"), False)
-                        .when(~F.arrays_overlap("a_third", "b_third"), False).otherwise(linked)).select("a", "b")
+    return staged(pairs.join(left, "a").join(right, "b").where(
+        F.when(~F.arrays_overlap("a_second", "b_second"), False)
+        .when(~F.arrays_overlap("a_third", "b_third"), False).otherwise(linked)).select("a", "b"), "links")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -209,8 +248,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     levels = spark.sparkContext.broadcast(word_levels(docs))
     rows = staged(summarise(docs, levels), "summaries")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"),
-        F.first("prefix").alias("prefix"))
+        F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
     tokens = nodes.select("node", "size", F.explode("prefix").alias("token")).repartition("token")
     hubs = [F.min_by("node", F.xxhash64("node", "token", F.lit(i))).alias(f"hub{i}") for i in range(HUBS)]
     groups = tokens.groupBy("token").agg(F.count("size").alias("members"), *hubs).where("members > 1")
@@ -221,10 +259,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     first = shared.select(F.col("node").alias("a"), F.explode(F.array(*(f"hub{i}" for i in range(HUBS)))).alias("b"))
     first = staged(ordered(first), "pairs")
-    members = shared.select("node").distinct()
-    chosen = rows.groupBy("node").agg(F.min("row").alias("row")).join(members, "node", "left_semi")
-    sets = staged(whole_sets(docs.join(chosen, "row").dropDuplicates(["node"]).select("node", "text"), levels), "sets")
-    edges = staged(alike(first, sets), "links")
+    edges = alike(first, rows, docs, levels)
     labels = components(edges)
     placed = shared.join(labels, "node", "left").select(
         "token", "node", "size", F.coalesce("component", "node").alias("component"))
@@ -234,7 +269,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = placed.withColumnRenamed("node", "a").join(other, "token").where(
         (F.col("a") < F.col("b")) & (F.col("component") != F.col("b_component")) & _similar_size(F.col("size"), F.col("b_size")))
     rest = ordered(rest).join(first, ["a", "b"], "left_anti")
-    labels = components(edges.unionByName(alike(rest, sets)))
+    labels = components(edges.unionByName(alike(rest, rows, docs, levels)))
     ids = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     ids = ids.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))

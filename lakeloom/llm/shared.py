@@ -29,6 +29,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_maybe(df: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """Add ``_maybe``: true for every row whose ``columns`` occur in ``keys``, and null for nearly all others.
+
+    Keys are hashed to a million slots, so the table that goes to every task has a fixed size.
+    Rows that can't match need then not be shuffled to the join that tells for certain.
+    """
+    slot = F.pmod(F.xxhash64(*columns), F.lit(1 << 20)).cast("int").alias("_slot")
+    slots = keys.select(slot).distinct().withColumn("_maybe", F.lit(True))
+    return df.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left").drop("_slot")
+
+
 def row_key(key: str, text: str):
     """Names a row by its id and text, so that rows without an id or with a repeated one stay apart."""
     return F.md5(F.concat_ws(" ", F.col(key).cast("string"), F.coalesce(F.col(text).cast("string"), F.lit(""))))

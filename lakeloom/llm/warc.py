@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeloom.llm.shared import read_table, staged, staging_path
+from lakeloom.llm.shared import read_table, staged, staging_path, with_maybe
 
 MARK, BREAK, END = "WARC/1.1\r\n", "\r\n", "\r\n\r\n"
 REVISIT_BYTES = 100  #: equal payloads below this size are stored again
@@ -28,8 +28,10 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     keys = pages.where((F.octet_length("payload") >= REVISIT_BYTES) & F.col("page_id").isNotNull()).select("page_id", "digest")
     first = keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     first = first.where("refers_to < last").drop("last")
-    again = keys.join(first, "digest").where("page_id > refers_to").distinct()
-    return pages.join(again, ["page_id", "digest"], "left")
+    again = staged(keys.join(first, "digest").where("page_id > refers_to").distinct(), "revisits")
+    pages = with_maybe(pages, again, "page_id", "digest")
+    settled = pages.where("_maybe is null").withColumn("refers_to", F.lit(None).cast(again.schema["refers_to"].dataType))
+    return settled.unionByName(pages.where("_maybe").join(again, ["page_id", "digest"], "left")).drop("_maybe")
 
 
 def write_archive(pages: DataFrame, path: str) -> None:
