@@ -6,7 +6,7 @@ The package is organised by role:
                   including table and primary-key discovery from the source catalog.
 * ``functions`` – column expressions (dates, whole-number text, prefixes).
 * ``operators`` – DataFrame -> DataFrame building blocks (upserts, de-duplication,
-                  checked broadcasts, sampling, profiling, custom reductions).
+                  sampling, profiling, custom reductions).
 * ``lake``      – versioned lake tables, catalog registration, views and the load state.
 * ``ingest``    – bootstrap, incremental and full-refresh loads and their audit.
 * ``plans``     – the analytic and pipeline queries, each a function of

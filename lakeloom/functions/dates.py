@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Pattern that parses the canonical text of a timestamp, with or without a fraction.
-CANONICAL_TS_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def _c(col) -> Column:
@@ -31,10 +30,12 @@ def canonical_text(col) -> Column:
     return _c(col).cast("string")
 
 
-def parse_canonical(col, ntz: bool = True) -> Column:
-    """Parse canonical timestamp text back to the microsecond; bad text gives NULL."""
-    ts = F.try_to_timestamp(_c(col), F.lit(CANONICAL_TS_PATTERN))
-    return ts.cast("timestamp_ntz") if ntz else ts
+def parse_canonical(col) -> Column:
+    """Parse canonical timestamp text back to the microsecond; bad text gives NULL.
+
+    No time zone is involved, so times that a zone skips in spring come back as they were.
+    """
+    return _c(col).try_cast("timestamp_ntz")
 
 
 def format_ts(col, pattern: str) -> Column:

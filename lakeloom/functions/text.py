@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE = r"^([+-]?)0*([0-9]+)$"
+_WHOLE = r"^([+-]?)0*([0-9]+)\z"
 
 
 def _parts(col: Column):
     trimmed = F.trim(col)
-    ok = trimmed.rlike(r"^[+-]?[0-9]+$")
+    ok = trimmed.rlike(r"^[+-]?[0-9]+\z")
     sign = F.regexp_extract(trimmed, _WHOLE, 1)
     digits = F.regexp_extract(trimmed, _WHOLE, 2)
     return ok, sign, digits

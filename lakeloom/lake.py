@@ -40,16 +40,6 @@ def schema_ddl(schema: T.StructType) -> str:
     return ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _plain_columns(df: DataFrame) -> DataFrame:
-    """Replace the marker Spark puts on generated aggregate names (such as ``count(x)``),
-    which would otherwise be stored with the table and block views over it."""
-    marked = {f.name for f in df.schema.fields if "__autoGeneratedAlias" in (f.metadata or {})}
-    if not marked:
-        return df
-    return df.select(*[F.col(quote_ident(f.name)).alias(f.name, metadata={"aggregate": "true"})
-                       if f.name in marked else F.col(quote_ident(f.name)) for f in df.schema.fields])
-
-
 @dataclass
 class Written:
     """Where a write landed, and the metrics observed while writing it."""
@@ -115,7 +105,6 @@ class Lake:
         """
         fmt = fmt or self.fmt
         path = self.new_version_dir(schema, table)
-        df = _plain_columns(df)
         observation = None
         if metrics:
             observation = Observation(f"write_{uuid.uuid4().hex[:8]}")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lakeloom import ingest
 from lakeloom.functions.dates import ts_literal
 from lakeloom.lake import Lake, LoadState
-from lakeloom.operators.joins import checked_broadcast
 from lakeloom.operators.merge import distinct_per_key, latest_per_key, partial_update, upsert
 from lakeloom.plans.inputs import table
 from lakeloom.plans.workspace import fresh_lake
@@ -195,7 +194,7 @@ def missed_changes(changes: DataFrame, progress: DataFrame, batch_column: str =
                             F.col("mark_before").alias("mark_at_run"))
     rows = changes.select(batch_column, "order_id", edit_column).dropDuplicates()
     threshold = F.col("mark_at_run") - F.expr(f"INTERVAL {int(lookback.total_seconds())} SECONDS") if lookback else F.col("mark_at_run")
-    joined = rows.join(checked_broadcast(marks, 1_000_000), batch_column, "inner")
+    joined = rows.join(marks, batch_column, "inner")
     reason = F.when(F.col(edit_column).isNull(), "null_edit_time").when(F.col(edit_column) <= threshold, "not_after_mark")
     return (joined.select(batch_column, "order_id", edit_column, "mark_at_run", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))

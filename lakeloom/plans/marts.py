@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import iso_week, iso_week_year
 from lakeloom.lake import Lake
-from lakeloom.operators.joins import checked_broadcast
 from lakeloom.plans.inputs import table
 from lakeloom.plans.workspace import fresh_lake
 
@@ -22,21 +21,17 @@ CUTOFF = "2016-04-30"
 STAMP_PATTERN = "yyyy/MM/dd"
 
 
-def customer_invoices(customers: DataFrame, invoices: DataFrame, cutoff: str = CUTOFF,
-                      cap: int | None = None) -> DataFrame:
+def customer_invoices(customers: DataFrame, invoices: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Customers paired with their invoices dated strictly after ``cutoff``.
 
     The date filter runs at the invoice scan. Customer 1 holds about a tenth of all
-    invoices: the customer side is broadcast when a bounded count proves it small, and a
-    shuffle join otherwise, where adaptive execution splits the hot customer's partition.
-    ``cap`` optionally keeps only that many rows (off by default).
+    invoices: Spark broadcasts the customers while they are small, and beyond that adaptive
+    execution splits the hot customer's partition.
     """
     recent = (invoices.where(F.col("invoice_date") > F.lit(cutoff).cast("date"))
               .select("customer_id", "invoice_date", "invoice_id"))
     names = customers.select("customer_id", "customer_name")
-    out = (recent.join(checked_broadcast(names), "customer_id", "inner")
-           .select("customer_id", "customer_name", "invoice_date", "invoice_id"))
-    return out.limit(cap) if cap else out
+    return recent.join(names, "customer_id").select("customer_id", "customer_name", "invoice_date", "invoice_id")
 
 
 def weekly_counts(silver: DataFrame, by_year: bool = False, run_date=None) -> DataFrame:
@@ -44,16 +39,15 @@ def weekly_counts(silver: DataFrame, by_year: bool = False, run_date=None) -> Da
 
     ``last_update_time`` is the run day as ``yyyy/MM/dd``, one value for all rows.
     """
-    keys = [F.col("customer_id")]
+    weeks = {"invoice_week": iso_week("invoice_date")}
     if by_year:
-        keys.append(iso_week_year("invoice_date").alias("invoice_week_year"))
-    keys.append(iso_week("invoice_date").alias("invoice_week"))
-    day = F.lit(run_date).cast("date") if run_date else F.current_date()
-    counts = (silver.groupBy(*keys).agg({"invoice_id": "count"})
-              .withColumnRenamed("count(invoice_id)", "invoice_count"))
-    order = ["customer_id", "invoice_week_year", "invoice_week"] if by_year else ["customer_id", "invoice_week"]
-    return (counts.withColumn("last_update_time", F.date_format(day, STAMP_PATTERN))
-            .orderBy(*order))
+        weeks = {"invoice_week_year": iso_week_year("invoice_date"), **weeks}
+    run_day = F.current_date() if run_date is None else F.lit(run_date).cast("date")
+    per_week = silver.withColumns(weeks).groupBy("customer_id", *weeks)
+    return per_week.agg(
+        F.count("invoice_id").alias("invoice_count"),
+        F.date_format(F.first(run_day), STAMP_PATTERN).alias("last_update_time"),
+    )
 
 
 def save_silver(lake: Lake, customers: DataFrame, invoices: DataFrame, cutoff: str = CUTOFF) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import decimal_prefix
-from lakeloom.operators.joins import checked_broadcast, pair_every_row
 from lakeloom.plans.inputs import table
 
 SMALL_ORDER_ID = 100
@@ -39,18 +38,10 @@ FROM order_headers o LEFT JOIN order_lines l ON l.order_id = o.order_id
 """
 
 
-def orders_with_lines_inner(spark: SparkSession, source_dir: str, broadcast: str | None = None) -> DataFrame:
-    """Order lines with their order's customer; orphan lines and line-less orders drop out.
-
-    ``broadcast`` may name the side (``"orders"`` or ``"lines"``) to send to every
-    executor; it is honoured only when that side is proven small.
-    """
+def orders_with_lines_inner(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with their order's customer; orphan lines and line-less orders drop out."""
     orders = _orders(spark, source_dir).select("order_id", "customer_id")
     lines = _lines(spark, source_dir).select("order_line_id", "order_id", "description")
-    if broadcast == "orders":
-        orders = checked_broadcast(orders)
-    elif broadcast == "lines":
-        lines = checked_broadcast(lines)
     return lines.join(orders, "order_id", "inner").select("order_line_id", "order_id", "customer_id", "description")
 
 
@@ -104,12 +95,12 @@ WHERE o.order_id <= 100 AND l.order_id <= 100
 def small_orders_prefix8_all_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Small orders of customers whose id starts with 8, paired with every small line.
 
-    The pairing has no condition, so its size is the product of both sides: the right side
-    must be proven small and is broadcast.
+    The pairing has no condition, so its size is the product of both sides, which are slices of
+    the first hundred order ids at any size of the tables.
     """
     left = _small_orders(spark, source_dir).where(decimal_prefix("customer_id", "8"))
     right = _small_lines(spark, source_dir).withColumnRenamed("order_id", "line_order_id")
-    return pair_every_row(left, right).select("order_id", "customer_id", "order_line_id", "line_order_id", "description")
+    return left.join(right, F.lit(True), "left").select("order_id", "customer_id", "order_line_id", "line_order_id", "description")
 
 
 SMALL_ORDERS_PREFIX8_ALL_LINES_SQL = """
@@ -124,7 +115,7 @@ def small_orders_all_usb_lines(spark: SparkSession, source_dir: str, prefix: str
     left = _small_orders(spark, source_dir)
     right = (_small_lines(spark, source_dir).where(F.col("description").startswith(prefix))
              .withColumnRenamed("order_id", "line_order_id"))
-    return pair_every_row(left, right).select("order_id", "customer_id", "order_line_id", "line_order_id", "description")
+    return left.join(right, F.lit(True), "left").select("order_id", "customer_id", "order_line_id", "line_order_id", "description")
 
 
 SMALL_ORDERS_ALL_USB_LINES_SQL = """
@@ -149,17 +140,17 @@ ON l.order_id = o.order_id
 """
 
 
-def order_lines_with_stock_items(spark: SparkSession, source_dir: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def order_lines_with_stock_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order line with its stock item's name and list price.
 
-    One item sits on about a tenth of all lines; broadcasting the (size-checked) item list
-    means no partition ever gathers that item's lines.
+    One item sits on about a tenth of all lines. Spark broadcasts the item list while it is
+    small, and beyond that adaptive execution splits the partition of that item.
     """
     items = table(spark, source_dir, "stock_items").select(
         "stock_item_id", "stock_item_name", F.col("unit_price").alias("list_unit_price"))
     lines = _lines(spark, source_dir).select(
         "order_line_id", "stock_item_id", "description", "quantity", F.col("unit_price").alias("line_unit_price"))
-    joined = lines.join(checked_broadcast(items, max_broadcast_rows), "stock_item_id", "inner")
+    joined = lines.join(items, "stock_item_id", "inner")
     return joined.select("order_line_id", "stock_item_id", "stock_item_name", "description", "quantity",
                          "line_unit_price", "list_unit_price")
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import iso_week, iso_week_year
-from lakeloom.operators.joins import checked_broadcast
 from lakeloom.plans.inputs import table
 
 MONEY = "decimal(38,2)"
@@ -65,7 +64,7 @@ def stock_item_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("line_count"),
                     F.sum("quantity").cast("bigint").alias("total_quantity"),
                     F.sum(_line_value()).cast(MONEY).alias("sales_value")))
-    return (monthly.join(checked_broadcast(items), "stock_item_id", "left")
+    return (monthly.join(items, "stock_item_id", "left")
             .select("stock_item_id", "order_year", "order_month", "stock_item_name",
                     "line_count", "total_quantity", "sales_value"))
 
@@ -88,7 +87,7 @@ def salesperson_invoice_totals(spark: SparkSession, source_dir: str) -> DataFram
               .agg(F.count(F.when(~F.col("is_credit_note"), 1)).alias("invoice_count"),
                    F.count(F.when(F.col("is_credit_note"), 1)).alias("credit_note_count"),
                    F.sum("total_dry_items").cast("bigint").alias("total_dry_items")))
-    return (totals.join(checked_broadcast(staff), "salesperson_person_id", "left")
+    return (totals.join(staff, "salesperson_person_id", "left")
             .select("salesperson_person_id", "invoice_year", "full_name", "invoice_count",
                     "credit_note_count", "total_dry_items"))
 
@@ -118,24 +117,14 @@ FROM order_headers GROUP BY 1, 2
 """
 
 
-def approx_distinct_customers_per_week(spark: SparkSession, source_dir: str, rsd: float = 0.02,
-                                       exact_below: int = 5000) -> DataFrame:
-    """Approximate distinct invoiced customers per ISO week, exact for smaller weeks.
+def approx_distinct_customers_per_week(spark: SparkSession, source_dir: str, log_size: int = 14) -> DataFrame:
+    """Approximate distinct invoiced customers per ISO week, from one theta sketch per week.
 
-    A HyperLogLog++ sketch per week (mergeable partial aggregates, relative standard error
-    ``rsd``) gives the estimate. Weeks estimated below ``exact_below`` customers are
-    counted exactly over their (week, customer) pairs, which for such weeks are few; so
-    small counts are exact and large ones carry the sketch's error (a 5% miss would be
-    three standard errors).
+    A sketch keeps up to ``2 ** log_size`` hashes: counts below that are exact, and larger ones
+    have a standard error of under one percent. Sketches combine on each task before they shuffle.
     """
     invoices = table(spark, source_dir, "invoice_headers").select(
         iso_week_year("invoice_date").alias("invoice_week_year"),
         iso_week("invoice_date").alias("invoice_week"), "customer_id")
-    weeks = ["invoice_week_year", "invoice_week"]
-    approx = invoices.groupBy(*weeks).agg(F.approx_count_distinct("customer_id", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < F.lit(int(exact_below))).select(*weeks)
-    exact = (invoices.join(checked_broadcast(small, 100_000), weeks, "left_semi")
-             .select(*weeks, "customer_id").distinct()
-             .groupBy(*weeks).agg(F.count(F.lit(1)).alias("exact")))
-    return (approx.join(exact, weeks, "left")
-            .select(*weeks, F.coalesce("exact", "approx").cast("bigint").alias("approx_customers")))
+    return invoices.groupBy("invoice_week_year", "invoice_week").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_size)).cast("bigint").alias("approx_customers"))

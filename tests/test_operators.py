@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lakeloom.functions.dates import canonical_text, iso_week, iso_week_year, parse_canonical, ts_literal
 from lakeloom.functions.text import decimal_prefix, whole_number_compare
 from lakeloom.operators.dedup import count_distinct_rows, first_per_key
-from lakeloom.operators.joins import UnboundedPairingError, checked_broadcast, pair_every_row
 from lakeloom.operators.merge import DuplicateKeyError, latest_per_key, partial_update, upsert
 from lakeloom.operators.reduce import MEAN, reduce_groups
 from lakeloom.operators.sampling import sample_rows
@@ -124,22 +123,19 @@ def test_ts_literal_keeps_microseconds_under_other_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_pair_every_row_and_empty_right(spark):
-    left = spark.createDataFrame([(1,), (2,)], "a int")
-    right = spark.createDataFrame([("x",), ("y",)], "b string")
-    assert len(pair_every_row(left, right).collect()) == 4
-    empty = spark.createDataFrame([], "b string")
-    assert rows(pair_every_row(left, empty)) == [(1, None), (2, None)]
-    with pytest.raises(UnboundedPairingError):
-        pair_every_row(left, right, max_right_rows=1)
+def test_canonical_text_survives_a_skipped_hour(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        text = spark.createDataFrame([("2016-03-13 02:30:00",), ("no time",)], "s string")
+        back = [r.s for r in text.select(parse_canonical("s").cast("string").alias("s")).collect()]
+        assert back == ["2016-03-13 02:30:00", None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_checked_broadcast_plan(spark, capsys):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    big.join(checked_broadcast(small, 100), "k").explain()
-    assert "BroadcastHashJoin" in capsys.readouterr().out
-    assert checked_broadcast(big, 10) is big
+def test_whole_number_text_ends_with_its_digits(spark):
+    text = spark.createDataFrame([("20001",), ("20001\n",), ("20001\r\n",)], "s string")
+    assert [r[0] for r in text.select(whole_number_compare("s", 19999, ">")).collect()] == [True, False, False]
 
 
 def test_sample_rows_fixed_seed_independent_of_partitioning(spark):

@@ -24,12 +24,8 @@ def test_prefix_and_range_filters_are_pushed(spark, capsys):
     assert "GreaterThan(invoice_date,2016-04-30)" in out and "LessThanOrEqual(customer_id,1000)" in out
 
 
-def test_inner_join_is_the_same_whichever_side_is_broadcast(spark, capsys):
-    base = rows_of([tuple(r) for r in relations.orders_with_lines_inner(spark, data_dir(SF)).collect()])
-    for side in ("orders", "lines"):
-        df = relations.orders_with_lines_inner(spark, data_dir(SF), broadcast=side)
-        assert "BroadcastHashJoin" in plan_of(df, capsys)
-        assert rows_of([tuple(r) for r in df.collect()]) == base
+def test_small_dimensions_are_broadcast_without_a_hint(spark, capsys):
+    assert "BroadcastHashJoin" in plan_of(relations.order_lines_with_stock_items(spark, data_dir(SF)), capsys)
 
 
 def test_top_k_without_full_sort(spark, capsys):
