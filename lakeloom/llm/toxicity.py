@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.shared import read_table, staged, worker_state
+from lakeloom.llm.shared import read_table, staged, with_maybe, worker_state
 
 ORDER = 5  #: letters of the longest sequence counted
 SHARED_ORDER = 2  #: sequences up to this length have one count for both classes
@@ -184,7 +184,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     part = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).cast("int")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where("toxic is not null")
-    labelled = staged(docs.join(labels, "doc_id").select("text", "toxic", part.alias("part")).where("part != 0"),
+    labelled = with_maybe(docs, labels, "doc_id").where("_maybe").join(labels, "doc_id")
+    labelled = staged(labelled.select("text", "toxic", part.alias("part")).where("part != 0"),
                       "labelled")
     scored = score_toxicity(docs.withColumn("held_out", part == 0), labelled)
     return scored.select("doc_id", "held_out", "score", "predicted")
