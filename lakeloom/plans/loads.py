@@ -240,7 +240,7 @@ def load_freshness(spark: SparkSession, source_dir: str, schema: str = SOURCE_SC
         parts.append(source.read(p.table_name).agg(
             F.max(edit).alias("source_max_edit"), F.count(F.when(edit > mark, 1)).alias("pending_rows"))
             .select(F.lit(p.table_name).alias("table_name"), "source_max_edit", mark.alias("stored_mark"),
-                    (F.col("source_max_edit") - mark).cast("interval second").cast("bigint").alias("lag_seconds"),
+                    F.floor((F.col("source_max_edit") - mark).cast("interval second").cast("decimal(20,6)")).cast("bigint").alias("lag_seconds"),
                     "pending_rows"))
     out = parts[0]
     for part in parts[1:]:
