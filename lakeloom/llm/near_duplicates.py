@@ -6,7 +6,8 @@ tokens under two others before their whole sets are compared. All orders begin w
 that hold a rare word, so that boilerplate, which many documents share, comes last.
 
 Large groups of copies are not compared pair by pair. First every set meets a few sets of its
-group; what that leaves unconnected is then compared with all candidates outside its component.
+group; what that leaves unconnected is then compared with all candidates outside its component,
+in blocks of bounded size, by short summaries that only pairs which may be linked pass.
 Links are so left out only between sets that are connected anyway.
 """
 
@@ -25,6 +26,7 @@ SHINGLE, PERCENT = 3, 90
 WORD_SLOTS = 1 << 20  #: counters of words, which are hashed to them; fixed, so the table can go to every task
 HUBS = 4  #: sets of a group that all others are compared with first
 PARTS = 256  #: parts that a set's tokens are dealt to; each part's byte tells whether it differs
+BLOCK = 1000  #: sets of a group, about, that one task compares with each other at once
 ROW_SLOTS = 1 << 20  #: size of the filter that keeps the texts of other rows out of a join
 SLICE_BYTES = 1 << 21  #: text worked on at once
 
@@ -193,7 +195,6 @@ def alike(pairs: DataFrame, rows: DataFrame, docs: DataFrame, levels) -> DataFra
     Only the texts behind the pairs are read again. A filter of fixed size on the hashes of their
     rows keeps nearly all others from being shuffled.
     """
-    pairs = staged(possible(pairs, rows), "possible")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = staged(rows.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node"), "chosen")
     slot = F.pmod("row", F.lit(ROW_SLOTS)).cast("int").alias("slot")
@@ -209,6 +210,57 @@ def alike(pairs: DataFrame, rows: DataFrame, docs: DataFrame, levels) -> DataFra
         .when(~F.arrays_overlap("a_third", "b_third"), False).otherwise(linked)).select("a", "b"), "links")
 
 
+def close_in_groups(rows: pa.Table) -> pa.RecordBatch:
+    """The pairs of ``rows`` (sorted by key) that have the same key and may be linked.
+
+    Each row meets the next one of its group, then the next but one, and so on; all groups at once.
+    """
+    key, node, size, component, block, alone = (
+        rows.column(c).to_numpy() for c in ("key", "node", "size", "component", "block", "alone"))
+    parts = np.frombuffer(b"".join(rows.column("parts").to_pylist()), np.uint8).reshape(-1, PARTS)
+    ends, at, step = np.searchsorted(key, key, side="right"), np.arange(len(key)), 1
+    found = [np.zeros((2, 0), np.int64)]
+    while len(at := at[at + step < ends[at]]):
+        fits = (component[at] != component[at + step]) & (alone[at] | (block[at] != block[at + step]))
+        a = at[fits & _similar_size(size[at], size[at + step])]
+        most = (size[a] + size[a + step]) * (100 - PERCENT) / (100 + PERCENT)
+        a = a[np.count_nonzero(parts[a] != parts[a + step], axis=1) <= most + 1e-6]
+        found.append(np.sort([node[a], node[a + step]], axis=0))
+        step += 1
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names=["a", "b"])
+
+
+def possible_in_groups(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``members`` of a group that lie in different components and may be linked.
+
+    ``members`` holds token, members (how many the group has), node, size, component and parts.
+    Groups of more than ``BLOCK`` sets are dealt to blocks, and each two blocks meet in a task of
+    their own, so that no task holds a whole group. Only possible pairs leave the tasks.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK)
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
+        "other", F.explode_outer(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    keyed = dealt.select(
+        F.xxhash64("token", F.least("block", "other"), F.greatest("block", "other")).alias("key"),
+        "node", "size", "component", "block", (F.col("block") == F.col("other")).alias("alone"), "parts")
+
+    def compare(batches):
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            keys = rows.column("key").to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))
+            rest = rows.slice(last)  # its group may go on in the next batch
+            yield close_in_groups(rows.slice(0, last))
+        if rest is not None:
+            yield close_in_groups(rest)
+
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long").distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Per node of ``edges`` (a, b): the smallest node that it is connected with, as ``component``.
 
@@ -231,7 +283,8 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _similar_size(a: Column, b: Column) -> Column:
+def _similar_size(a, b):
+    """Whether sets of sizes ``a`` and ``b`` (columns or arrays) can be linked."""
     return (a * 100 >= b * PERCENT) & (b * 100 >= a * PERCENT)
 
 
@@ -259,16 +312,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     first = shared.select(F.col("node").alias("a"), F.explode(F.array(*(f"hub{i}" for i in range(HUBS)))).alias("b"))
     first = staged(ordered(first), "pairs")
-    edges = alike(first, rows, docs, levels)
+    edges = alike(staged(possible(first, rows), "possible"), rows, docs, levels)
     labels = components(edges)
     placed = shared.join(labels, "node", "left").select(
         "token", "node", "size", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = staged(placed.join(mixed.select("token"), "token"), "unconnected")
-    other = placed.select("token", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"))
-    rest = placed.withColumnRenamed("node", "a").join(other, "token").where(
-        (F.col("a") < F.col("b")) & (F.col("component") != F.col("b_component")) & _similar_size(F.col("size"), F.col("b_size")))
-    rest = ordered(rest).join(first, ["a", "b"], "left_anti")
+    # Tokens that the same sets have in their prefixes make the same group, which is compared once.
+    same = [F.count("node").alias("members"), *(F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"same{i}") for i in (0, 1))]
+    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), *same)
+    mixed = mixed.where("low < high").groupBy("members", "same0", "same1").agg(F.min("token").alias("token"))
+    parts = rows.groupBy("node").agg(F.first("parts").alias("parts"))
+    unconnected = staged(placed.join(mixed.select("token", "members"), "token"), "unconnected").join(parts, "node")
+    rest = staged(possible_in_groups(unconnected).join(first, ["a", "b"], "left_anti"), "possible")
     labels = components(edges.unionByName(alike(rest, rows, docs, levels)))
     ids = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     ids = ids.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
