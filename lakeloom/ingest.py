@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import ts_literal
 from lakeloom.lake import Lake, LoadState
-from lakeloom.operators.merge import DuplicateKeyError, partial_update
+from lakeloom.operators.merge import DuplicateKeyError, unmatched
 from lakeloom.sources.catalog import HISTORY_MARKER, SYSTEM_SCHEMA, primary_keys, source_tables
 
 EDIT_COLUMN = "last_edited_when"
@@ -76,12 +76,12 @@ def plan_schema(source, schema: str, exclude: str = HISTORY_MARKER, edit_column:
 
 
 def bootstrap_schema(source, lake: Lake, schema: str, exclude: str = HISTORY_MARKER,
-                     edit_column: str = EDIT_COLUMN, adopt_stored: bool = True,
+                     edit_column: str = EDIT_COLUMN,
                      parallel_tables: int = 4) -> DataFrame:
     """Create the lake namespace and land every discovered base table not landed yet.
 
     A table whose complete files exist without a catalog entry is registered rather than
-    copied again (unless ``adopt_stored`` is off, as in a clean reload). Incremental
+    copied again, and keeps its stored mark; without one, its mark is computed from the copy. Incremental
     tables get their mark stored right away, observed while the copy is written, so the
     first incremental run does not re-read everything. Returns the load report.
     """
@@ -89,25 +89,33 @@ def bootstrap_schema(source, lake: Lake, schema: str, exclude: str = HISTORY_MAR
     state = LoadState(lake, schema)
     state.ensure()
     plans = plan_schema(source, schema, exclude, edit_column)
-    to_copy = []
+    to_copy, adopted = [], []
     for plan in plans:
         if lake.has_table(schema, plan.table_name):
             continue
-        versions = lake.complete_versions(schema, plan.table_name) if adopt_stored else []
+        versions = lake.complete_versions(schema, plan.table_name)
         if versions:
-            lake.register(schema, plan.table_name, versions[-1])
+            lake.register_version(schema, plan.table_name, versions[-1])
+            adopted.append(plan)
             continue
         to_copy.append(plan)
 
     def copy(plan: TablePlan):
         top = [F.max(F.col(plan.edit_column)).alias("mark")] if plan.mode == "incremental" else []
-        written = lake.write(schema, plan.table_name, source.read(plan.table_name, plan.table_schema), metrics=top)
+        written = lake.write(schema, plan.table_name, source.read_whole(plan.table_name, plan.key_columns, plan.table_schema),
+                             metrics=top)
         return plan.table_name, written.metrics.get("mark") if top else None, bool(top)
 
     # Tables are independent: their copy jobs run side by side on the cluster.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_tables, len(to_copy) or 1))) as pool:
         copied = list(pool.map(copy, to_copy))
-    state.advance_many({name: mark for name, mark, incremental in copied if incremental})
+    marks = {name: mark for name, mark, incremental in copied if incremental}
+    if adopted:
+        known = {r["name"] for r in state.rows().where("highest_update_timestamp is not null")
+                 .select(F.lower("table_name").alias("name")).distinct().collect()}
+        marks |= {p.table_name: lake.read(schema, p.table_name).agg(F.max(p.edit_column)).first()[0]
+                  for p in adopted if p.mode == "incremental" and p.table_name.lower() not in known}
+    state.advance_many(marks)
     return load_report(lake, schema, plans)
 
 
@@ -115,11 +123,12 @@ def clean_reload(source, lake: Lake, schema: str, exclude: str = HISTORY_MARKER,
                  edit_column: str = EDIT_COLUMN) -> DataFrame:
     """Drop the lake namespace with all its tables and marks, then bootstrap it from scratch.
 
-    Stored copies are not adopted: every table is copied again and gets a fresh mark, so
-    nothing of a stale copy survives.
+    Stored copies are retired first: every table is copied again and gets a fresh mark, and
+    a load after an interrupted reload doesn't take up a stale copy either.
     """
+    lake.retire_versions(schema)
     lake.drop_namespace(schema)
-    return bootstrap_schema(source, lake, schema, exclude, edit_column, adopt_stored=False)
+    return bootstrap_schema(source, lake, schema, exclude, edit_column)
 
 
 def load_report(lake: Lake, schema: str, plans: Sequence[TablePlan]) -> DataFrame:
@@ -151,14 +160,15 @@ def bootstrap_schemas(source, lake: Lake, schemas: Sequence[str], exclude: str =
     return reduce(DataFrame.unionByName, reports)
 
 
-def full_refresh(source, lake: Lake, schema: str, table: str, source_schema: str | None = None) -> DataFrame:
+def full_refresh(source, lake: Lake, schema: str, table: str, source_schema: str | None = None,
+                 key_columns: Sequence[str] = ()) -> DataFrame:
     """Replace the lake copy with a full read of the source; source deletes propagate.
 
     The new copy goes to a fresh version folder, so readers of the old one are not
     disturbed and a failed source read leaves the old copy registered. No mark is stored.
     """
     lake.create_namespace(schema)
-    lake.write(schema, table, source.read(table, source_schema or schema))
+    lake.write(schema, table, source.read_whole(table, key_columns, source_schema or schema))
     return lake.read(schema, table)
 
 
@@ -207,6 +217,9 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
         mark = state.mark_of(table)
     since = mark - lookback if lookback else mark
     target = lake.read(schema, table)
+    unknown = {c.lower() for c in changes.columns} - {c.lower() for c in target.columns}
+    if unknown:
+        raise ValueError(f"changes of {table} have columns that the lake table lacks: {sorted(unknown)}")
     cand = (changes.select(*target.columns)
             .where(F.col(edit_column).isNotNull() & (F.col(edit_column) > ts_literal(since))))
     if not prechecked:
@@ -225,12 +238,10 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
             if batch_id is not None:
                 _log_batch(lake, schema, table, result)
             return result
-    # The candidates enter the merge plan once (a full outer join on the key that takes
-    # every column from the candidate on a match), so their count is observed exactly
-    # during the write.
+    # Candidates replace matched rows whole. Only their own branch of the union is observed,
+    # so their count is exact.
     counted = Observation(f"candidates_{uuid.uuid4().hex[:8]}")
-    cand = cand.observe(counted, F.count(F.lit(1)).alias("rows"))
-    merged = partial_update(target, cand, keys, [c for c in target.columns if c not in keys], check=False)
+    merged = unmatched(target, cand, keys).unionByName(cand.observe(counted, F.count(F.lit(1)).alias("rows")))
     written = lake.write(schema, table, merged, metrics=[F.max(F.col(edit_column)).alias("mark")])
     new_mark = written.metrics["mark"]
     state.advance(table, new_mark)
@@ -334,7 +345,7 @@ def load_schema(source, lake: Lake, schema: str, exclude: str = HISTORY_MARKER,
         if plan.mode == "incremental":
             incremental_load(source, lake, schema, plan, lookback)
         else:
-            full_refresh(source, lake, schema, plan.table_name, plan.table_schema)
+            full_refresh(source, lake, schema, plan.table_name, plan.table_schema, plan.key_columns)
     return load_report(lake, schema, plans)
 
 

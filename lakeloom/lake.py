@@ -13,6 +13,7 @@ Older versions are kept (as with a time-travel table format) and are not removed
 from __future__ import annotations
 
 import datetime
+import json
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 
 
 SUCCESS_MARKER = "_SUCCESS"
+LAYOUT_FILE = "_layout.json"  #: how a version was written; readers of the data skip it
 
 
 def sql_string(value) -> str:
@@ -116,6 +118,8 @@ class Lake:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.save(path)
+        layout = {"fmt": fmt, "options": options or {}, "columns": df.schema.jsonValue(), "partition_by": parts}
+        self.put_text(f"{path}/{LAYOUT_FILE}", json.dumps(layout))
         self.register(schema, table, path, fmt, options, df.schema, parts)
         return Written(path, observation.get if observation else {})
 
@@ -134,7 +138,7 @@ class Lake:
                 self.spark.catalog.refreshTable(name)
                 return
             self.spark.sql(f"DROP TABLE {name}")
-        ddl = f" ({schema_ddl(columns)})" if columns is not None and fmt != "parquet" else ""
+        ddl = f" ({schema_ddl(columns)})" if columns is not None and (parts or fmt != "parquet") else ""
         opts = ""
         if options:
             opts = " OPTIONS (" + ", ".join(f"{quote_ident(k)} {sql_string(v)}" for k, v in options.items()) + ")"
@@ -143,6 +147,15 @@ class Lake:
         if parts:
             self.spark.catalog.recoverPartitions(name)
 
+    def register_version(self, schema: str, table: str, path: str, fmt: str | None = None) -> None:
+        """Register a stored version with the format, options and partitions it was written with."""
+        if not self._exists(f"{path}/{LAYOUT_FILE}"):
+            self.register(schema, table, path, fmt)
+            return
+        layout = json.loads(self.read_text(f"{path}/{LAYOUT_FILE}"))
+        self.register(schema, table, path, layout["fmt"], layout["options"],
+                      T.StructType.fromJson(layout["columns"]), layout["partition_by"])
+
     def register_if_absent(self, schema: str, table: str, path: str, fmt: str | None = None) -> bool:
         """Register existing files under the table's name unless the name is taken."""
         if self.has_table(schema, table):
@@ -186,21 +199,26 @@ class Lake:
         fs, jpath = self._fs(folder)
         if not fs.exists(jpath):
             return []
-        jvm = self.spark.sparkContext._jvm
-        texts = []
-        for st in sorted(fs.listStatus(jpath), key=lambda st: st.getPath().getName()):
-            if st.isFile() and not st.getPath().getName().startswith((".", "_")):
-                stream = fs.open(st.getPath())
-                try:
-                    texts.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-                finally:
-                    stream.close()
-        return texts
+        files = sorted((st.getPath().getName(), st.getPath().toString()) for st in fs.listStatus(jpath) if st.isFile())
+        return [self.read_text(path) for name, path in files if not name.startswith((".", "_"))]
+
+    def read_text(self, path: str) -> str:
+        fs, jpath = self._fs(path)
+        stream = fs.open(jpath)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def retire_versions(self, schema: str) -> None:
+        """From now on, versions of the schema's tables stored so far are neither adopted nor recovered."""
+        self.put_text(f"{self.root}/_retired/{schema.lower()}/until.txt", f"v{time.time_ns():020d}")
 
     def complete_versions(self, schema: str, table: str) -> list[str]:
-        """Version folders that hold a commit marker, oldest first."""
+        """Version folders that hold a commit marker and aren't retired, oldest first."""
+        retired = max(self.read_texts(f"{self.root}/_retired/{schema.lower()}"), default="")
         found = [(n, p) for n, p in self._children(self.table_dir(schema, table))
-                 if n.startswith("v") and self._exists(f"{p}/{SUCCESS_MARKER}")]
+                 if n.startswith("v") and n > retired and self._exists(f"{p}/{SUCCESS_MARKER}")]
         return [p for _, p in sorted(found)]
 
     def stored_tables(self) -> list[tuple[str, str]]:
@@ -219,7 +237,7 @@ class Lake:
         for schema, table in self.stored_tables():
             versions = self.complete_versions(schema, table)
             if versions:
-                self.register(schema, table, versions[-1], fmt)
+                self.register_version(schema, table, versions[-1], fmt)
                 done.append((schema, table, versions[-1]))
         return done
 
@@ -285,8 +303,16 @@ class LoadState:
         return self.lake.has_table(self.schema, self.table)
 
     def ensure(self) -> DataFrame:
-        """Create the table empty with the declared columns if absent; keep an existing one."""
-        if not self.exists():
+        """Create the table empty with the declared columns if absent; keep an existing one.
+
+        Marks stored before the catalog lost the table are taken up again.
+        """
+        if self.exists():
+            return self.rows()
+        stored = self.lake.complete_versions(self.schema, self.table)
+        if stored:
+            self.lake.register_version(self.schema, self.table, stored[-1])
+        else:
             empty = self.spark.createDataFrame([], LOAD_STATE_SCHEMA)
             self.lake.write(self.schema, self.table, empty)
         return self.rows()

@@ -61,9 +61,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check: boo
     source = source.select(*target.columns)
     if check:
         source = distinct_per_key(source, keys)
+    return unmatched(target, source, keys).unionByName(source)
+
+
+def unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target rows whose key the source doesn't hold. A small source is broadcast, so the
+    target is not shuffled."""
     source_keys = source.select(*keys).where(_keys_present(keys))
-    kept = target.join(source_keys, keys, "left_anti")
-    return kept.unionByName(source)
+    return target.join(source_keys, list(keys), "left_anti").select(*target.columns)
 
 
 def partial_update(target: DataFrame, source: DataFrame, keys: Sequence[str],

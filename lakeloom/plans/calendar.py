@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +16,21 @@ def _orders(spark, source_dir):
     return table(spark, source_dir, "order_headers")
 
 
+def _in_years(first_year: int, last_year: int):
+    """Dated in the year range; a plain comparison of the date, which the file scan can apply."""
+    return (F.col("order_date") >= dt.date(first_year, 1, 1)) & (F.col("order_date") < dt.date(last_year + 1, 1, 1))
+
+
 def orders_2014_2015_by_year(spark: SparkSession, source_dir: str, first_year: int = 2014,
                              last_year: int = 2015) -> DataFrame:
     """Orders dated in the year range with their year, month and day, by year ascending."""
     return (_orders(spark, source_dir)
+            .where(_in_years(first_year, last_year))
             .select("order_id", "customer_id", "order_date",
                     F.year("order_date").alias("order_year"),
                     F.month("order_date").alias("order_month"),
                     F.dayofmonth("order_date").alias("order_day"))
-            .where(F.col("order_year").between(first_year, last_year))
-            .orderBy("order_year"))
+            .orderBy("order_year", "order_id"))
 
 
 ORDERS_2014_2015_BY_YEAR_SQL = """
@@ -37,8 +44,8 @@ def top5_orders_latest_year_2014_2015(spark: SparkSession, source_dir: str, k: i
                                       first_year: int = 2014, last_year: int = 2015) -> DataFrame:
     """The first ``k`` orders of the year range by year descending (a top-k, not a full sort)."""
     return (_orders(spark, source_dir)
+            .where(_in_years(first_year, last_year))
             .select("order_id", F.year("order_date").alias("order_year"))
-            .where(F.col("order_year").between(first_year, last_year))
             .orderBy(F.desc("order_year"), "order_id")
             .limit(k))
 

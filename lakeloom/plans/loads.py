@@ -171,12 +171,26 @@ SELECT order_line_id, order_id, stock_item_id, quantity, last_edited_when FROM o
 """
 
 
+def _texts(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if kind == "string"]
+
+
+def guard_backslashes(df: DataFrame) -> DataFrame:
+    r"""Double a text's first backslash, so that a text that reads ``\N`` isn't taken for NULL in a CSV file."""
+    return df.withColumns({c: F.regexp_replace(F.col(c), r"\A\\", r"\\\\") for c in _texts(df)})
+
+
+def unguard_backslashes(df: DataFrame) -> DataFrame:
+    """Undo ``guard_backslashes``."""
+    return df.withColumns({c: F.regexp_replace(F.col(c), r"\A\\\\", r"\\") for c in _texts(df)})
+
+
 def export_orders_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders saved as a CSV catalog table and read back with their declared types."""
     lake = fresh_lake(spark)
-    lake.write(SOURCE_SCHEMA, "order_headers_csv", table(spark, source_dir, "order_headers"),
+    lake.write(SOURCE_SCHEMA, "order_headers_csv", guard_backslashes(table(spark, source_dir, "order_headers")),
                fmt="csv", options=CSV_OPTIONS)
-    return lake.read(SOURCE_SCHEMA, "order_headers_csv").select(
+    return unguard_backslashes(lake.read(SOURCE_SCHEMA, "order_headers_csv")).select(
         "order_id", "customer_purchase_order_number", "comments", "delivery_instructions",
         "picking_completed_when", "last_edited_when")
 

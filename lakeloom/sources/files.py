@@ -6,6 +6,8 @@ every table) and ``catalog_key_columns`` (key constraints and their columns).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,10 @@ class FolderSource:
             _SCHEMAS[stamp] = df.schema
         return df
 
+    def read_whole(self, table: str, key_columns: Sequence[str] = (), schema: str | None = None) -> DataFrame:
+        """The whole table, for a copy. Spark splits files by itself, so the key isn't needed."""
+        return self.read(table, schema)
+
     def _stamp(self, path: str):
         try:
             jvm = self.spark.sparkContext._jvm

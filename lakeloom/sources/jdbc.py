@@ -7,8 +7,11 @@ the database, so values are bound rather than pasted into SQL text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lakeloom.functions.dates import ts_literal
 from lakeloom.sources.slices import sql_slice_predicates
@@ -38,7 +41,7 @@ class JdbcSource:
                  limit_style: str = "fetch_first", quote: str = '"',
                  catalog_tables_sql: str = CATALOG_TABLES_SQL,
                  catalog_key_columns_sql: str = CATALOG_KEY_COLUMNS_SQL,
-                 fetch_size: int = 10000):
+                 fetch_size: int = 10000, slice_rows: int = 500_000):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
@@ -47,6 +50,7 @@ class JdbcSource:
         self.catalog_tables_sql = catalog_tables_sql
         self.catalog_key_columns_sql = catalog_key_columns_sql
         self.fetch_size = fetch_size
+        self.slice_rows = slice_rows
 
     def _ident(self, name: str) -> str:
         q = self.quote
@@ -65,6 +69,15 @@ class JdbcSource:
         """The whole remote table; its schema is resolved now, so a bad source raises here."""
         return self._reader().option("dbtable", self.qualified(table, schema)).load()
 
+    def read_whole(self, table: str, key_columns: Sequence[str] = (), schema: str | None = None) -> DataFrame:
+        """The whole remote table, for a copy: about ``slice_rows`` rows a task where its key is one number."""
+        whole = self.read(table, schema)
+        if len(key_columns) != 1 or not isinstance(whole.schema[key_columns[0]].dataType, NumericType):
+            return whole
+        rows = self.query(f"SELECT COUNT(*) AS n FROM {self.qualified(table, schema)}").first()[0]
+        slices = -(-int(rows) // self.slice_rows)
+        return self.read_slices(table, key_columns[0], slices, schema) if slices > 1 else whole
+
     def query(self, sql: str) -> DataFrame:
         """The result of a query evaluated by the database."""
         return self._reader().option("query", sql).load()

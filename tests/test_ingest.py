@@ -11,7 +11,7 @@ from lakeloom import ingest
 from lakeloom.lake import DEFAULT_MARK, Lake, LoadState
 from lakeloom.operators.merge import upsert
 from lakeloom.plans import changes as C
-from lakeloom.plans import loads
+from lakeloom.plans import calendar, loads
 from lakeloom.plans.workspace import fresh_lake
 from lakeloom.sources.files import FolderSource
 from tests.conftest import data_dir, rows_of
@@ -151,12 +151,12 @@ def test_ensure_state_keeps_rows_and_creates_empty(spark):
 
 def test_csv_export_keeps_text_quirks(spark):
     # Made-up text values chosen to break naive CSV settings.
-    odd = ["", "  padded  ", "\ttab", 'say "hi"', "line\nbreak", "emoji \U0001F600", None, "x" * 5000, "a,b"]
+    odd = ["", "  padded  ", "\ttab", 'say "hi"', "line\nbreak", "emoji \U0001F600", None, "x" * 5000, "a,b", "\\N", "\\\\N", "\\"]
     df = spark.createDataFrame([(i, v, dt.datetime(2016, 1, 1, 0, 0, 0, i)) for i, v in enumerate(odd)],
                                "id long, t string, ts timestamp_ntz")
     lake = fresh_lake(spark)
-    lake.write("Sales", "odd_csv", df, fmt="csv", options=loads.CSV_OPTIONS)
-    back = lake.read("Sales", "odd_csv")
+    lake.write("Sales", "odd_csv", loads.guard_backslashes(df), fmt="csv", options=loads.CSV_OPTIONS)
+    back = loads.unguard_backslashes(lake.read("Sales", "odd_csv"))
     assert back.schema == df.schema
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
 
@@ -178,3 +178,51 @@ def test_load_audit_actions(spark):
     assert got["customer_overview"].action == "view" and got["customer_overview"].rows_in_lake is None
     assert got["order_headers"].action == "incremental"
     assert got["customer_accounts"].action == "full_refresh" and got["customer_accounts"].lake_max_edit is None
+
+
+def test_marks_survive_a_lost_catalog(spark):
+    lake, source = fresh_lake(spark), FolderSource(spark, data_dir(SF))
+    ingest.bootstrap_schema(source, lake, "Sales")
+    before = rows_of(map(tuple, LoadState(lake, "Sales").rows().collect()))
+    lake.drop_namespace("Sales")
+    ingest.bootstrap_schema(source, lake, "Sales")
+    assert before and rows_of(map(tuple, LoadState(lake, "Sales").rows().collect())) == before
+    LoadState(lake, "Sales").replace(LoadState(lake, "Sales").rows().limit(0))
+    lake.drop_namespace("Sales")
+    ingest.bootstrap_schema(source, lake, "Sales")
+    marks = [(r.table_name, r.highest_update_timestamp) for r in LoadState(lake, "Sales").rows().collect()]
+    assert rows_of(marks) == [(r[0], r[2]) for r in before]
+
+
+def test_recovery_of_every_kind_of_table(spark):
+    lake = fresh_lake(spark)
+    df = spark.createDataFrame([(1, "a", 2015), (2, None, 2016)], "id long, t string, year int")
+    lake.write("Sales", "plain", df)
+    lake.write("Sales", "text", df, fmt="csv", options=loads.CSV_OPTIONS)
+    lake.write("Sales", "by_year", df, partition_by=["year"])
+    lake.drop_namespace("Sales")
+    assert len(lake.recover()) == 3
+    for name in ("plain", "text", "by_year"):
+        assert sorted(lake.read("Sales", name).select("id", "t", "year").collect()) == sorted(df.collect())
+    lake.retire_versions("Sales")
+    assert lake.complete_versions("Sales", "plain") == []
+
+
+def test_changes_with_unknown_columns_raise(spark):
+    lake = fresh_lake(spark)
+    df = spark.createDataFrame([(1, dt.datetime(2016, 1, 1))], "id long, last_edited_when timestamp_ntz")
+    lake.write("Sales", "notes", df)
+    with pytest.raises(ValueError, match="colour"):
+        ingest.apply_changes(lake, "Sales", "notes", df.withColumn("colour", F.lit("red")), ["id"])
+
+
+def test_small_changes_leave_the_target_unshuffled(spark, capsys):
+    target = spark.read.parquet(f"{data_dir(SF)}/order_headers.parquet")
+    upsert(target, target.where("order_id < 5"), ["order_id"], check=False).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_year_range_reaches_the_scan(spark, capsys):
+    calendar.top5_orders_latest_year_2014_2015(spark, data_dir(SF)).explain()
+    assert "GreaterThanOrEqual(order_date,2014-01-01)" in capsys.readouterr().out

@@ -86,3 +86,9 @@ def test_bootstrap_and_incremental_from_jdbc(spark, source):
     assert result.rows_applied == 1 and result.mark_after == dt.datetime(2016, 5, 21, 9, 0, 0)
     notes = {r.ORDER_ID: r.NOTE for r in lake.read("SALES", "ORDERS").collect()}
     assert notes == {1: "again", 2: None, 3: "late", 4: "none"}
+
+
+def test_copies_are_read_in_slices_of_the_key(source):
+    whole = JdbcSource(source.spark, source.url, source.properties, slice_rows=2).read_whole("ORDERS", ["ORDER_ID"], "SALES")
+    assert whole.rdd.getNumPartitions() == 2
+    assert sorted(r.ORDER_ID for r in whole.collect()) == [1, 2, 3, 4]
