@@ -75,6 +75,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, p in enumerate(parent) if i == p}
 
 
+@pytest.mark.parametrize("block", [3, 1000])
+def test_groups_larger_than_a_block_lose_no_pair(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 256, near_duplicates.PARTS)
+    sets = []
+    for node in range(40):
+        parts = base.copy()
+        parts[:rng.integers(0, 30)] += node + 1  # made-up summaries, some of them too different to be linked
+        sets.append((node, int(rng.integers(95, 112)), node % 7, bytes((parts % 256).tolist())))
+    groups = {1: sets[:25], 2: sets[20:], 3: sets[:2]}
+    rows = [(token, len(group), *s) for token, group in groups.items() for s in group]
+    expected = {
+        (a[0], b[0]) for group in groups.values() for a in group for b in group
+        if a[0] < b[0] and a[2] != b[2] and 100 * min(a[1], b[1]) >= 90 * max(a[1], b[1])
+        and sum(x != y for x, y in zip(a[3], b[3], strict=True)) <= (a[1] + b[1]) / 19}
+    members = spark.createDataFrame(rows, "token long, members long, node long, size long, component long, parts binary")
+    found = [tuple(r) for r in near_duplicates.possible_in_groups(members).collect()]
+    assert expected and len(found) == len(set(found)) and set(found) == expected
+
+
 def test_benchmark_items_are_found_at_every_offset(spark):
     items = spark.createDataFrame([(1, " ".join(words(40, 2))), (2, " ".join(words(18, 3))), (3, None)], "item_id long, text string")
     texts = [None, "", *(" ".join(words(i, 9) + words(40, 2) + words(30, 8)) for i in range(9)),
