@@ -339,9 +339,13 @@ def incremental_load(source, lake: Lake, schema: str, plan: TablePlan,
 def load_schema(source, lake: Lake, schema: str, exclude: str = HISTORY_MARKER,
                 edit_column: str = EDIT_COLUMN, lookback: dt.timedelta | None = None) -> DataFrame:
     """A full scheduled run: bootstrap new tables, then per table incremental or full refresh."""
-    bootstrap_schema(source, lake, schema, exclude, edit_column)
     plans = plan_schema(source, schema, exclude, edit_column)
+    new = {p.table_name for p in plans
+           if not lake.has_table(schema, p.table_name) and not lake.complete_versions(schema, p.table_name)}
+    bootstrap_schema(source, lake, schema, exclude, edit_column)
     for plan in plans:
+        if plan.table_name in new:
+            continue  # copied whole just now
         if plan.mode == "incremental":
             incremental_load(source, lake, schema, plan, lookback)
         else:

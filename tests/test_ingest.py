@@ -226,3 +226,9 @@ def test_small_changes_leave_the_target_unshuffled(spark, capsys):
 def test_year_range_reaches_the_scan(spark, capsys):
     calendar.top5_orders_latest_year_2014_2015(spark, data_dir(SF)).explain()
     assert "GreaterThanOrEqual(order_date,2014-01-01)" in capsys.readouterr().out
+
+
+def test_first_scheduled_run_copies_each_table_once(spark):
+    lake, source = fresh_lake(spark), FolderSource(spark, data_dir(SF))
+    loaded = [r.table_name for r in ingest.load_schema(source, lake, "Sales").collect()]
+    assert loaded and all(len(lake.complete_versions("Sales", name)) == 1 for name in loaded)
