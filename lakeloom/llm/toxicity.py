@@ -29,6 +29,7 @@ CACHED_WORDS = 600_000
 WORD = r"\w+"
 _WORD = re.compile(WORD)
 _COLUMNS = ("toxic", "ordinary", "toxic_after", "ordinary_after", "toxic_kinds", "ordinary_kinds")
+_EARLY_COLUMNS = tuple(f"early_{c}" for c in _COLUMNS)
 
 
 def _slot(gram: str) -> int:
@@ -85,44 +86,49 @@ class LetterModels:
 
 
 def count_letters(docs: DataFrame) -> DataFrame:
-    """Hashed counters of the letter sequences of ``docs`` (text, toxic: 1 or 0).
+    """Hashed counters of the letter sequences of ``docs`` (text, toxic: 1 or 0, early: boolean).
 
     Words are counted before they are cut into letters. Sequences of ``ORDER`` letters count how
     often they occur, shorter ones how many letters come before them. The result has at most
-    ``SLOTS`` rows, however many documents there are.
+    ``SLOTS`` rows, however many documents there are. Each counter comes twice, over all documents
+    and over the early ones, so that both models need only one shuffle of the words.
     """
+    members = {"toxic": F.col("toxic"), "ordinary": 1 - F.col("toxic")}
+    members |= {f"early_{c}": F.when(F.col("early"), n).otherwise(0) for c, n in members.items()}
     # An outer explode, because Spark checks the size of an inner one's array early, computing it twice.
-    words = docs.select("toxic", F.explode_outer(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+)"))).alias("word"))
-    words = words.where("word is not null").groupBy("word").agg(F.sum("toxic").cast("double").alias("toxic"),
-                                      F.sum(1 - F.col("toxic")).cast("double").alias("ordinary"))
+    words = docs.select(*(n.alias(c) for c, n in members.items()), F.explode_outer(
+        F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+)"))).alias("word"))
+    words = words.where("word is not null").groupBy("word").agg(*(F.sum(c).cast("double").alias(c) for c in members))
     padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
     grams = words.select(
         F.explode(F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
-                  ).alias("gram"), "toxic", "ordinary",
-    ).groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+                  ).alias("gram"), *members,
+    ).groupBy("gram").agg(*(F.sum(c).alias(c) for c in members))
     levels = grams
     for _ in range(ORDER - 1):
         grams = grams.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(
-            F.sum((F.col("toxic") > 0).cast("double")).alias("toxic"),
-            F.sum((F.col("ordinary") > 0).cast("double")).alias("ordinary"))
+            *(F.sum((F.col(c) > 0).cast("double")).alias(c) for c in members))
         levels = levels.unionByName(grams)
-    none = F.lit(0.0)
-    kinds = [(F.col(c) > 0).cast("double") for c in ("toxic", "ordinary")]
+    none, seen, before = F.lit(0.0), [], []
+    for pair in (("toxic", "ordinary"), ("early_toxic", "early_ordinary")):
+        seen += [*pair, none, none, none, none]
+        before += [none, none, *pair, *((F.col(c) > 0).cast("double") for c in pair)]
     context = F.concat(F.expr("left(gram, length(gram) - 1)"), F.lit("|"), F.length("gram"))
-    entries = F.explode(F.array(
-        F.struct(F.col("gram").alias("key"), F.array("toxic", "ordinary", none, none, none, none).alias("n")),
-        F.struct(context.alias("key"), F.array(none, none, F.col("toxic"), F.col("ordinary"), *kinds).alias("n"))))
+    entries = F.explode(F.array(F.struct(F.col("gram").alias("key"), F.array(*seen).alias("n")),
+                                F.struct(context.alias("key"), F.array(*before).alias("n"))))
     return levels.select(entries.alias("e")).groupBy(
         (F.crc32(F.col("e.key").cast("binary")) % SLOTS).cast("int").alias("slot")
-    ).agg(*(F.sum(F.col("e.n")[i]).cast("float").alias(c) for i, c in enumerate(_COLUMNS)))
+    ).agg(*(F.sum(F.col("e.n")[i]).cast("float").alias(c) for i, c in enumerate((*_COLUMNS, *_EARLY_COLUMNS))))
 
 
-def counter_table(counts: DataFrame) -> np.ndarray:
-    """The counters as one array with a row per slot."""
-    table = np.zeros((SLOTS, len(_COLUMNS)), dtype=np.float32)
-    found = counts.toArrow()
-    table[found.column("slot").to_numpy()] = np.stack([found.column(c).to_numpy() for c in _COLUMNS], axis=1)
-    return table
+def counter_tables(counts: DataFrame) -> list[np.ndarray]:
+    """The counters over all documents and over the early ones, each an array with a row per slot."""
+    found, tables = counts.toArrow(), []
+    for columns in (_COLUMNS, _EARLY_COLUMNS):
+        table = np.zeros((SLOTS, len(columns)), dtype=np.float32)
+        table[found.column("slot").to_numpy()] = np.stack([found.column(c).to_numpy() for c in columns], axis=1)
+        tables.append(table)
+    return tables
 
 
 def with_features(docs: DataFrame, counters: np.ndarray, key: str) -> DataFrame:
@@ -166,13 +172,12 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     labelled = labelled.where("toxic in (0, 1) and text is not null").withColumn("toxic", F.col("toxic").cast("int"))
     sizes = {r["part"]: r["n"] for r in labelled.groupBy("part").agg(F.count("*").alias("n")).collect()}
     last = max(sizes, default=0)
-    early = counter_table(count_letters(labelled.where(F.col("part") != last)))
+    counters, early = counter_tables(count_letters(labelled.withColumn("early", F.col("part") != last)))
     share = min(1.0, CALIBRATION_ROWS / max(sizes.get(last, 0), 1))
     chosen = labelled.where((F.col("part") == last) & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)))
     seen = with_features(chosen.select("text", "toxic"), early, "toxicity-early").toArrow()
     rows = np.array(seen.column("features").to_pylist(), dtype=float).reshape(-1, 3)
     weights, offset = fit_curve(rows, seen.column("toxic").to_numpy().astype(float))
-    counters = counter_table(count_letters(labelled))
     found = with_features(docs, counters, "toxicity")
     value = sum((F.col("features")[i] * float(w) for i, w in enumerate(weights)), F.lit(offset))
     scored = found.withColumn("score", 1 / (1 + F.exp(-value)))
