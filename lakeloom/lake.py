@@ -7,7 +7,8 @@ write leaves the old version registered. A version is complete once Spark's comm
 written its ``_SUCCESS`` marker; after a lost catalog, ``recover`` registers the newest
 complete version of every table.
 
-Older versions are kept (as with a time-travel table format) and are not removed here.
+Older versions are kept (as with a time-travel table format) until ``delete_old_versions``
+removes those that the same ``Lake`` object wrote.
 """
 
 from __future__ import annotations
@@ -56,6 +57,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.prefix = namespace_prefix
         self.fmt = fmt
+        self._written: list[str] = []  # version folders that this object has begun to write
 
     # ---- names and places -------------------------------------------------------------
     def namespace(self, schema: str) -> str:
@@ -107,6 +109,7 @@ class Lake:
         """
         fmt = fmt or self.fmt
         path = self.new_version_dir(schema, table)
+        self._written.append(path)
         observation = None
         if metrics:
             observation = Observation(f"write_{uuid.uuid4().hex[:8]}")
@@ -221,6 +224,23 @@ class Lake:
                  if n.startswith("v") and n > retired and self._exists(f"{p}/{SUCCESS_MARKER}")]
         return [p for _, p in sorted(found)]
 
+    def has_files(self, path: str) -> bool:
+        return self._exists(path)
+
+    def delete_old_versions(self, schema: str, table: str, keep: int = 2) -> list[str]:
+        """Delete the table's versions but the newest ``keep``, and what unfinished writes left.
+
+        Only folders that this object wrote itself are deleted, so other jobs' writes are safe.
+        Returns the complete versions that are left, oldest first.
+        """
+        kept = {path.rsplit("/", 1)[-1] for path in self.complete_versions(schema, table)[-max(keep, 1):]}
+        for path in [p for p in self._written if p.startswith(self.table_dir(schema, table) + "/")]:
+            if path.rsplit("/", 1)[-1] not in kept:
+                fs, jpath = self._fs(path)
+                fs.delete(jpath, True)
+                self._written.remove(path)
+        return self.complete_versions(schema, table)
+
     def stored_tables(self) -> list[tuple[str, str]]:
         """(schema, table) folders found under the lake root."""
         out = []
@@ -241,6 +261,17 @@ class Lake:
                 done.append((schema, table, versions[-1]))
         return done
 
+    def query(self, sql: str, tables: dict[str, str], conditions: dict[str, str] | None = None) -> DataFrame:
+        """Run a query text over ``tables`` (name: schema), each cut to the rows that meet its condition text.
+
+        The names are known only in a session of their own, so the caller's views stay as they are.
+        """
+        session = self.spark.newSession()
+        for name, schema in tables.items():
+            rows = session.table(self.name(schema, name))
+            rows.where((conditions or {}).get(name, "true")).createOrReplaceTempView(name)
+        return session.sql(sql)
+
     # ---- views ------------------------------------------------------------------------
     def session_view(self, view: str, schema: str, table: str) -> DataFrame:
         """A temporary view over the saved table (not over a DataFrame that would recompute)."""

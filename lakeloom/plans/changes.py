@@ -8,8 +8,9 @@ whole-row copies where batches were landed twice. The lake copy of the orders st
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom import ingest
@@ -18,6 +19,7 @@ from lakeloom.lake import Lake, LoadState
 from lakeloom.operators.merge import distinct_per_key, latest_per_key, partial_update, upsert
 from lakeloom.plans.inputs import table
 from lakeloom.plans.workspace import fresh_lake
+from lakeloom.ranges import RangedTable
 
 SCHEMA = "Sales"
 ORDERS = "order_headers"
@@ -250,3 +252,120 @@ m AS (SELECT coalesce(max(highest_update_timestamp), TIMESTAMP '1900-01-01') AS
 SELECT order_id, customer_id, last_edited_when, m.mark - INTERVAL 3 DAY AS window_start, last_edited_when <= m.mark AS late_commit
 FROM now, m WHERE last_edited_when > m.mark - INTERVAL 3 DAY
 """
+
+
+FIRST_LOAD = "2016-05-20 03:00:00"  #: when the lake copy of the orders was made
+OPEN_END = "9999-12-31 23:59:59.999999"
+
+
+def order_version_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each order with the time span in which it held; repeats of a version are left out.
+
+    All steps work on the orders' own partitions, so the rows are shuffled once.
+    """
+    orders = table(spark, source_dir, ORDERS)
+    first = orders.withColumns({RUN: F.lit(None).cast("int"), "valid_from": F.lit(FIRST_LOAD).cast("timestamp_ntz")})
+    landed = first.unionByName(_changes(spark, source_dir).withColumnRenamed("extracted_at", "valid_from"))
+    versions = landed.repartition("order_id").dropDuplicates(["order_id", RUN])
+    in_order = Window.partitionBy("order_id").orderBy(F.col(RUN).asc_nulls_first())
+    values = F.struct(*orders.columns)
+    new = versions.withColumn("before", F.lag(values).over(in_order)).where(~values.eqNullSafe(F.col("before")))
+    new = new.withColumns({"version": F.row_number().over(in_order), "next": F.lead("valid_from").over(in_order)})
+    return new.select(
+        "order_id", "version", "valid_from", F.coalesce("next", F.lit(OPEN_END).cast("timestamp_ntz")).alias("valid_to"),
+        F.col("next").isNull().alias("is_current"), *(c for c in orders.columns if c != "order_id"))
+
+
+_VERSIONS_SQL = """
+WITH v AS (SELECT 0 AS run, TIMESTAMP '2016-05-20 03:00:00' AS valid_from, h AS o FROM order_headers h
+  UNION ALL SELECT extract_run, extracted_at, o FROM (SELECT DISTINCT * FROM order_changes) c,
+    LATERAL (SELECT o FROM (SELECT c.order_id, c.customer_id, c.salesperson_person_id, c.picked_by_person_id, c.backorder_order_id,
+      c.order_date, c.expected_delivery_date, c.customer_purchase_order_number, c.is_undersupply_backordered, c.comments,
+      c.delivery_instructions, c.internal_comments, c.picking_completed_when, c.last_edited_by, c.last_edited_when) o)),
+p AS (SELECT *, lag(o) OVER (PARTITION BY o.order_id ORDER BY run) AS old FROM v)
+"""
+
+ORDER_VERSION_INTERVALS_SQL = _VERSIONS_SQL + """,
+n AS (SELECT *, row_number() OVER w AS version, lead(valid_from) OVER w AS next FROM p WHERE o IS DISTINCT FROM old
+      WINDOW w AS (PARTITION BY o.order_id ORDER BY run))
+SELECT * EXCLUDE (order_id) FROM (
+SELECT o.order_id AS id, version, valid_from, coalesce(next, TIMESTAMP '9999-12-31 23:59:59.999999') AS valid_to,
+       next IS NULL AS is_current, unnest(o) FROM n)
+"""
+
+
+def row_differences(held: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``wanted`` that ``held`` lacks or has with other values, and the names of those columns."""
+    others = sorted(c for c in wanted.columns if c != key)
+    joined = wanted.join(held.select(key, F.struct(*others).alias("_held")), key, "left")
+    names = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col("_held")[c]), F.lit(c)) for c in others)))
+    missing = F.col("_held").isNull()
+    found = joined.select(key, F.when(missing, "missing").otherwise("different").alias("status"),
+                          F.when(missing, F.array().cast("array<string>")).otherwise(names).alias("differing_columns"))
+    return found.where("status = 'missing' or size(differing_columns) > 0")
+
+
+def lake_source_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that differ between the lake after its load by mark and the source, column by column."""
+    source = current_orders(table(spark, source_dir, ORDERS), _changes(spark, source_dir))
+    return row_differences(incremental_load_orders(spark, source_dir), source, "order_id")
+
+
+def retire_old_lake_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the order changes, then delete all versions of the lake table but the newest two."""
+    lake = replayed_lake(spark, source_dir)
+    left = lake.delete_old_versions(SCHEMA, ORDERS, keep=2)
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"), F.max("last_edited_when").alias("newest_edit"))
+             .select(F.lit(age).alias("version_age"), "row_count", "newest_edit") for age, path in enumerate(reversed(left))]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def changed_months(held: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per order month: how many orders of ``batch`` are new to ``held``, changed in it, or left the month."""
+    joined = batch.join(held.select("order_id", F.struct(*batch.columns).alias("_held")), "order_id", "left")
+    month, before = F.trunc("order_date", "month"), F.trunc(F.col("_held.order_date"), "month")
+    new, changed = F.col("_held").isNull(), ~F.struct(*batch.columns).eqNullSafe(F.col("_held"))
+    none = F.lit(0)
+    counted = ("inserted_orders", "changed_orders", "removed_orders")
+
+    def event(of, *numbers):
+        return F.struct(of.alias("order_month"), *(n.cast("int").alias(c) for n, c in zip(numbers, counted, strict=True)))
+
+    events = joined.select(F.inline(F.array(event(month, new, ~new & changed, none), event(before, none, none, before != month))))
+    sums = events.where("order_month is not null").groupBy("order_month").agg(*(F.sum(c).alias(c) for c in counted))
+    return sums.where(" + ".join(counted) + " > 0")
+
+
+def upserted_copy(spark: SparkSession, source_dir: str, ranges: int = 64) -> tuple[RangedTable, DataFrame]:
+    """The lake copy of the orders after all landed runs, and the order months that each run changed.
+
+    The copy is divided into ranges of the order id, ``ranges`` at the start, and a run rewrites only those it touches.
+    """
+    lake, orders = fresh_lake(spark), table(spark, source_dir, ORDERS)
+    top = orders.agg(F.max("order_id")).first()[0] or 0
+    copy = RangedTable(lake, SCHEMA, ORDERS, "order_id", top // ranges + 1)
+    copy.create(orders)
+    changes, report = _changes(spark, source_dir), lake.new_version_dir(SCHEMA, "changed_order_months")
+    for run in sorted(r[0] for r in changes.select(RUN).distinct().collect()):
+        batch = changes.where(F.col(RUN) == run).select(*orders.columns).dropDuplicates(["order_id"])
+        changed_months(copy.touched(batch), batch).write.parquet(f"{report}/{RUN}={run}")
+        copy.upsert(batch)
+    columns = "order_month date, inserted_orders bigint, changed_orders bigint, removed_orders bigint"
+    if not lake.has_files(report):
+        return copy, spark.createDataFrame([], f"{RUN} int, {columns}")
+    found = spark.read.schema(f"{columns}, {RUN} int").parquet(report)
+    return copy, found.select(RUN, "order_month", "inserted_orders", "changed_orders", "removed_orders")
+
+
+def upsert_changed_part_of_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order months that each landed run changed, as the runs are merged into the lake copy."""
+    return upserted_copy(spark, source_dir)[1]
+
+
+UPSERT_CHANGED_PART_OF_ORDERS_SQL = _VERSIONS_SQL + """,
+e AS (SELECT run, date_trunc('month', o.order_date) AS m, (old IS NULL)::INT AS i,
+             (old IS NOT NULL AND o IS DISTINCT FROM old)::INT AS c, 0 AS r FROM p WHERE run > 0
+  UNION ALL SELECT run, date_trunc('month', old.order_date), 0, 0, 1 FROM p
+  WHERE run > 0 AND date_trunc('month', old.order_date) <> date_trunc('month', o.order_date))
+SELECT run, m::DATE AS order_month, sum(i)::BIGINT, sum(c)::BIGINT, sum(r)::BIGINT FROM e GROUP BY 1, 2 HAVING sum(i + c + r) > 0
+"""

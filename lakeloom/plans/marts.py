@@ -135,3 +135,43 @@ def replace_gold_with_new_columns(spark: SparkSession, source_dir: str) -> DataF
     silver = _silver(spark, source_dir, lake)
     save_gold(lake, silver)
     return save_gold(lake, silver, by_year=True)
+
+
+def sales_lines(invoices: DataFrame, lines: DataFrame, customers: DataFrame, staff: DataFrame, items: DataFrame) -> DataFrame:
+    """Every line of an invoiced order with names and amounts; credit notes are left out.
+
+    Rounding the product of amount and percentage to a whole number rounds the tax to cents exactly.
+    """
+    sold = invoices.where(~F.col("is_credit_note")).select(
+        "invoice_id", "order_id", "invoice_date", "customer_id", "bill_to_customer_id", "salesperson_person_id")
+    lines = lines.select("order_line_id", "order_id", "stock_item_id", "quantity", "unit_price", "tax_rate")
+    people = staff.select(F.col("person_id").alias("salesperson_person_id"), F.col("full_name").alias("salesperson_name"))
+    net = F.col("quantity") * F.col("unit_price")
+    return (sold.join(lines, "order_id")
+            .join(items.select("stock_item_id", "stock_item_name"), "stock_item_id", "left")
+            .join(people, "salesperson_person_id", "left")
+            .join(customers.select("customer_id", "customer_name"), "customer_id", "left")
+            .select("invoice_id", "order_line_id", "invoice_date", "customer_id", "customer_name", "bill_to_customer_id",
+                    "salesperson_person_id", "salesperson_name", "stock_item_id", "stock_item_name", "quantity", "unit_price",
+                    net.cast("decimal(38,2)").alias("net_amount"),
+                    (F.round(net * F.col("tax_rate"), 0) / 100).cast("decimal(38,2)").alias("tax_amount")))
+
+
+def gold_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold layer: invoiced order lines ready for sales reports, saved as a table."""
+    lake = fresh_lake(spark)
+    names = ("invoice_headers", "order_lines", "customer_accounts", "staff", "stock_items")
+    lake.write(MART_SCHEMA, "gold_sales_lines", sales_lines(*(table(spark, source_dir, name) for name in names)))
+    return lake.read(MART_SCHEMA, "gold_sales_lines")
+
+
+GOLD_SALES_LINES_SQL = """
+SELECT i.invoice_id, l.order_line_id, i.invoice_date, i.customer_id, c.customer_name, i.bill_to_customer_id,
+       i.salesperson_person_id, p.full_name AS salesperson_name, l.stock_item_id, s.stock_item_name, l.quantity, l.unit_price,
+       l.quantity * l.unit_price AS net_amount,
+       round(l.quantity * l.unit_price * l.tax_rate, 0)::DECIMAL(34, 0) * 0.01 AS tax_amount
+FROM invoice_headers i JOIN order_lines l ON l.order_id = i.order_id
+LEFT JOIN customer_accounts c ON c.customer_id = i.customer_id
+LEFT JOIN staff p ON p.person_id = i.salesperson_person_id LEFT JOIN stock_items s ON s.stock_item_id = l.stock_item_id
+WHERE NOT i.is_credit_note
+"""

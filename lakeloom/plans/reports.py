@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import iso_week, iso_week_year
 from lakeloom.plans.inputs import table
+from lakeloom.plans.workspace import fresh_lake
 
 MONEY = "decimal(38,2)"
 
@@ -128,3 +129,61 @@ def approx_distinct_customers_per_week(spark: SparkSession, source_dir: str, log
         iso_week("invoice_date").alias("invoice_week"), "customer_id")
     return invoices.groupBy("invoice_week_year", "invoice_week").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_size)).cast("bigint").alias("approx_customers"))
+
+
+def stock_items_ordered_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of stock items that share orders, and how much more often than by chance (``lift``).
+
+    An order's items are gathered once; the list of stock items bounds their number, and pairs are
+    counted on each task before they shuffle.
+    """
+    lines = table(spark, source_dir, "order_lines").select("order_id", "stock_item_id")
+    orders = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("stock_item_id")).alias("items"))
+    later = orders.select("items", F.posexplode("items").alias("place", "stock_item_a"))
+    pairs = later.select("stock_item_a", F.explode(F.expr("slice(items, place + 2, size(items))")).alias("stock_item_b"))
+    pairs = pairs.groupBy("stock_item_a", "stock_item_b").agg(F.count(F.lit(1)).alias("order_count"))
+    each = later.groupBy("stock_item_a").agg(F.count(F.lit(1)).alias("a_orders"))
+    total = lines.select("order_id").distinct().count()
+    lift = F.col("order_count") * F.lit(float(total)) / (F.col("a_orders").cast("double") * F.col("b_orders"))
+    return (pairs.join(each, "stock_item_a")
+            .join(each.select(F.col("stock_item_a").alias("stock_item_b"), F.col("a_orders").alias("b_orders")), "stock_item_b")
+            .select("stock_item_a", "stock_item_b", "order_count", lift.alias("lift")))
+
+
+STOCK_ITEMS_ORDERED_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, stock_item_id FROM order_lines),
+n AS (SELECT stock_item_id, count(*) AS orders FROM l GROUP BY 1),
+p AS (SELECT a.stock_item_id AS a, b.stock_item_id AS b, count(*) AS order_count
+      FROM l a JOIN l b ON a.order_id = b.order_id AND a.stock_item_id < b.stock_item_id GROUP BY 1, 2)
+SELECT a, b, order_count, order_count * (SELECT count(DISTINCT order_id) FROM l)::DOUBLE / (x.orders * y.orders) AS lift
+FROM p JOIN n x ON x.stock_item_id = a JOIN n y ON y.stock_item_id = b
+"""
+
+
+SHORT_PICKS = """
+SELECT s.stock_item_id, s.stock_item_name, count(*) AS short_lines, sum(l.quantity - l.picked_quantity) AS short_quantity,
+       CAST(sum((l.quantity - l.picked_quantity) * l.unit_price) AS DECIMAL(38, 2)) AS short_value
+FROM order_lines l JOIN stock_items s ON s.stock_item_id = l.stock_item_id
+GROUP BY s.stock_item_id, s.stock_item_name
+"""
+
+
+def sql_over_loaded_tables(spark: SparkSession, source_dir: str, query: str = SHORT_PICKS,
+                           condition: str = "picked_quantity < quantity") -> DataFrame:
+    """An analyst's ``query`` over loaded tables, with a ``condition`` on the order lines.
+
+    As it stands, it lists the stock items that were picked short.
+    """
+    lake = fresh_lake(spark)
+    loaded = {"order_lines": "Sales", "stock_items": "Warehouse"}
+    for name, schema in loaded.items():
+        lake.write(schema, name, table(spark, source_dir, name))
+    return lake.query(query, loaded, {"order_lines": condition})
+
+
+SQL_OVER_LOADED_TABLES_SQL = """
+WITH short AS (SELECT stock_item_id, quantity - picked_quantity AS missing, unit_price FROM order_lines WHERE picked_quantity < quantity)
+SELECT stock_item_id, any_value(stock_item_name) AS stock_item_name, count(*) AS short_lines,
+       sum(missing)::BIGINT AS short_quantity, sum(missing * unit_price)::DECIMAL(38, 2) AS short_value
+FROM short JOIN (SELECT stock_item_id, stock_item_name FROM stock_items) USING (stock_item_id) GROUP BY stock_item_id
+"""

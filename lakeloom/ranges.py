@@ -1,0 +1,45 @@
+"""A lake table divided by ranges of its key, so that an upsert rewrites only the ranges it touches.
+
+New keys beyond the last range open new ones, and a row never moves between ranges. Spark writes
+the new files of all touched ranges before it replaces the old ones; a stop while it does so is
+mended by applying the same changes again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeloom.lake import Lake
+from lakeloom.operators.merge import upsert
+
+RANGE = "key_range"
+
+
+class RangedTable:
+    def __init__(self, lake: Lake, schema: str, table: str, key: str, width: int):
+        self.lake, self.schema, self.table, self.key = lake, schema, table, key
+        self.range = F.expr(f"`{key}` div {int(width)}L")
+
+    def create(self, rows: DataFrame) -> None:
+        self.lake.write(self.schema, self.table, self._divided(rows), partition_by=[RANGE])
+
+    def rows(self) -> DataFrame:
+        return self.lake.read(self.schema, self.table).drop(RANGE)
+
+    def touched(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of all ranges that hold a key of ``changes``; no other range is read."""
+        ranges = [r[0] for r in changes.select(self.range.alias(RANGE)).distinct().collect()]
+        return self.lake.read(self.schema, self.table).where(F.col(RANGE).isin(ranges)).drop(RANGE)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Apply ``changes`` (one row for each key), which must not depend on this table."""
+        merged = self._divided(upsert(self.touched(changes), changes, [self.key], check=False))
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RANGE).parquet(
+            self.lake.location(self.schema, self.table))
+        name = self.lake.name(self.schema, self.table)
+        self.lake.spark.catalog.recoverPartitions(name)
+        self.lake.spark.catalog.refreshTable(name)
+
+    def _divided(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(F.col(self.key)).withColumn(RANGE, self.range)

@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
 
-MODULES = ["aggregates", "calendar", "changes", "loads", "marts", "orders", "relations", "reports", "streams"]
+MODULES = ["aggregates", "calendar", "changes", "deliveries", "loads", "marts", "orders", "relations", "reports", "streams"]
 
 CASES = []
 for _m in MODULES:
