@@ -25,8 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares nearly all of its wording."""
-    return near_duplicates.keep_first(docs)
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return near_duplicates.keep_first(docs, shingle=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Documents that share nine tenths of their three-word shingles, joined into components.
+"""Documents that share most of their word shingles, joined into components.
+
+How many words a shingle has and what percentage two sets must share is up to the caller.
 
 Two sets that are so alike must share one of the first tokens of each, whatever order all tokens
 are put in. Candidates are found by these prefixes under one order and must also share prefix
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.shared import read_table, staged
 
-SHINGLE, PERCENT = 3, 90
+SHINGLE, PERCENT = 3, 90  #: words of a shingle and percentage shared, unless a caller says otherwise
 WORD_SLOTS = 1 << 20  #: counters of words, which are hashed to them; fixed, so the table can go to every task
 HUBS = 4  #: sets of a group that all others are compared with first
 PARTS = 256  #: parts that a set's tokens are dealt to; each part's byte tells whether it differs
@@ -80,27 +82,27 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return _mixed(sums), np.searchsorted(starts, offsets)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None = None):
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None = None, shingle: int = SHINGLE):
     """Per text: its sorted distinct shingles, and how common the rarest word of each is."""
     words, first = word_hashes(data, offsets)
-    heads = [_mixed(words[i:], i + 1) for i in range(SHINGLE)]
-    whole = max(len(words) - SHINGLE + 1, 0)
+    heads = [_mixed(words[i:], i + 1) for i in range(shingle)]
+    whole = max(len(words) - shingle + 1, 0)
     shingles = _mixed(sum((h[:whole] for h in heads[1:]), heads[0][:whole]))
     level = common[(words % np.uint64(WORD_SLOTS)).astype(np.int64)] if common is not None else np.zeros(len(words), np.uint8)
-    rarest = np.minimum.reduce([level[i:whole + i] for i in range(SHINGLE)])
+    rarest = np.minimum.reduce([level[i:whole + i] for i in range(shingle)])
     for a, b in zip(first[:-1], first[1:], strict=True):
-        if b - a >= SHINGLE:
-            found, at = np.unique(shingles[a:b - SHINGLE + 1], return_index=True)
-            yield found, rarest[a:b - SHINGLE + 1][at]
+        if b - a >= shingle:
+            found, at = np.unique(shingles[a:b - shingle + 1], return_index=True)
+            yield found, rarest[a:b - shingle + 1][at]
         elif b > a:
             yield _mixed(sum((heads[i][a:a + 1] for i in range(b - a)), np.full(1, b - a, np.uint64))), level[a:a + 1]
         else:
             yield np.zeros(0, np.uint64), np.zeros(0, np.uint8)
 
 
-def prefix(tokens: np.ndarray, rarest: np.ndarray, order: int) -> np.ndarray:
+def prefix(tokens: np.ndarray, rarest: np.ndarray, order: int, percent: int = PERCENT) -> np.ndarray:
     """The tokens of which any set that is alike must have one, under the given order."""
-    keep = len(tokens) - -(-PERCENT * len(tokens) // 100) + 1
+    keep = len(tokens) - -(-percent * len(tokens) // 100) + 1
     if keep >= len(tokens):
         return tokens
     key = (rarest.astype(np.uint64) << np.uint64(56)) | (_mixed(tokens, order) >> np.uint64(8))
@@ -138,7 +140,7 @@ def part_sums(tokens: np.ndarray) -> np.ndarray:
     return (np.bincount((tokens % np.uint64(PARTS)).astype(np.int64), weights, PARTS) % 256).astype(np.uint8)
 
 
-def summarise(docs: DataFrame, levels) -> DataFrame:
+def summarise(docs: DataFrame, levels, shingle: int, percent: int) -> DataFrame:
     """Per row of ``docs`` (row, doc_id, text): ``node``, which names its set, the set's size, its
     prefix and its ``parts``."""
 
@@ -146,50 +148,50 @@ def summarise(docs: DataFrame, levels) -> DataFrame:
         for batch in batches:
             for row, data, offsets in texts_in_slices(batch.column("text")):
                 part = batch.slice(row, len(offsets) - 1)
-                sets = list(shingle_sets(data, offsets, levels.value))
+                sets = list(shingle_sets(data, offsets, levels.value, shingle))
                 nodes = np.array([_mixed(_mixed(s, 7).sum(keepdims=True), len(s))[0] for s, _ in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), part.column("doc_id"), pa.array(nodes.view(np.int64)),
-                     pa.array([len(s) for s, _ in sets], pa.int64()), _lists([prefix(*s, 1) for s in sets]),
+                     pa.array([len(s) for s, _ in sets], pa.int64()), _lists([prefix(*s, 1, percent) for s in sets]),
                      pa.array([part_sums(s).tobytes() for s, _ in sets], pa.binary())],
                     names=["row", "doc_id", "node", "n_shingles", "prefix", "parts"])
 
     return docs.mapInArrow(run, "row long, doc_id long, node long, n_shingles long, prefix array<long>, parts binary")
 
 
-def whole_sets(docs: DataFrame, levels) -> DataFrame:
+def whole_sets(docs: DataFrame, levels, shingle: int, percent: int) -> DataFrame:
     """Per row of ``docs`` (node, text): all tokens, and the prefixes under two more orders."""
 
     def run(batches):
         for batch in batches:
             for row, data, offsets in texts_in_slices(batch.column("text")):
-                sets = list(shingle_sets(data, offsets, levels.value))
+                sets = list(shingle_sets(data, offsets, levels.value, shingle))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node").slice(row, len(sets)), _lists([s for s, _ in sets]),
-                     _lists([prefix(*s, 2) for s in sets]), _lists([prefix(*s, 3) for s in sets])],
+                     _lists([prefix(*s, 2, percent) for s in sets]), _lists([prefix(*s, 3, percent) for s in sets])],
                     names=["node", "tokens", "second", "third"])
 
     return docs.mapInArrow(run, "node long, tokens array<long>, second array<long>, third array<long>")
 
 
-def possible(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+def possible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sizes and parts allow a link. No link is lost here: linked sets
     differ in few tokens, and so in no more parts."""
     nodes = rows.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parts").alias("parts"))
     left = nodes.select(F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("parts").alias("a_parts"))
     right = nodes.select(F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("parts").alias("b_parts"))
-    joined = pairs.join(left, "a").join(right, "b").where(_similar_size(F.col("a_size"), F.col("b_size")))
+    joined = pairs.join(left, "a").join(right, "b").where(_similar_size(F.col("a_size"), F.col("b_size"), percent))
 
     @F.pandas_udf("int")
     def differing(left, right):
         both = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, PARTS) for x in (left, right))
         return pd.Series(np.not_equal(*both).sum(axis=1).astype(np.int32))
 
-    most = (F.col("a_size") + F.col("b_size")) * (100 - PERCENT) / (100 + PERCENT)
+    most = (F.col("a_size") + F.col("b_size")) * (100 - percent) / (100 + percent)
     return joined.where(differing("a_parts", "b_parts") <= most + 1e-6).select("a", "b")
 
 
-def alike(pairs: DataFrame, rows: DataFrame, docs: DataFrame, levels) -> DataFrame:
+def alike(pairs: DataFrame, rows: DataFrame, docs: DataFrame, levels, shingle: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of sets that are linked: filters under further orders, then the whole sets.
 
     Only the texts behind the pairs are read again. A filter of fixed size on the hashes of their
@@ -200,17 +202,17 @@ def alike(pairs: DataFrame, rows: DataFrame, docs: DataFrame, levels) -> DataFra
     slot = F.pmod("row", F.lit(ROW_SLOTS)).cast("int").alias("slot")
     texts = docs.withColumn("slot", slot).join(F.broadcast(chosen.select(slot).distinct()), "slot", "left_semi")
     texts = texts.select("row", "text").join(chosen, "row").dropDuplicates(["row"]).select("node", "text")
-    sets = staged(whole_sets(texts, levels), "sets")
+    sets = staged(whole_sets(texts, levels, shingle, percent), "sets")
     left = sets.select(F.col("node").alias("a"), *(F.col(c).alias(f"a_{c}") for c in ("tokens", "second", "third")))
     right = sets.select(F.col("node").alias("b"), *(F.col(c).alias(f"b_{c}") for c in ("tokens", "second", "third")))
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    linked = shared * 100 >= (F.size("a_tokens") + F.size("b_tokens") - shared) * PERCENT
+    linked = shared * 100 >= (F.size("a_tokens") + F.size("b_tokens") - shared) * percent
     return staged(pairs.join(left, "a").join(right, "b").where(
         F.when(~F.arrays_overlap("a_second", "b_second"), False)
         .when(~F.arrays_overlap("a_third", "b_third"), False).otherwise(linked)).select("a", "b"), "links")
 
 
-def close_in_groups(rows: pa.Table) -> pa.RecordBatch:
+def close_in_groups(rows: pa.Table, percent: int) -> pa.RecordBatch:
     """The pairs of ``rows`` (sorted by key) that have the same key and may be linked.
 
     Each row meets the next one of its group, then the next but one, and so on; all groups at once.
@@ -222,15 +224,15 @@ def close_in_groups(rows: pa.Table) -> pa.RecordBatch:
     found = [np.zeros((2, 0), np.int64)]
     while len(at := at[at + step < ends[at]]):
         fits = (component[at] != component[at + step]) & (alone[at] | (block[at] != block[at + step]))
-        a = at[fits & _similar_size(size[at], size[at + step])]
-        most = (size[a] + size[a + step]) * (100 - PERCENT) / (100 + PERCENT)
+        a = at[fits & _similar_size(size[at], size[at + step], percent)]
+        most = (size[a] + size[a + step]) * (100 - percent) / (100 + percent)
         a = a[np.count_nonzero(parts[a] != parts[a + step], axis=1) <= most + 1e-6]
         found.append(np.sort([node[a], node[a + step]], axis=0))
         step += 1
     return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names=["a", "b"])
 
 
-def possible_in_groups(members: DataFrame) -> DataFrame:
+def possible_in_groups(members: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Pairs (a, b) of ``members`` of a group that lie in different components and may be linked.
 
     ``members`` holds token, members (how many the group has), node, size, component and parts.
@@ -254,9 +256,9 @@ def possible_in_groups(members: DataFrame) -> DataFrame:
             keys = rows.column("key").to_numpy()
             last = int(np.searchsorted(keys, keys[-1]))
             rest = rows.slice(last)  # its group may go on in the next batch
-            yield close_in_groups(rows.slice(0, last))
+            yield close_in_groups(rows.slice(0, last), percent)
         if rest is not None:
-            yield close_in_groups(rest)
+            yield close_in_groups(rest, percent)
 
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long").distinct()
 
@@ -283,14 +285,16 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _similar_size(a, b):
+def _similar_size(a, b, percent: int):
     """Whether sets of sizes ``a`` and ``b`` (columns or arrays) can be linked."""
-    return (a * 100 >= b * PERCENT) & (b * 100 >= a * PERCENT)
+    return (a * 100 >= b * percent) & (b * 100 >= a * percent)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``row``, doc_id, n_shingles and ``component_id``.
 
+    Two rows are linked if they share at least ``percent`` of all distinct runs of ``shingle``
+    words that they have together.
     ``component_id`` is the smallest doc_id of all rows connected by links. Rows with equal sets
     are linked; null, empty and blank texts have no shingles and only themselves. ``row`` is a
     hash of id and text, by which results can be joined to the rows again.
@@ -299,7 +303,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text"))
     levels = spark.sparkContext.broadcast(word_levels(docs))
-    rows = staged(summarise(docs, levels), "summaries")
+    rows = staged(summarise(docs, levels, shingle, percent), "summaries")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
         F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
     tokens = nodes.select("node", "size", F.explode("prefix").alias("token")).repartition("token")
@@ -312,7 +316,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     first = shared.select(F.col("node").alias("a"), F.explode(F.array(*(f"hub{i}" for i in range(HUBS)))).alias("b"))
     first = staged(ordered(first), "pairs")
-    edges = alike(staged(possible(first, rows), "possible"), rows, docs, levels)
+    edges = alike(staged(possible(first, rows, percent), "possible"), rows, docs, levels, shingle, percent)
     labels = components(edges)
     placed = shared.join(labels, "node", "left").select(
         "token", "node", "size", F.coalesce("component", "node").alias("component"))
@@ -322,8 +326,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = mixed.where("low < high").groupBy("members", "same0", "same1").agg(F.min("token").alias("token"))
     parts = rows.groupBy("node").agg(F.first("parts").alias("parts"))
     unconnected = staged(placed.join(mixed.select("token", "members"), "token"), "unconnected").join(parts, "node")
-    rest = staged(possible_in_groups(unconnected).join(first, ["a", "b"], "left_anti"), "possible")
-    labels = components(edges.unionByName(alike(rest, rows, docs, levels)))
+    rest = staged(possible_in_groups(unconnected, percent).join(first, ["a", "b"], "left_anti"), "possible")
+    labels = components(edges.unionByName(alike(rest, rows, docs, levels, shingle, percent)))
     ids = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     ids = ids.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -333,13 +337,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.col("doc_id")).alias("component_id"))
 
 
-def keep_first(docs: DataFrame) -> DataFrame:
+def keep_first(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``docs`` without near duplicates: of each component the row with the smallest doc_id stays.
 
     Of rows that share that id and are linked, one stays. Rows without shingles all stay, and so
     do those without an id.
     """
-    found = near_duplicates(docs).where("n_shingles > 0 and doc_id is not null and doc_id = component_id")
+    found = near_duplicates(docs, shingle, percent).where("n_shingles > 0 and doc_id is not null and doc_id = component_id")
     chosen = staged(found.groupBy("component_id").agg(F.min("row").alias("_row")).select("_row"), "kept")
     keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id"), F.col("text")))
     blank = F.coalesce(~F.col("text").rlike(r"[^ \t-\r]"), F.lit(True)) | F.col("doc_id").isNull()
@@ -348,5 +352,5 @@ def keep_first(docs: DataFrame) -> DataFrame:
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The component of every document."""
-    return near_duplicates(read_table(spark, folder, "documents")).drop("row")
+    """The component of every document, by nine tenths of the three-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"), shingle=3, percent=90).drop("row")

@@ -75,6 +75,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, p in enumerate(parent) if i == p}
 
 
+def test_near_copies_between_the_two_settings_leave_the_corpus(spark):
+    base = words(200, 11)
+    edited = [f"new{i}" if i in (30, 75, 120, 165) else w for i, w in enumerate(base)]
+    docs = documents(spark, [" ".join(base), " ".join(edited), " ".join(words(200, 12))])
+    linked = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, shingle=3, percent=90).collect()}
+    assert linked == {0: 0, 1: 1, 2: 2}
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
 @pytest.mark.parametrize("block", [3, 1000])
 def test_groups_larger_than_a_block_lose_no_pair(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
