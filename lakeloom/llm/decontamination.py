@@ -3,8 +3,9 @@
 A document is cut into blocks of ``BLOCK`` words. Each run of 1, 2 or 4 blocks is a window with
 a fingerprint: bit ``i`` is set if more than half of its words have bit ``i`` in their hash.
 Items are fingerprinted the same way at every offset that blocks can have in a document that
-holds them. Fingerprints within ``RADIUS`` (at most seven) bits agree, up to one bit, in one of four fields, so
-a lookup of each field finds all of them. What is found is then compared shingle by shingle.
+holds them. Fingerprints within ``RADIUS`` bits agree, up to one bit, in one of four fields, so
+a lookup of each field finds all of them. A part of an item can be a match too, so windows are
+chosen to fit the shortest such part. What is found is then compared shingle by shingle.
 Everything is built from column expressions and joins.
 """
 
@@ -18,9 +19,7 @@ from pyspark.sql import functions as F
 from lakeloom.llm.shared import read_table, row_key, staged, with_maybe
 
 BLOCK, FIELDS = 8, 4
-#: Bits in which the prints of windows of so many blocks may differ. An edit moves about as many; short
-#: items are no match once edited, so that their windows need less.
-RADIUS = {1: 3, 2: 6, 4: 7}
+RADIUS = 7  #: bits in which prints may differ; an edited word moves about as many
 SHINGLE, SIMILARITY = 5, 0.8
 SLACK = 2  #: words taken more on either side of a window, for added or missing ones
 ITEMS_PER_PASS = 2000  #: bounds the lookup table that every task gets; more items take more passes
@@ -85,39 +84,66 @@ def _key(blocks: Column, field: int, value: Column) -> Column:
     return (blocks * FIELDS + field) * 65536 + value
 
 
+def _shingles(words: str, length: Column) -> Column:
+    """Hashes of all runs of five ``words``, or of ``length`` words if that is less."""
+    last = F.greatest(F.size(words) - F.least(length, F.lit(SHINGLE)), F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(
+        *(F.when(length > i, F.get(words, at + i)) for i in range(SHINGLE))))
+
+
+def _weight(shingles: Column) -> Column:
+    return F.aggregate(shingles, F.lit(0.0), lambda total, s: total + s["weight"])
+
+
 def item_table(items: DataFrame) -> DataFrame:
-    """Per item of ``items`` (item_id, text): its words and its weighted shingles.
+    """Per item of ``items`` (item_id, text): its words, its weighted shingles and ``part``.
 
-    A shingle weighs less the more items share it. An item of fewer than five words is one
-    shingle. Repeated items count once; items without words are left out.
+    A shingle weighs less the more items share it; the heaviest come first. An item of fewer than
+    five words is one shingle. ``part`` is the number of words that a passage must at least share
+    with the item to be a match. Repeated items count once; items without words are left out.
     """
     items = items.select("item_id", word_hashes("text").alias("words")).where(F.size("words") > 0).distinct()
-    last = F.greatest(F.size("words") - SHINGLE, F.lit(0))
-    shingles = items.select("item_id", "words", F.explode(F.array_distinct(F.transform(
-        F.sequence(F.lit(0), last), lambda at: F.xxhash64(*(F.get("words", at + i) for i in range(SHINGLE)))))).alias("h"))
+    shingles = items.select("item_id", "words", F.explode(F.array_distinct(_shingles("words", F.size("words")))).alias("h"))
     spread = shingles.groupBy("h").agg((1 / F.log2(1 + F.count_distinct("item_id"))).alias("weight"))
-    return shingles.join(spread, "h").groupBy("item_id", "words").agg(F.collect_list(F.struct("h", "weight")).alias("shingles"))
+    table = shingles.join(spread, "h").groupBy("item_id", "words").agg(
+        F.reverse(F.array_sort(F.collect_list(F.struct("weight", "h")))).alias("shingles"),
+        (F.sum("weight") * SIMILARITY - 1e-9).alias("enough"))
+    fewest = F.aggregate(
+        "shingles", F.struct(F.lit(0.0).alias("held"), F.lit(0).alias("n")),
+        lambda so_far, s: F.struct((so_far["held"] + s["weight"]).alias("held"),
+                                   (so_far["n"] + (so_far["held"] < F.col("enough")).cast("int")).alias("n")))["n"]
+    return table.withColumn("part", F.least(F.size("words"), fewest + SHINGLE - 1)).drop("enough")
 
 
 def lookup_table(items: DataFrame) -> DataFrame:
-    """Keys under which the windows of ``items`` are found: every value of a field that is at most
-    one bit away. An item's first and last words are covered at each offset to the blocks."""
-    size = F.size("words")
-    blocks = F.when(size >= 4 * BLOCK + 7, 4).when(size >= 2 * BLOCK + 7, 2).otherwise(1)
+    """Keys under which the windows of ``items`` are found.
+
+    The largest windows that fit the shortest part of an item have every value of a field that is
+    at most one bit away as a key. They cover the item's first and last words at each offset to the
+    blocks. Every single block of the item has one key more, by which it is found unchanged: edits
+    that spoil all large windows leave such a block.
+    """
+    size, part = F.size("words"), F.col("part")
+    blocks = F.when(part >= 4 * BLOCK + 7, 4).when(part >= 2 * BLOCK + 7, 2).otherwise(1)
     spare = size - blocks * BLOCK
     offsets = F.array_distinct(F.concat(*(
         F.sequence(F.greatest(F.lit(0), a), F.greatest(F.lit(0), b)) for a, b in (
             (F.lit(0), F.least(spare, F.lit(BLOCK - 1))), (spare - BLOCK + 1, spare)))))
-    cut = items.where(size >= BLOCK).select("item_id", size.alias("length"), blocks.alias("size"), "words",
-                                            F.explode(offsets).alias("offset"))
+
+    def cuts(places: Column, count: Column, whole: bool) -> Column:
+        return F.transform(places, lambda at: F.struct(at.alias("offset"), count.alias("size"), F.lit(whole).alias("unchanged")))
+
+    every = F.sequence(F.lit(0), F.greatest(size - BLOCK, F.lit(0)))
+    cut = items.where(size >= BLOCK).select("item_id", size.alias("length"), "words", F.explode(
+        F.concat(cuts(offsets, blocks, False), cuts(every, F.lit(1), True))).alias("cut")).select("*", "cut.*").drop("cut")
     cut = cut.withColumn("words", F.expr(f"slice(words, offset + 1, size * {BLOCK})"))
-    found = with_windows(cut).select("item_id", "length", "size", "offset", F.explode_outer("windows").alias("w"))
-    found = found.where("w.place = 0 and w.blocks = size").select("item_id", "length", "offset", "size", F.col("w.print").alias("known"))
+    found = with_windows(cut).select("item_id", "length", "size", "offset", "unchanged", F.explode_outer("windows").alias("w"))
+    found = found.where("w.place = 0 and w.blocks = size").withColumn("known", F.col("w.print"))
     flips = [0, *(1 << i for i in range(16))]
     keys = F.array(*(_key(F.col("size"), i, _field(F.col("known"), i).bitwiseXOR(F.lit(flip).cast("long")))
                      for i in range(FIELDS) for flip in flips))
-    radius = F.coalesce(*(F.when(F.col("size") == n, r) for n, r in RADIUS.items())).alias("radius")
-    return found.select("item_id", "length", "offset", "known", radius, F.explode(keys).alias("key"))
+    keys = F.when(F.col("unchanged"), F.slice(keys, 1, 1)).otherwise(keys)
+    return found.select("item_id", "length", "offset", "known", F.explode(keys).alias("key"))
 
 
 def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
@@ -125,7 +151,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
 
     Returns ``key``, item_id, ``first_word`` (about where it starts) and ``similarity``, the
     weighted share of the item's five-word shingles that one window of the document holds, where
-    that is at least ``SIMILARITY``. Items of 15 words or more are found wherever they stand;
+    that is at least ``SIMILARITY``. Items of 17 words or more are found wherever they stand;
     shorter ones may slip between blocks, and those of fewer than eight words are not looked for.
     """
     table = staged(item_table(items), "items")
@@ -136,27 +162,25 @@ def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
     windows = cut.select(key, F.explode_outer("windows").alias("w")).select(
         key, w["place"].alias("place"), w["print"].alias("print"),
         F.explode(F.array(*(_key(w["blocks"], i, _field(w["print"], i)) for i in range(FIELDS)))).alias("key_"))
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("known"))) <= F.col("radius")
-    start = F.greatest(F.col("place") * BLOCK - F.col("offset") - SLACK, F.lit(0)).alias("first_word")
+    near = F.bit_count(F.col("print").bitwiseXOR(F.col("known"))) <= RADIUS
+
+    def hits(joined: DataFrame, at: Column) -> DataFrame:
+        start = F.greatest(at - F.col("offset") - SLACK, F.lit(0)).alias("first_word")
+        return joined.select(key, "item_id", "length", start).distinct()
+
     found = None
     for nth in range(passes):
-        part = table.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == nth)
-        known = F.broadcast(lookup_table(part).withColumnRenamed("key", "key_"))
-        hits = windows.join(known, "key_").where(near).select(key, "item_id", "length", start).distinct()
-        found = hits if found is None else found.unionByName(hits)
+        chosen = F.pmod(F.xxhash64("item_id"), F.lit(passes)) == nth
+        known = F.broadcast(lookup_table(table.where(chosen)).withColumnRenamed("key", "key_"))
+        more = hits(windows.join(known, "key_").where(near), F.col("place") * BLOCK)
+        found = more if found is None else found.unionByName(more)
     found = staged(found, "matches")
     texts = with_maybe(docs.select(key, "text"), found, key).where("_maybe")
     texts = texts.select(key, word_hashes("text").alias("words"))
     found = found.join(texts, key).select(
-        key, "item_id", "first_word", F.slice("words", F.col("first_word") + 1, F.col("length") + 2 * SLACK).alias("passage"))
-    held = F.transform(F.sequence(F.lit(0), F.greatest(F.size("passage") - SHINGLE, F.lit(0))),
-                       lambda at: F.xxhash64(*(F.get("passage", at + i) for i in range(SHINGLE))))
-    compared = found.withColumn("held", held).join(table.select("item_id", "shingles"), "item_id")
-
-    def weight(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, s: total + s["weight"])
-
-    share = weight(F.filter("shingles", lambda s: F.array_contains(F.col("held"), s["h"]))) / weight(F.col("shingles"))
+        key, "item_id", "length", "first_word", F.slice("words", F.col("first_word") + 1, F.col("length") + 2 * SLACK).alias("passage"))
+    compared = found.withColumn("held", _shingles("passage", F.col("length"))).join(table.select("item_id", "shingles"), "item_id")
+    share = _weight(F.filter("shingles", lambda s: F.array_contains(F.col("held"), s["h"]))) / _weight(F.col("shingles"))
     return compared.withColumn("similarity", share).where(F.col("similarity") >= SIMILARITY).groupBy(key, "item_id").agg(
         F.min_by("first_word", -F.col("similarity")).alias("first_word"), F.max("similarity").alias("similarity"))
 

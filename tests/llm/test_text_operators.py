@@ -114,6 +114,26 @@ def test_benchmark_items_are_found_at_every_offset(spark):
     assert {r.doc_id for r in decontamination.remove_contaminated(documents(spark, texts), items).collect()} == {0, 1, 20}
 
 
+def leaks(spark, items, texts):
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = decontamination.find_items(documents(spark, [" ".join(t) for t in texts]), items, "doc_id")
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_trimmed_and_edited_benchmark_items_are_found_at_every_offset(spark):
+    items = {n: words(n, 200 + n) for n in (17, 23, 29, 39, 46, 54, 59)}
+    texts, expected = [], set()
+    for n, item in items.items():
+        lost = (n - 4) // 5  # shingles that may be missing
+        edits = [n * (i + 1) // (lost // 5 + 1) for i in range(lost // 5)]
+        edited = ["changed" if i in edits else w for i, w in enumerate(item)]
+        for part in (item[lost:], item[:n - lost], item[lost // 2:n - lost + lost // 2], edited):
+            for at in range(8):
+                expected.add((len(texts), n))
+                texts.append(words(20 + at, 9) + part + words(20, 8))
+    assert leaks(spark, items, texts) == expected
+
+
 def test_fingerprints_estimate_likeness(spark):
     text = words(400, 4)
     df = documents(spark, [" ".join(text), " ".join(text[:200]), None, "short text"])
