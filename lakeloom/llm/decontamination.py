@@ -5,7 +5,8 @@ a fingerprint: bit ``i`` is set if more than half of its words have bit ``i`` in
 Items are fingerprinted the same way at every offset that blocks can have in a document that
 holds them. Fingerprints within ``RADIUS`` bits agree, up to one bit, in one of four fields, so
 a lookup of each field finds all of them. A part of an item can be a match too, so windows are
-chosen to fit the shortest such part. What is found is then compared shingle by shingle.
+chosen to fit the shortest such part; where that may hold no whole block, the item is looked up by
+a few of its shingles at every word instead. What is found is then compared shingle by shingle.
 Everything is built from column expressions and joins.
 """
 
@@ -21,6 +22,7 @@ from lakeloom.llm.shared import read_table, row_key, staged, with_maybe
 BLOCK, FIELDS = 8, 4
 RADIUS = 7  #: bits in which prints may differ; an edited word moves about as many
 SHINGLE, SIMILARITY = 5, 0.8
+ALIGNED = 2 * BLOCK - 1  #: words that hold a whole block wherever they start
 SLACK = 2  #: words taken more on either side of a window, for added or missing ones
 ITEMS_PER_PASS = 2000  #: bounds the lookup table that every task gets; more items take more passes
 
@@ -134,7 +136,7 @@ def lookup_table(items: DataFrame) -> DataFrame:
         return F.transform(places, lambda at: F.struct(at.alias("offset"), count.alias("size"), F.lit(whole).alias("unchanged")))
 
     every = F.sequence(F.lit(0), F.greatest(size - BLOCK, F.lit(0)))
-    cut = items.where(size >= BLOCK).select("item_id", size.alias("length"), "words", F.explode(
+    cut = items.where(part >= ALIGNED).select("item_id", size.alias("length"), "words", F.explode(
         F.concat(cuts(offsets, blocks, False), cuts(every, F.lit(1), True))).alias("cut")).select("*", "cut.*").drop("cut")
     cut = cut.withColumn("words", F.expr(f"slice(words, offset + 1, size * {BLOCK})"))
     found = with_windows(cut).select("item_id", "length", "size", "offset", "unchanged", F.explode_outer("windows").alias("w"))
@@ -146,16 +148,28 @@ def lookup_table(items: DataFrame) -> DataFrame:
     return found.select("item_id", "length", "offset", "known", F.explode(keys).alias("key"))
 
 
+def anchor_table(items: DataFrame) -> DataFrame:
+    """The places of a few shingles of each of ``items``, one of which every match must hold.
+
+    The heaviest shingles are taken, just so many that a passage without them lacks too much.
+    """
+    count = F.floor(F.size("shingles") * (1 - SIMILARITY) + 1e-9).cast("int") + 1
+    placed = items.select("item_id", F.size("words").alias("length"), F.slice("shingles", F.lit(1), count)["h"].alias("anchors"),
+                          F.posexplode(_shingles("words", F.size("words"))).alias("offset", "h"))
+    return placed.where(F.array_contains("anchors", F.col("h"))).drop("anchors")
+
+
 def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
     """Which ``items`` (item_id, text) occur in which ``docs`` (``key``, text), and how fully.
 
     Returns ``key``, item_id, ``first_word`` (about where it starts) and ``similarity``, the
     weighted share of the item's five-word shingles that one window of the document holds, where
-    that is at least ``SIMILARITY``. Items of 17 words or more are found wherever they stand;
-    shorter ones may slip between blocks, and those of fewer than eight words are not looked for.
+    that is at least ``SIMILARITY``. Items of any length are found wherever they stand.
     """
     table = staged(item_table(items), "items")
     passes = max(1, math.ceil(table.count() / ITEMS_PER_PASS))
+    short = table.where(F.col("part") < ALIGNED)
+    runs = [r["n"] for r in short.select(F.least(F.size("words"), F.lit(SHINGLE)).alias("n")).distinct().collect()]
     cut = with_windows(docs.select(key, word_hashes("text").alias("words"))).drop("words")
     w = F.col("w")
     # An outer explode, because Spark checks the size of an inner one's array early, computing it twice.
@@ -168,11 +182,16 @@ def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
         start = F.greatest(at - F.col("offset") - SLACK, F.lit(0)).alias("first_word")
         return joined.select(key, "item_id", "length", start).distinct()
 
+    if runs:
+        placed = F.concat(*(F.transform(_shingles("words", F.lit(n)), lambda h, at: F.struct(at.alias("at"), h.alias("h"))) for n in runs))
+        spots = docs.select(key, word_hashes("text").alias("words")).select(key, F.explode_outer(placed).alias("s")).select(key, "s.*")
     found = None
     for nth in range(passes):
         chosen = F.pmod(F.xxhash64("item_id"), F.lit(passes)) == nth
         known = F.broadcast(lookup_table(table.where(chosen)).withColumnRenamed("key", "key_"))
         more = hits(windows.join(known, "key_").where(near), F.col("place") * BLOCK)
+        if runs:
+            more = more.unionByName(hits(spots.join(F.broadcast(anchor_table(short.where(chosen))), "h"), F.col("at")))
         found = more if found is None else found.unionByName(more)
     found = staged(found, "matches")
     texts = with_maybe(docs.select(key, "text"), found, key).where("_maybe")

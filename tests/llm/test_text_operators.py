@@ -120,6 +120,14 @@ def leaks(spark, items, texts):
     return {(r.doc_id, r.item_id) for r in found.collect()}
 
 
+def test_short_benchmark_items_are_found_at_every_offset(spark):
+    items = {n: words(n, 100 + n) for n in (1, 3, 5, 7, 8, 11, 14, 16)}
+    placed = [(n, at) for n in items for at in range(8)]
+    texts = [words(20 + at, 9) + items[n] + words(20, 8) for n, at in placed]
+    texts += [words(20 + at, 9) + items[16][2:] + words(20, 8) for at in range(8)]
+    assert leaks(spark, items, texts) == {(i, n) for i, n in enumerate([*(n for n, _ in placed), *[16] * 8])}
+
+
 def test_trimmed_and_edited_benchmark_items_are_found_at_every_offset(spark):
     items = {n: words(n, 200 + n) for n in (17, 23, 29, 39, 46, 54, 59)}
     texts, expected = [], set()
