@@ -1,6 +1,7 @@
-"""Toxicity by two letter models, one of toxic and one of ordinary documents.
+"""Toxicity by the expressions and the letters of toxic and of ordinary documents.
 
-Each model is a Kneser-Ney model of the letters of words: the chance of a letter after the four
+Sequences of up to three words are counted per class in a table that grows with the labelled
+texts. Sequences that it lacks tell nothing; there the letters decide, by two models. Each model is a Kneser-Ney model of the letters of words: the chance of a letter after the four
 before it, backing off to shorter contexts. The longest contexts are counted per class; short
 ones are shared, so that a rare expression, for which one class has no counts, is judged by what
 both know. A document's log-likelihoods under the two models are compared per letter.
@@ -23,6 +24,7 @@ ORDER = 5  #: letters of the longest sequence counted
 SHARED_ORDER = 2  #: sequences up to this length have one count for both classes
 DISCOUNT = 0.75
 SLOTS = 1 << 20  #: counters; letter sequences are hashed to them, so the model has a fixed size
+SEQUENCE = 3  #: words of the longest sequence counted
 CALIBRATION_ROWS = 50_000  #: labelled documents, about, that fit the final curve
 CACHED_WORDS = 600_000
 
@@ -148,9 +150,52 @@ def with_features(docs: DataFrame, counters: np.ndarray, key: str) -> DataFrame:
     return docs.mapInArrow(run, ", ".join([*rest, "features array<double>"]))
 
 
+def word_sequences(docs: DataFrame, *columns: str) -> DataFrame:
+    """The distinct sequences of up to ``SEQUENCE`` words of each text, as 64-bit hashes, with ``columns``.
+
+    A text without words has one row, whose ``sequence`` is null.
+    """
+    words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+)")), lambda w: F.xxhash64(w))
+    docs = docs.select(*columns, words.alias("_words"))
+
+    def runs(n: int):
+        return F.transform("_words", lambda w, i: F.when(i + n <= F.size("_words"), F.xxhash64(
+            w, *(F.get("_words", i + k) for k in range(1, n)))))
+
+    found = F.array_distinct(F.array_compact(F.concat(*(runs(n) for n in range(1, SEQUENCE + 1)))))
+    return docs.select(*columns, F.explode_outer(found).alias("sequence"))
+
+
+def count_sequences(labelled: DataFrame) -> DataFrame:
+    """Per word sequence of ``labelled`` (text, toxic, early): ``ratio``, the log ratio of its chance
+    to be in a toxic and in an ordinary text, and ``early_ratio``, the same over the early texts."""
+    toxic, early = F.col("toxic"), F.col("early").cast("int")
+    members = {"toxic": toxic, "ordinary": 1 - toxic, "early_toxic": toxic * early, "early_ordinary": (1 - toxic) * early}
+    totals = labelled.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(c) for c, n in members.items())).first()
+    counts = word_sequences(labelled, "toxic", "early").where("sequence is not null").groupBy("sequence").agg(
+        *(F.sum(n).alias(c) for c, n in members.items()))
+
+    def ratio(kind: str):
+        a, b = totals[f"{kind}toxic"] + 1, totals[f"{kind}ordinary"] + 1
+        return F.log((F.col(f"{kind}toxic") + a / (a + b)) / (F.col(f"{kind}ordinary") + b / (a + b))) - math.log(a / b)
+
+    return counts.select("sequence", ratio("").alias("ratio"), ratio("early_").alias("early_ratio"))
+
+
+def with_sequences(found: DataFrame, docs: DataFrame, ratios: DataFrame, ratio: str) -> DataFrame:
+    """Append the mean ``ratio`` of the text's word sequences to the ``features`` of ``found``.
+
+    ``found`` and ``docs`` have the hash of the text as ``_text``, so that equal texts share one value.
+    """
+    means = word_sequences(docs, "_text").join(ratios.select("sequence", ratio), "sequence", "left").groupBy("_text").agg(
+        F.avg(F.coalesce(ratio, F.lit(0.0))).alias("_mean"))
+    joined = found.join(means, "_text", "left")
+    return joined.withColumn("features", F.concat("features", F.array(F.coalesce("_mean", F.lit(0.0))))).drop("_text", "_mean")
+
+
 def fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and offset of a logistic curve over the features, by Newton's method."""
-    scale = features.std(axis=0) + 1e-9 if len(features) else np.ones(3)
+    scale = features.std(axis=0) + 1e-9 if len(features) else np.ones(features.shape[1])
     x = np.hstack([features / scale, np.ones((len(features), 1))])
     w, ridge = np.zeros(x.shape[1]), np.diag([0.1] * (x.shape[1] - 1) + [1e-3])
     for _ in range(30):
@@ -172,13 +217,17 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     labelled = labelled.where("toxic in (0, 1) and text is not null").withColumn("toxic", F.col("toxic").cast("int"))
     sizes = {r["part"]: r["n"] for r in labelled.groupBy("part").agg(F.count("*").alias("n")).collect()}
     last = max(sizes, default=0)
-    counters, early = counter_tables(count_letters(labelled.withColumn("early", F.col("part") != last)))
+    dated = labelled.withColumn("early", F.col("part") != last)
+    counters, early = counter_tables(count_letters(dated))
+    ratios = staged(count_sequences(dated), "sequences")
     share = min(1.0, CALIBRATION_ROWS / max(sizes.get(last, 0), 1))
     chosen = labelled.where((F.col("part") == last) & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)))
-    seen = with_features(chosen.select("text", "toxic"), early, "toxicity-early").toArrow()
-    rows = np.array(seen.column("features").to_pylist(), dtype=float).reshape(-1, 3)
+    chosen = chosen.select("text", "toxic", F.xxhash64("text").alias("_text"))
+    seen = with_sequences(with_features(chosen, early, "toxicity-early"), chosen, ratios, "early_ratio").toArrow()
+    rows = np.array(seen.column("features").to_pylist(), dtype=float).reshape(-1, 4)
     weights, offset = fit_curve(rows, seen.column("toxic").to_numpy().astype(float))
-    found = with_features(docs, counters, "toxicity")
+    docs = docs.withColumn("_text", F.xxhash64("text"))
+    found = with_sequences(with_features(docs, counters, "toxicity"), docs, ratios, "ratio")
     value = sum((F.col("features")[i] * float(w) for i, w in enumerate(weights)), F.lit(offset))
     scored = found.withColumn("score", 1 / (1 + F.exp(-value)))
     return scored.drop("features").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

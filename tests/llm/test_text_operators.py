@@ -198,6 +198,17 @@ def test_language_and_toxicity_on_held_out_documents(spark):
     assert rows.count() == docs.count()
 
 
+def test_toxicity_knows_expressions_of_ordinary_words(spark):
+    rng, rows = np.random.default_rng(3), []
+    for i in range(200):  # made-up texts: both classes have the same words, in another order
+        said = ["get", "lost", "now"] if i % 2 else ["now", "lost", "get"]
+        rest = [f"word{k}" for k in rng.permutation(20)]
+        rows.append((" ".join([*rest[:9], *said, *rest[9:]]), i % 2, i // 2 % 5))
+    df = spark.createDataFrame(rows, "text string, toxic int, part int")
+    found = toxicity.score_toxicity(df.where("part = 0").select("text", F.col("toxic").alias("truth")), df.where("part > 0")).collect()
+    assert len(found) == 40 and np.mean([r.predicted == r.truth for r in found]) > 0.9
+
+
 def test_operators_take_empty_tables(spark):
     none = documents(spark, []).cache()
     assert near_duplicates.near_duplicates(none).count() == 0
