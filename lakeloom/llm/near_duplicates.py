@@ -297,7 +297,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     words that they have together.
     ``component_id`` is the smallest doc_id of all rows connected by links. Rows with equal sets
     are linked; null, empty and blank texts have no shingles and only themselves. ``row`` is a
-    hash of id and text, by which results can be joined to the rows again.
+    hash of id and text, by which results can be joined to the rows again. ``component`` tells
+    components apart even if unrelated texts share an id; it is null for rows without shingles.
     """
     spark = docs.sparkSession
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
@@ -331,10 +332,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     ids = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     ids = ids.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = ids.join(smallest, "component").select("node", "component_id")
+    ids = ids.join(smallest, "component").select("node", "component", "component_id")
     return rows.join(ids, "node", "left").select(
         "row", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(
-            F.col("doc_id")).alias("component_id"))
+            F.col("doc_id")).alias("component_id"), "component")
 
 
 def keep_first(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -344,7 +345,7 @@ def keep_first(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
     do those without an id.
     """
     found = near_duplicates(docs, shingle, percent).where("n_shingles > 0 and doc_id is not null and doc_id = component_id")
-    chosen = staged(found.groupBy("component_id").agg(F.min("row").alias("_row")).select("_row"), "kept")
+    chosen = staged(found.groupBy("component").agg(F.min("row").alias("_row")).select("_row"), "kept")
     keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id"), F.col("text")))
     blank = F.coalesce(~F.col("text").rlike(r"[^ \t-\r]"), F.lit(True)) | F.col("doc_id").isNull()
     kept = keyed.where(~blank).dropDuplicates(["_row"]).join(chosen, "_row", "left_semi")
@@ -353,4 +354,4 @@ def keep_first(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The component of every document, by nine tenths of the three-word shingles."""
-    return near_duplicates(read_table(spark, folder, "documents"), shingle=3, percent=90).drop("row")
+    return near_duplicates(read_table(spark, folder, "documents"), shingle=3, percent=90).drop("row", "component")

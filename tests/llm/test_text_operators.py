@@ -84,6 +84,12 @@ def test_near_copies_between_the_two_settings_leave_the_corpus(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
 
 
+def test_unrelated_texts_that_share_an_id_all_stay(spark):
+    texts = [" ".join(words(50, seed)) for seed in (21, 22, 21)]
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") < 2, 7).otherwise(8).cast("long"))
+    assert sorted(r.text for r in near_duplicates.keep_first(docs).collect()) == sorted(texts[:2])
+
+
 @pytest.mark.parametrize("block", [3, 1000])
 def test_groups_larger_than_a_block_lose_no_pair(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
