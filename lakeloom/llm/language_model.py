@@ -17,6 +17,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -73,13 +74,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _most_common(counts: DataFrame, most: int) -> list:
+    """The words more frequent than a limit that at most ``most`` words exceed; found without sorting them."""
+    level = F.floor(F.log2("n") * 16).cast("int")
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # a thousand at most
+    kept = [r["level"] for r, total in zip(levels, accumulate(r["count"] for r in levels)) if total <= most]
+    return counts.where(level >= min(kept)).collect() if kept else []
+
+
 class Vocabulary:
     """The common words with their counts, and what all words of a class weigh together."""
 
     def __init__(self, counts: DataFrame):
         ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS).cast("int").alias("ending")
         kinds = counts.where(F.length("word") > 0).groupBy(ending).agg(F.sum("n"), F.count("*")).collect()
-        common = counts.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+        common = sorted(_most_common(counts.where(F.length("word") > 0), COMMON_WORDS), key=lambda r: (-r["n"], r["word"]))
         texts = counts.where(F.length("word") == 0).first()
         self.texts = texts["n"] if texts else 0
         self.words = [bytes(r["word"]) for r in common]
@@ -165,7 +174,7 @@ def _streams(batch: pa.RecordBatch):
 
 def _with_context(stream: np.ndarray):
     """Each token with the one before and the one before that; texts begin after two ends."""
-    padded = np.concatenate([[0, 0], stream])
+    padded = np.concatenate([np.zeros(2, dtype=stream.dtype), stream])
     return padded[1:-1], padded[:-2]
 
 
