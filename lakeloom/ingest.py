@@ -14,18 +14,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import ts_literal
 from lakeloom.lake import Lake, LoadState
-from lakeloom.operators.merge import DuplicateKeyError, unmatched
+from lakeloom.operators.merge import DuplicateKeyError
 from lakeloom.sources.catalog import HISTORY_MARKER, SYSTEM_SCHEMA, primary_keys, source_tables
 
 EDIT_COLUMN = "last_edited_when"
@@ -198,19 +197,20 @@ def stage(lake: Lake, schema: str, table: str, df: DataFrame) -> DataFrame:
 def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_columns: Sequence[str],
                   edit_column: str = EDIT_COLUMN, lookback: dt.timedelta | None = None,
                   batch_id: int | None = None, mark=None, staged: bool = True,
-                  prechecked: bool = False) -> BatchResult:
+                  prechecked: bool = False, mark_is_newest: bool = False) -> BatchResult:
     """Upsert one change batch into the lake table by high-water mark.
 
     Candidates are rows with a non-NULL edit time strictly after the stored mark (minus
     ``lookback``), exact copies once; two different rows for one key raise. With no
-    candidate nothing is rewritten. Otherwise the table is rewritten with the upsert, then
+    candidate nothing is written. Otherwise the candidates are added to the table, then
     the mark advances to the table's largest edit time, then the batch is logged.
 
     ``staged`` writes the candidates to the staging area first, for sources that should be
     read only once (a database); landed change files are durable already. ``mark`` passes
     a mark the caller already holds. ``prechecked`` says the caller has already removed
     exact copies and verified that the batch has candidates and no conflicting rows, which
-    saves that pass.
+    saves that pass. ``mark_is_newest`` says that ``mark`` is the table's largest edit time, so
+    that it needn't be looked up if the batch has a later one.
     """
     state = LoadState(lake, schema)
     if mark is None:
@@ -238,14 +238,12 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
             if batch_id is not None:
                 _log_batch(lake, schema, table, result)
             return result
-    # Candidates replace matched rows whole. Only their own branch of the union is observed,
-    # so their count is exact.
-    counted = Observation(f"candidates_{uuid.uuid4().hex[:8]}")
-    merged = unmatched(target, cand, keys).unionByName(cand.observe(counted, F.count(F.lit(1)).alias("rows")))
-    written = lake.write(schema, table, merged, metrics=[F.max(F.col(edit_column)).alias("mark")])
-    new_mark = written.metrics["mark"]
+    written = lake.upsert(schema, table, cand, keys, metrics=[F.count(F.lit(1)).alias("rows"), F.max(edit_column).alias("newest")])
+    new_mark = written.metrics["newest"]
+    if not (mark_is_newest and new_mark is not None and new_mark >= mark):
+        new_mark = lake.read(schema, table).agg(F.max(edit_column)).first()[0]
     state.advance(table, new_mark)
-    result = BatchResult(batch_id, mark, new_mark if new_mark is not None else mark, int(counted.get["rows"]))
+    result = BatchResult(batch_id, mark, new_mark if new_mark is not None else mark, int(written.metrics["rows"]))
     if batch_id is not None:
         _log_batch(lake, schema, table, result)
     return result
@@ -309,7 +307,7 @@ def replay_batches(lake: Lake, schema: str, table: str, changes: DataFrame, batc
     if clashes:
         raise DuplicateKeyError(f"batches {clashes} of {table} hold two different rows for one key")
     done = {json.loads(t)["batch_id"] for t in lake.read_texts(_progress_dir(lake, schema, table))}
-    mark = None
+    mark, mark_is_newest = None, False
     for row in summary:
         batch_id = row[batch_column]
         if batch_id in done:
@@ -322,8 +320,8 @@ def replay_batches(lake: Lake, schema: str, table: str, changes: DataFrame, batc
             continue
         batch = landed.where(F.col(batch_column) == F.lit(batch_id)).drop(batch_column)
         result = apply_changes(lake, schema, table, batch, keys, edit_column, lookback, batch_id,
-                               mark=mark, staged=False, prechecked=True)
-        mark = result.mark_after
+                               mark=mark, staged=False, prechecked=True, mark_is_newest=mark_is_newest)
+        mark, mark_is_newest = result.mark_after, True
     return applied_batches(lake, schema, table)
 
 

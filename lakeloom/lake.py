@@ -1,11 +1,16 @@
 """Lake tables on shared storage, registered in the session catalog.
 
-Every write lands in a fresh version folder ``<root>/<schema>/<table>/v<time>-<id>`` and
-the catalog entry is then pointed at it. Readers of the previous version keep reading
-files that still exist, so a table can be replaced while it is being read, and a failed
-write leaves the old version registered. A version is complete once Spark's commit has
-written its ``_SUCCESS`` marker; after a lost catalog, ``recover`` registers the newest
-complete version of every table.
+Every write lands in a fresh version folder ``<root>/<schema>/<table>/v<time>-<id>``. A table's
+name in the catalog is a view of its current version, and one ``ALTER VIEW`` moves it on, new
+columns included: the name resolves at every moment. Readers of the previous version keep reading
+files that still exist, and a failed write leaves the old version in place.
+
+``write`` stores a whole table. ``upsert`` stores only the changed rows and the keys of deleted
+ones; the version then consists of the last whole copy and the changes since, which the view merges
+on reading. Once there are many or large changes, ``upsert`` writes a whole copy again.
+
+A version is complete once its layout file is written, after the data. It names all folders that the
+version reads, so that after a lost catalog ``recover`` finds each table's newest complete version.
 
 Older versions are kept (as with a time-travel table format) until ``delete_old_versions``
 removes those that the same ``Lake`` object wrote.
@@ -15,6 +20,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import re
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -25,8 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-SUCCESS_MARKER = "_SUCCESS"
-LAYOUT_FILE = "_layout.json"  #: how a version was written; readers of the data skip it
+LAYOUT_FILE = "_layout.json"  #: the folders a version reads and how they were written; readers of the data skip it
+
+#: A version may add so many sets of changes to a whole copy, and their size may reach this share of it (or this
+#: many bytes); the next change then writes a whole copy.
+MOST_CHANGE_SETS, CHANGED_SHARE, SMALL_CHANGES = 8, 0.25, 16 << 20
+DELETED = "_lake_deleted"  #: marks the keys of deleted rows among the changes
 
 
 def sql_string(value) -> str:
@@ -43,6 +53,27 @@ def schema_ddl(schema: T.StructType) -> str:
     return ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def merged_sql(parts: list[tuple[str, T.StructType]], keys: Sequence[str]) -> str:
+    """The query that reads a whole copy with the changes after it; ``parts`` are their tables and columns, oldest first.
+
+    A row is hidden by any later change with its key. Keys match with ``=``, so rows with a NULL key
+    are never hidden. A part without one of the columns has NULL there.
+    """
+    if len(parts) == 1:
+        return f"SELECT * FROM {parts[0][0]}"
+    kinds = {f.name.lower(): (f.name, f.dataType.simpleString()) for _, columns in parts for f in columns.fields if f.name != DELETED}
+    selects = []
+    for number, (name, columns) in enumerate(parts):
+        own = {c.lower() for c in columns.names}
+        values = [quote_ident(c) if key in own else f"CAST(NULL AS {kind}) AS {quote_ident(c)}" for key, (c, kind) in kinds.items()]
+        selects.append(f"SELECT {number} AS _lake_part, {DELETED if number else 'false'} AS {DELETED}, {', '.join(values)} FROM {name}")
+    names, match = ", ".join(map(quote_ident, keys)), " AND ".join(f"p.{quote_ident(k)} = n.{quote_ident(k)}" for k in keys)
+    return (f"WITH parts AS ({' UNION ALL '.join(selects)}), "
+            f"newest AS (SELECT {names}, max(_lake_part) AS _lake_part FROM parts WHERE _lake_part > 0 GROUP BY {names}) "
+            f"SELECT {', '.join('p.' + quote_ident(c) for c, _ in kinds.values())} FROM parts p "
+            f"LEFT ANTI JOIN newest n ON {match} AND n._lake_part > p._lake_part WHERE NOT p.{DELETED}")
+
+
 @dataclass
 class Written:
     """Where a write landed, and the metrics observed while writing it."""
@@ -74,11 +105,20 @@ class Lake:
 
     # ---- namespaces -------------------------------------------------------------------
     def create_namespace(self, schema: str) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident(self.namespace(schema))}")
+        for name in (self.namespace(schema), self._parts_namespace(schema)):
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident(name)}")
 
     def drop_namespace(self, schema: str) -> None:
         """Drop the namespace and every table in it; the lake's version folders stay on storage."""
-        self.spark.sql(f"DROP NAMESPACE IF EXISTS {quote_ident(self.namespace(schema))} CASCADE")
+        for name in (self.namespace(schema), self._parts_namespace(schema)):
+            self.spark.sql(f"DROP NAMESPACE IF EXISTS {quote_ident(name)} CASCADE")
+
+    def _parts_namespace(self, schema: str) -> str:
+        """Where the catalog keeps the version folders' own tables, which the lake's views read."""
+        return f"{self.namespace(schema)}__versions"
+
+    def _part_name(self, schema: str, table: str, folder: str) -> str:
+        return f"{quote_ident(self._parts_namespace(schema))}.{quote_ident(re.sub(r'\W', '_', f'{table.lower()}__{folder}'))}"
 
     def has_namespace(self, schema: str) -> bool:
         return self.spark.catalog.databaseExists(self.namespace(schema))
@@ -90,14 +130,13 @@ class Lake:
     def read(self, schema: str, table: str) -> DataFrame:
         return self.spark.read.table(self.name(schema, table))
 
-    def location(self, schema: str, table: str) -> str | None:
+    def current_version(self, schema: str, table: str) -> str | None:
+        """The version folder that the table's name stands for; None if its files lie elsewhere."""
         if not self.has_table(schema, table):
             return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(schema, table)}").collect()
-        for r in rows:
-            if r["col_name"] == "Location":
-                return r["data_type"]
-        return None
+        found = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(schema, table)}").collect()}
+        parts = re.findall(r"__(v\d+)_(\w+)`", found.get("View Text", ""))
+        return f"{self.table_dir(schema, table)}/{'-'.join(max(parts))}" if parts else None
 
     def write(self, schema: str, table: str, df: DataFrame, fmt: str | None = None,
               options: dict | None = None, partition_by: Iterable[str] | None = None,
@@ -107,57 +146,122 @@ class Lake:
         ``metrics`` are aggregate expressions observed during the write itself (row
         counts, largest edit time), so they cost no second pass over the data.
         """
-        fmt = fmt or self.fmt
-        path = self.new_version_dir(schema, table)
-        self._written.append(path)
         observation = None
         if metrics:
             observation = Observation(f"write_{uuid.uuid4().hex[:8]}")
             df = df.observe(observation, *metrics)
-        writer = df.write.format(fmt).mode("errorifexists")
-        for key, value in (options or {}).items():
-            writer = writer.option(key, value)
-        parts = list(partition_by or [])
-        if parts:
-            writer = writer.partitionBy(*parts)
+        path = self._write_version(schema, table, df, fmt or self.fmt, options or {}, list(partition_by or []), [], [])
+        return Written(path, observation.get if observation else {})
+
+    def _write_version(self, schema: str, table: str, df: DataFrame, fmt: str, options: dict, partition_by: list[str],
+                       earlier: list[dict], keys: list[str]) -> str:
+        """Store ``df`` in a version folder of its own; the version also reads the ``earlier`` parts."""
+        path = self.new_version_dir(schema, table)
+        self._written.append(path)
+        writer = df.write.format(fmt).mode("errorifexists").options(**options)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        layout = {"fmt": fmt, "options": options or {}, "columns": df.schema.jsonValue(), "partition_by": parts}
-        self.put_text(f"{path}/{LAYOUT_FILE}", json.dumps(layout))
-        self.register(schema, table, path, fmt, options, df.schema, parts)
+        part = {"folder": path.rsplit("/", 1)[-1], "fmt": fmt, "options": options, "columns": df.schema.jsonValue(),
+                "partition_by": partition_by, "bytes": self._size(path)}
+        self.put_text(f"{path}/{LAYOUT_FILE}", json.dumps({"parts": [*earlier, part], "keys": keys}))
+        self.register_version(schema, table, path)
+        return path
+
+    def upsert(self, schema: str, table: str, changes: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None,
+               metrics: Sequence[Column] = ()) -> Written:
+        """Replace the rows whose key ``changes`` holds, insert its other rows, and remove the keys of ``deleted``.
+
+        Only the changes are written, unless those since the last whole copy have become many or
+        large. Columns that the table lacks are added to it, with NULL in its other rows. ``changes``
+        must hold one row for each key (see ``operators.merge.distinct_per_key``), and no key that
+        is also in ``deleted``. Applying the same changes again alters nothing, so a job that stopped
+        at any step can simply run again; ``metrics`` are observed over the changes.
+        """
+        keys, observation = list(keys), None
+        if metrics:
+            observation = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
+            changes = changes.observe(observation, *metrics)
+        version = self.current_version(schema, table)
+        layout = self._layout(version) if version else {"parts": [], "keys": []}
+        parts = layout["parts"]
+        changed = sum(p["bytes"] for p in parts[1:])
+        fits = 0 < len(parts) <= MOST_CHANGE_SETS and changed <= max(CHANGED_SHARE * parts[0]["bytes"], SMALL_CHANGES)
+        if fits and layout["keys"] in ([], keys):
+            rows = changes.withColumn(DELETED, F.lit(False))
+            if deleted is not None:
+                rows = rows.unionByName(deleted.select(*keys).withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+            path = self._write_version(schema, table, rows, self.fmt, {}, [], parts, keys)
+        else:
+            held, gone = self.read(schema, table), changes.select(*keys)
+            gone = gone if deleted is None else gone.unionByName(deleted.select(*keys))
+            kept = held.join(gone, keys, "left_anti").select(*held.columns)
+            first = parts[0] if parts else {"fmt": self.fmt, "options": {}, "partition_by": []}
+            path = self._write_version(schema, table, kept.unionByName(changes, allowMissingColumns=True),
+                                       first["fmt"], first["options"], first["partition_by"], [], [])
         return Written(path, observation.get if observation else {})
 
     def register(self, schema: str, table: str, path: str, fmt: str | None = None,
                  options: dict | None = None, columns: T.StructType | None = None,
                  partition_by: Iterable[str] | None = None) -> None:
         """Give the files at ``path`` the table's catalog name, replacing any earlier entry."""
-        fmt = fmt or self.fmt
-        name = self.name(schema, table)
         self.create_namespace(schema)
-        parts = list(partition_by or [])
-        if self.spark.catalog.tableExists(name):
-            current = self.spark.table(name).schema
-            if not parts and columns is not None and current == columns and fmt == self._format_of(name):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
-                self.spark.catalog.refreshTable(name)
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        ddl = f" ({schema_ddl(columns)})" if columns is not None and (parts or fmt != "parquet") else ""
+        part = self._register_part(schema, table, path, fmt or self.fmt, options or {}, columns, list(partition_by or []))
+        self._point(schema, table, merged_sql([(part, T.StructType())], []))
+
+    def _register_part(self, schema: str, table: str, path: str, fmt: str, options: dict, columns: T.StructType | None,
+                       partition_by: list[str]) -> str:
+        """A catalog table for one folder; a version folder's files never change, so its table is made once."""
+        name = self._part_name(schema, table, path.rsplit("/", 1)[-1])
+        if not path.startswith(self.table_dir(schema, table) + "/v"):
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        elif self.spark.catalog.tableExists(name):
+            return name
+        ddl = f" ({schema_ddl(columns)})" if columns is not None else ""
         opts = ""
         if options:
             opts = " OPTIONS (" + ", ".join(f"{quote_ident(k)} {sql_string(v)}" for k, v in options.items()) + ")"
-        part_sql = f" PARTITIONED BY ({', '.join(quote_ident(p) for p in parts)})" if parts else ""
+        part_sql = f" PARTITIONED BY ({', '.join(quote_ident(p) for p in partition_by)})" if partition_by else ""
         self.spark.sql(f"CREATE TABLE {name}{ddl} USING {fmt}{opts}{part_sql} LOCATION {sql_string(path)}")
-        if parts:
+        if partition_by:
             self.spark.catalog.recoverPartitions(name)
+        return name
+
+    def _point(self, schema: str, table: str, query: str) -> None:
+        """Make the table's name stand for ``query``, in one change of the catalog if the name is in use."""
+        name = self.name(schema, table)
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(f"CREATE VIEW {name} AS {query}")
+        elif self.spark.catalog.getTable(name).tableType == "VIEW":
+            self.spark.sql(f"ALTER VIEW {name} AS {query}")
+        else:  # registered as a plain table, before names were views
+            self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"CREATE VIEW {name} AS {query}")
 
     def register_version(self, schema: str, table: str, path: str, fmt: str | None = None) -> None:
-        """Register a stored version with the format, options and partitions it was written with."""
+        """Point the table's name at a stored version, with the formats, options and partitions it was written with."""
         if not self._exists(f"{path}/{LAYOUT_FILE}"):
             self.register(schema, table, path, fmt)
             return
+        self._point(schema, table, self._version_sql(schema, table, path))
+
+    def read_version(self, schema: str, table: str, path: str) -> DataFrame:
+        """The rows of a stored version, whether or not it is the current one."""
+        return self.spark.sql(self._version_sql(schema, table, path))
+
+    def _version_sql(self, schema: str, table: str, path: str) -> str:
+        self.create_namespace(schema)
+        layout, parts = self._layout(path), []
+        for p in layout["parts"]:
+            columns, folder = T.StructType.fromJson(p["columns"]), f"{path.rsplit('/', 1)[0]}/{p['folder']}"
+            parts.append((self._register_part(schema, table, folder, p["fmt"], p["options"], columns, p["partition_by"]), columns))
+        return merged_sql(parts, layout["keys"])
+
+    def _layout(self, path: str) -> dict:
         layout = json.loads(self.read_text(f"{path}/{LAYOUT_FILE}"))
-        self.register(schema, table, path, layout["fmt"], layout["options"],
-                      T.StructType.fromJson(layout["columns"]), layout["partition_by"])
+        if "parts" not in layout:  # written before versions had several parts
+            layout = {"parts": [{"folder": path.rsplit("/", 1)[-1], "bytes": self._size(path), **layout}], "keys": []}
+        return layout
 
     def register_if_absent(self, schema: str, table: str, path: str, fmt: str | None = None) -> bool:
         """Register existing files under the table's name unless the name is taken."""
@@ -166,12 +270,6 @@ class Lake:
         self.register(schema, table, path, fmt)
         return True
 
-    def _format_of(self, name: str) -> str | None:
-        for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
-            if r["col_name"] == "Provider":
-                return r["data_type"].lower()
-        return None
-
     # ---- storage scan and recovery -----------------------------------------------------
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -184,6 +282,10 @@ class Lake:
             return []
         return [(st.getPath().getName(), st.getPath().toString()) for st in fs.listStatus(jpath) if st.isDirectory()]
 
+    def _size(self, path: str) -> int:
+        fs, jpath = self._fs(path)
+        return int(fs.getContentSummary(jpath).getLength())
+
     def _exists(self, path: str) -> bool:
         fs, jpath = self._fs(path)
         return bool(fs.exists(jpath))
@@ -218,28 +320,31 @@ class Lake:
         self.put_text(f"{self.root}/_retired/{schema.lower()}/until.txt", f"v{time.time_ns():020d}")
 
     def complete_versions(self, schema: str, table: str) -> list[str]:
-        """Version folders that hold a commit marker and aren't retired, oldest first."""
+        """Version folders that are complete and aren't retired, oldest first."""
         retired = max(self.read_texts(f"{self.root}/_retired/{schema.lower()}"), default="")
         found = [(n, p) for n, p in self._children(self.table_dir(schema, table))
-                 if n.startswith("v") and n > retired and self._exists(f"{p}/{SUCCESS_MARKER}")]
+                 if n.startswith("v") and n > retired and self._exists(f"{p}/{LAYOUT_FILE}")]
         return [p for _, p in sorted(found)]
 
     def has_files(self, path: str) -> bool:
         return self._exists(path)
 
     def delete_old_versions(self, schema: str, table: str, keep: int = 2) -> list[str]:
-        """Delete the table's versions but the newest ``keep``, and what unfinished writes left.
+        """Delete what only versions before the newest ``keep`` read, and what unfinished writes left.
 
         Only folders that this object wrote itself are deleted, so other jobs' writes are safe.
-        Returns the complete versions that are left, oldest first.
+        Returns the newest ``keep`` versions, oldest first; ``read_version`` reads them.
         """
-        kept = {path.rsplit("/", 1)[-1] for path in self.complete_versions(schema, table)[-max(keep, 1):]}
+        newest = self.complete_versions(schema, table)[-max(keep, 1):]
+        used = {p["folder"] for path in newest for p in self._layout(path)["parts"]}
         for path in [p for p in self._written if p.startswith(self.table_dir(schema, table) + "/")]:
-            if path.rsplit("/", 1)[-1] not in kept:
+            folder = path.rsplit("/", 1)[-1]
+            if folder not in used:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._part_name(schema, table, folder)}")
                 fs, jpath = self._fs(path)
                 fs.delete(jpath, True)
                 self._written.remove(path)
-        return self.complete_versions(schema, table)
+        return newest
 
     def stored_tables(self) -> list[tuple[str, str]]:
         """(schema, table) folders found under the lake root."""

@@ -19,7 +19,6 @@ from lakeloom.lake import Lake, LoadState
 from lakeloom.operators.merge import distinct_per_key, latest_per_key, partial_update, upsert
 from lakeloom.plans.inputs import table
 from lakeloom.plans.workspace import fresh_lake
-from lakeloom.ranges import RangedTable
 
 SCHEMA = "Sales"
 ORDERS = "order_headers"
@@ -315,7 +314,7 @@ def retire_old_lake_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the order changes, then delete all versions of the lake table but the newest two."""
     lake = replayed_lake(spark, source_dir)
     left = lake.delete_old_versions(SCHEMA, ORDERS, keep=2)
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"), F.max("last_edited_when").alias("newest_edit"))
+    parts = [lake.read_version(SCHEMA, ORDERS, path).agg(F.count(F.lit(1)).alias("row_count"), F.max("last_edited_when").alias("newest_edit"))
              .select(F.lit(age).alias("version_age"), "row_count", "newest_edit") for age, path in enumerate(reversed(left))]
     return reduce(DataFrame.unionByName, parts)
 
@@ -336,25 +335,23 @@ def changed_months(held: DataFrame, batch: DataFrame) -> DataFrame:
     return sums.where(" + ".join(counted) + " > 0")
 
 
-def upserted_copy(spark: SparkSession, source_dir: str, ranges: int = 64) -> tuple[RangedTable, DataFrame]:
-    """The lake copy of the orders after all landed runs, and the order months that each run changed.
+def upserted_copy(spark: SparkSession, source_dir: str) -> tuple[Lake, DataFrame]:
+    """A lake whose copy of the orders has all landed runs, and the order months that each run changed.
 
-    The copy is divided into ranges of the order id, ``ranges`` at the start, and a run rewrites only those it touches.
+    A run writes the orders that it changes; the rest of the copy stays as it is.
     """
     lake, orders = fresh_lake(spark), table(spark, source_dir, ORDERS)
-    top = orders.agg(F.max("order_id")).first()[0] or 0
-    copy = RangedTable(lake, SCHEMA, ORDERS, "order_id", top // ranges + 1)
-    copy.create(orders)
+    lake.write(SCHEMA, ORDERS, orders)
     changes, report = _changes(spark, source_dir), lake.new_version_dir(SCHEMA, "changed_order_months")
     for run in sorted(r[0] for r in changes.select(RUN).distinct().collect()):
-        batch = changes.where(F.col(RUN) == run).select(*orders.columns).dropDuplicates(["order_id"])
-        changed_months(copy.touched(batch), batch).write.parquet(f"{report}/{RUN}={run}")
-        copy.upsert(batch)
+        batch = distinct_per_key(changes.where(F.col(RUN) == run).select(*orders.columns), ["order_id"])
+        changed_months(lake.read(SCHEMA, ORDERS), batch).write.parquet(f"{report}/{RUN}={run}")
+        lake.upsert(SCHEMA, ORDERS, batch, ["order_id"])
     columns = "order_month date, inserted_orders bigint, changed_orders bigint, removed_orders bigint"
     if not lake.has_files(report):
-        return copy, spark.createDataFrame([], f"{RUN} int, {columns}")
+        return lake, spark.createDataFrame([], f"{RUN} int, {columns}")
     found = spark.read.schema(f"{columns}, {RUN} int").parquet(report)
-    return copy, found.select(RUN, "order_month", "inserted_orders", "changed_orders", "removed_orders")
+    return lake, found.select(RUN, "order_month", "inserted_orders", "changed_orders", "removed_orders")
 
 
 def upsert_changed_part_of_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,16 @@ from lakeloom.functions.dates import ts_literal
 _SCHEMAS: dict = {}
 
 
+def stream_files(spark: SparkSession, folder: str, table_file: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files of a table: those in ``folder`` that match ``table_file``, be they
+    files of the table or folders that hold them."""
+    whole = spark.read.option("recursiveFileLookup", "true").parquet(f"{folder.rstrip('/')}/{table_file}")
+    reader = spark.readStream.schema(whole.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{table_file}")
+
+
 class FolderSource:
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
                  catalog_table: str = "catalog_tables", key_table: str = "catalog_key_columns"):

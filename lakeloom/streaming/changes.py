@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.ingest import stage
 from lakeloom.lake import Lake
 from lakeloom.operators.merge import distinct_per_key, latest_per_key
+from lakeloom.sources.files import stream_files
 
 VERSION_COLUMN = "_batch_version"
 
@@ -19,9 +21,9 @@ def versioned_target(lake: Lake, schema: str, table: str, base: DataFrame) -> No
     lake.write(schema, table, base.withColumn(VERSION_COLUMN, F.lit(0).cast("long")))
 
 
-def upsert_newer(target: DataFrame, batch: DataFrame, keys: Sequence[str], batch_column: str,
-                 drop_columns: Sequence[str] = ()) -> DataFrame:
-    """Upsert a micro-batch: per key the row of its highest batch wins, unless the target
+def newer_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], batch_column: str,
+               drop_columns: Sequence[str] = ()) -> DataFrame:
+    """What a micro-batch changes: per key the row of its highest batch, unless the target
     already holds a row from a later batch. Applying the same rows twice, or batches out
     of order, gives the same table."""
     keys = list(keys)
@@ -31,11 +33,9 @@ def upsert_newer(target: DataFrame, batch: DataFrame, keys: Sequence[str], batch
               .drop(batch_column, *drop_columns)
               .select(*target.columns))
     current = target.select(*keys, F.col(VERSION_COLUMN).alias("_current"))
-    winners = (latest.join(current, keys, "left")
-               .where(F.col("_current").isNull() | (F.col(VERSION_COLUMN) >= F.col("_current")))
-               .drop("_current"))
-    kept = target.join(winners.select(*keys), keys, "left_anti")
-    return kept.unionByName(winners)
+    return (latest.join(current, keys, "left")
+            .where(F.col("_current").isNull() | (F.col(VERSION_COLUMN) >= F.col("_current")))
+            .drop("_current"))
 
 
 def stream_changes_to_lake(spark: SparkSession, changes_dir: str, file_glob: str, lake: Lake, schema: str,
@@ -46,17 +46,14 @@ def stream_changes_to_lake(spark: SparkSession, changes_dir: str, file_glob: str
     The file source's offsets in ``checkpoint`` record which files were applied, so a
     restart continues with the next ones.
     """
-    struct = spark.read.option("pathGlobFilter", file_glob).parquet(changes_dir).schema
-    reader = spark.readStream.schema(struct).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(changes_dir)
+    stream = stream_files(spark, changes_dir, file_glob, max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        merged = upsert_newer(lake.read(schema, table), batch, keys, batch_column, drop_columns)
-        lake.write(schema, table, merged)
+        # Read twice below, and the lake table that it is compared with then changes.
+        newer = stage(lake, schema, table, newer_rows(lake.read(schema, table), batch, keys, batch_column, drop_columns))
+        lake.upsert(schema, table, newer, keys)
 
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import iso_week, iso_week_year
 from lakeloom.lake import Lake
-from lakeloom.operators.merge import upsert
+from lakeloom.sources.files import stream_files
 
 KEYS = ["customer_id", "invoice_week_year", "invoice_week"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,13 +31,7 @@ def run_weekly_counts(spark: SparkSession, source_dir: str, file_glob: str, lake
     Each micro-batch emits the groups it changed with their new totals (update mode); the
     batch upserts them into the lake table, which is therefore current after every batch.
     """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    struct = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    reader = spark.readStream.schema(struct).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = weekly_counts_stream(reader.parquet(source_dir))
+    counts = weekly_counts_stream(stream_files(spark, source_dir, file_glob, max_files_per_trigger))
     lake.create_namespace(schema)
     if not lake.has_table(schema, table):
         lake.write(schema, table, spark.createDataFrame(
@@ -46,12 +40,18 @@ def run_weekly_counts(spark: SparkSession, source_dir: str, file_glob: str, lake
     def publish(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        lake.write(schema, table, upsert(lake.read(schema, table), batch.select(*lake.read(schema, table).columns),
-                                         KEYS, check=False))
-
-    query = (counts.writeStream.outputMode("update").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+        lake.upsert(schema, table, batch.select(*lake.read(schema, table).columns), KEYS)
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    own = spark.conf.get(provider, None)
+    spark.conf.set(provider, own or ROCKSDB)
+    try:
+        query = (counts.writeStream.outputMode("update").foreachBatch(publish)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:  # a started query has its own copy of the settings
+        if not own:
+            spark.conf.unset(provider)
     query.awaitTermination()
     if query.exception():
         raise query.exception()

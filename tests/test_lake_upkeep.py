@@ -9,33 +9,14 @@ from pyspark.errors import AnalysisException
 from lakeloom.lake import Lake
 from lakeloom.plans import changes, deliveries
 from lakeloom.plans.workspace import fresh_lake
-from lakeloom.ranges import RangedTable
 from tests.conftest import assert_same_rows, data_dir, duck
 
 SF = "sf0.001"
 
 
-def files(lake, table):
-    return {p: os.path.getmtime(p) for p in glob.glob(f"{lake.table_dir('Sales', table).replace('file:', '')}/**/*.parquet", recursive=True)}
-
-
-def test_upsert_leaves_other_ranges_untouched(spark):
-    lake = fresh_lake(spark)
-    copy = RangedTable(lake, "Sales", "notes", "id", 10)
-    copy.create(spark.range(40).selectExpr("id", "'old' as note"))
-    before = files(lake, "notes")
-    copy.upsert(spark.createDataFrame([(12, "new"), (55, None)], "id long, note string"))
-    after = files(lake, "notes")
-    kept = {p for p in before if "key_range=1/" not in p}
-    assert len(kept) >= 3 and all(after.get(p) == before[p] for p in kept)
-    assert not {p for p in before if "key_range=1/" in p} & set(after)
-    expected = {i: "old" for i in range(40)} | {12: "new", 55: None}
-    assert sorted(map(tuple, copy.rows().collect())) == sorted(expected.items())
-
-
-def test_ranged_copy_ends_as_the_current_orders(spark):
-    copy, _ = changes.upserted_copy(spark, data_dir(SF), ranges=5)
-    assert_same_rows(copy.rows(), duck(SF), changes.RECONSTRUCT_CURRENT_ORDERS_SQL)
+def test_upserted_copy_ends_as_the_current_orders(spark):
+    lake, _ = changes.upserted_copy(spark, data_dir(SF))
+    assert_same_rows(lake.read("Sales", "order_headers"), duck(SF), changes.RECONSTRUCT_CURRENT_ORDERS_SQL)
 
 
 def test_old_versions_are_deleted_but_not_those_of_others(spark):
@@ -46,9 +27,9 @@ def test_old_versions_are_deleted_but_not_those_of_others(spark):
         lake.write("Sales", "notes", spark.range(n))
     with pytest.raises(Exception, match="made up"):  # leaves an unfinished version
         lake.write("Sales", "notes", spark.range(1).selectExpr("raise_error('made up') as id"))
-    assert len(lake.delete_old_versions("Sales", "notes")) == 3
+    assert len(lake.delete_old_versions("Sales", "notes")) == 2
     assert len(glob.glob(f"{lake.table_dir('Sales', 'notes').replace('file:', '')}/v*")) == 3
-    assert len(lake.delete_old_versions("Sales", "notes")) == 3 and lake.read("Sales", "notes").count() == 4
+    assert len(lake.delete_old_versions("Sales", "notes")) == 2 and lake.read("Sales", "notes").count() == 4
 
 
 def test_two_versions_remain_after_the_replay(spark):
