@@ -7,10 +7,12 @@ number alone repeats every year: ``iso_week_year`` keeps weeks of different year
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Pattern that parses the canonical text of a timestamp, with or without a fraction.
+_CLOCK = re.compile("([hHkKmsSan](?:[^A-Za-z']*[hHkKmsSan])*)")  #: pattern letters of the time of day, with what stands between
 
 
 def _c(col) -> Column:
@@ -39,7 +41,17 @@ def parse_canonical(col) -> Column:
 
 
 def format_ts(col, pattern: str) -> Column:
-    return F.date_format(_c(col), pattern)
+    """A timestamp without time zone as text.
+
+    ``date_format`` takes it through the session's zone, where a time that the zone skips in spring
+    moves on an hour. So the day is formatted at noon, and the time of day on a day without a change.
+    """
+    value = _c(col).cast("timestamp_ntz")
+    day = value.cast("date").cast("timestamp_ntz")
+    noon = day + F.expr("INTERVAL 12 HOURS")
+    clock = F.lit("2001-01-10").cast("timestamp_ntz") + (value - day)
+    pieces = [(piece, clock if i % 2 else noon) for i, piece in enumerate(_CLOCK.split(pattern)) if piece]
+    return F.concat(*(F.date_format(of, piece) for piece, of in pieces))
 
 
 def parse_date(col, pattern: str) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import ts_literal
 from lakeloom.lake import Lake, LoadState
+from lakeloom.operators.compare import table_changes
 from lakeloom.operators.merge import DuplicateKeyError
 from lakeloom.sources.catalog import HISTORY_MARKER, SYSTEM_SCHEMA, primary_keys, source_tables
 
@@ -161,16 +162,32 @@ def bootstrap_schemas(source, lake: Lake, schemas: Sequence[str], exclude: str =
 
 def full_refresh(source, lake: Lake, schema: str, table: str, source_schema: str | None = None,
                  key_columns: Sequence[str] = ()) -> DataFrame:
-    """Replace the lake copy with a full read of the source; source deletes propagate.
+    """Bring the lake copy up to a full read of the source; source deletes propagate.
 
-    The new copy goes to a fresh version folder, so readers of the old one are not
-    disturbed and a failed source read leaves the old copy registered. No mark is stored.
+    If the key is one whole number and the source can be read several times, only rows that differ
+    are written. Else the whole table is copied to a fresh version folder, so readers of the old one
+    are not disturbed and a failed source read leaves the old copy in place. No mark is stored.
     """
     lake.create_namespace(schema)
-    lake.write(schema, table, source.read_whole(table, key_columns, source_schema or schema))
+    whole = source.read_whole(table, key_columns, source_schema or schema)
+    held = lake.read(schema, table) if source.rereads and len(key_columns) == 1 and lake.has_table(schema, table) else None
+    if held is not None and sorted(held.dtypes) == sorted(whole.dtypes) and dict(whole.dtypes)[key_columns[0]] in ("int", "bigint"):
+        refresh_differences(lake, schema, table, whole, key_columns[0])
+    else:
+        lake.write(schema, table, whole)
     return lake.read(schema, table)
 
 
+def refresh_differences(lake: Lake, schema: str, table: str, wanted: DataFrame, key: str) -> DataFrame:
+    """Make the lake copy equal ``wanted`` by writing the rows that differ; returns them (see ``table_changes``)."""
+    held = lake.read(schema, table)
+    changes = stage(lake, schema, table, table_changes(held, wanted, key))
+    gone = F.col("change") == "deleted"
+    if not changes.isEmpty():
+        lake.upsert(schema, table, changes.where(~gone).select(*held.columns), [key], deleted=changes.where(gone))
+    return changes
+
+
 @dataclass
 class BatchResult:
     batch_id: int | None

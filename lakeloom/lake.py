@@ -154,7 +154,7 @@ class Lake:
         return Written(path, observation.get if observation else {})
 
     def _write_version(self, schema: str, table: str, df: DataFrame, fmt: str, options: dict, partition_by: list[str],
-                       earlier: list[dict], keys: list[str]) -> str:
+                       earlier: list[dict], keys: list[str], note=None) -> str:
         """Store ``df`` in a version folder of its own; the version also reads the ``earlier`` parts."""
         path = self.new_version_dir(schema, table)
         self._written.append(path)
@@ -164,19 +164,20 @@ class Lake:
         writer.save(path)
         part = {"folder": path.rsplit("/", 1)[-1], "fmt": fmt, "options": options, "columns": df.schema.jsonValue(),
                 "partition_by": partition_by, "bytes": self._size(path)}
-        self.put_text(f"{path}/{LAYOUT_FILE}", json.dumps({"parts": [*earlier, part], "keys": keys}))
+        self.put_text(f"{path}/{LAYOUT_FILE}", json.dumps({"parts": [*earlier, part], "keys": keys, "note": note}))
         self.register_version(schema, table, path)
         return path
 
     def upsert(self, schema: str, table: str, changes: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None,
-               metrics: Sequence[Column] = ()) -> Written:
+               metrics: Sequence[Column] = (), note=None) -> Written:
         """Replace the rows whose key ``changes`` holds, insert its other rows, and remove the keys of ``deleted``.
 
         Only the changes are written, unless those since the last whole copy have become many or
         large. Columns that the table lacks are added to it, with NULL in its other rows. ``changes``
         must hold one row for each key (see ``operators.merge.distinct_per_key``), and no key that
         is also in ``deleted``. Applying the same changes again alters nothing, so a job that stopped
-        at any step can simply run again; ``metrics`` are observed over the changes.
+        at any step can simply run again; ``metrics`` are observed over the changes. ``note`` is stored
+        with the version, in the same step as the changes (see ``note_of``).
         """
         keys, observation = list(keys), None
         if metrics:
@@ -191,16 +192,21 @@ class Lake:
             rows = changes.withColumn(DELETED, F.lit(False))
             if deleted is not None:
                 rows = rows.unionByName(deleted.select(*keys).withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
-            path = self._write_version(schema, table, rows, self.fmt, {}, [], parts, keys)
+            path = self._write_version(schema, table, rows, self.fmt, {}, [], parts, keys, note)
         else:
             held, gone = self.read(schema, table), changes.select(*keys)
             gone = gone if deleted is None else gone.unionByName(deleted.select(*keys))
             kept = held.join(gone, keys, "left_anti").select(*held.columns)
             first = parts[0] if parts else {"fmt": self.fmt, "options": {}, "partition_by": []}
             path = self._write_version(schema, table, kept.unionByName(changes, allowMissingColumns=True),
-                                       first["fmt"], first["options"], first["partition_by"], [], [])
+                                       first["fmt"], first["options"], first["partition_by"], [], [], note)
         return Written(path, observation.get if observation else {})
 
+    def note_of(self, schema: str, table: str):
+        """What the last upsert noted about the table's current version, such as the batch it applied."""
+        version = self.current_version(schema, table)
+        return self._layout(version).get("note") if version else None
+
     def register(self, schema: str, table: str, path: str, fmt: str | None = None,
                  options: dict | None = None, columns: T.StructType | None = None,
                  partition_by: Iterable[str] | None = None) -> None:

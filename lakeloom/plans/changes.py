@@ -275,7 +275,7 @@ def order_version_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("next").isNull().alias("is_current"), *(c for c in orders.columns if c != "order_id"))
 
 
-_VERSIONS_SQL = """
+VERSIONS_SQL = """
 WITH v AS (SELECT 0 AS run, TIMESTAMP '2016-05-20 03:00:00' AS valid_from, h AS o FROM order_headers h
   UNION ALL SELECT extract_run, extracted_at, o FROM (SELECT DISTINCT * FROM order_changes) c,
     LATERAL (SELECT o FROM (SELECT c.order_id, c.customer_id, c.salesperson_person_id, c.picked_by_person_id, c.backorder_order_id,
@@ -284,7 +284,7 @@ WITH v AS (SELECT 0 AS run, TIMESTAMP '2016-05-20 03:00:00' AS valid_from, h AS
 p AS (SELECT *, lag(o) OVER (PARTITION BY o.order_id ORDER BY run) AS old FROM v)
 """
 
-ORDER_VERSION_INTERVALS_SQL = _VERSIONS_SQL + """,
+ORDER_VERSION_INTERVALS_SQL = VERSIONS_SQL + """,
 n AS (SELECT *, row_number() OVER w AS version, lead(valid_from) OVER w AS next FROM p WHERE o IS DISTINCT FROM old
       WINDOW w AS (PARTITION BY o.order_id ORDER BY run))
 SELECT * EXCLUDE (order_id) FROM (
@@ -359,7 +359,7 @@ def upsert_changed_part_of_orders(spark: SparkSession, source_dir: str) -> DataF
     return upserted_copy(spark, source_dir)[1]
 
 
-UPSERT_CHANGED_PART_OF_ORDERS_SQL = _VERSIONS_SQL + """,
+UPSERT_CHANGED_PART_OF_ORDERS_SQL = VERSIONS_SQL + """,
 e AS (SELECT run, date_trunc('month', o.order_date) AS m, (old IS NULL)::INT AS i,
              (old IS NOT NULL AND o IS DISTINCT FROM old)::INT AS c, 0 AS r FROM p WHERE run > 0
   UNION ALL SELECT run, date_trunc('month', old.order_date), 0, 0, 1 FROM p

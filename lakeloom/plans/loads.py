@@ -104,10 +104,10 @@ WHERE lower(t.table_schema) = 'sales' AND NOT contains(lower(t.table_name), 'arc
 
 def full_refresh_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lake copy of the customers after a full reload (the table has no edit-time column)."""
-    src = FolderSource(spark, source_dir)
-    lake = fresh_lake(spark)
-    ingest.bootstrap_schema(src, lake, SOURCE_SCHEMA)
-    return ingest.full_refresh(src, lake, SOURCE_SCHEMA, "customer_accounts")
+    source, lake = FolderSource(spark, source_dir), fresh_lake(spark)
+    for _ in range(2):  # the first run copies the table, the second compares it with the source
+        ingest.full_refresh(source, lake, SOURCE_SCHEMA, "customer_accounts", key_columns=["customer_id"])
+    return lake.read(SOURCE_SCHEMA, "customer_accounts")
 
 
 def load_audit(spark: SparkSession, source_dir: str, schema: str = SOURCE_SCHEMA) -> DataFrame:

@@ -1,9 +1,8 @@
 """Joins between orders, order lines, stock items and invoices.
 
 Large-to-large joins (orders with their lines, orders with invoices) are shuffle joins on
-the order id, which no key dominates. The stock-item dimension is broadcast only after a
-bounded count proves it small; if it ever is not, the join stays a shuffle join and
-adaptive execution splits the partition of the hot item.
+the order id, which no key dominates. Spark broadcasts the stock items while they are small; beyond
+that, adaptive execution splits the partition of the hot item.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Business reports over orders, lines, invoices and their dimensions.
 
 Facts are aggregated before they meet a dimension, so the join sees one row per group
-instead of one per line; dimensions of a fixed, checked size are broadcast.
+instead of one per line.
 """
 
 from __future__ import annotations

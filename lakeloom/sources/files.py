@@ -29,6 +29,8 @@ def stream_files(spark: SparkSession, folder: str, table_file: str, max_files_pe
 
 
 class FolderSource:
+    rereads = True  #: a table can be read several times at little cost
+
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
                  catalog_table: str = "catalog_tables", key_table: str = "catalog_key_columns"):
         self.spark = spark

@@ -37,6 +37,8 @@ CATALOG_KEY_COLUMNS_SQL = (
 
 
 class JdbcSource:
+    rereads = False  #: each reading asks the database for all rows again
+
     def __init__(self, spark: SparkSession, url: str, properties: dict | None = None,
                  limit_style: str = "fetch_first", quote: str = '"',
                  catalog_tables_sql: str = CATALOG_TABLES_SQL,
