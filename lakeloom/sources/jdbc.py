@@ -23,6 +23,14 @@ LIMIT_CLAUSES = {
     "limit": "SELECT * FROM {table} LIMIT {n}",
 }
 
+# The first key of each of {n} slices with equally many rows.
+SLICE_STARTS = {
+    "ntile": "SELECT MIN(k) AS k FROM (SELECT {key} AS k, NTILE({n}) OVER (ORDER BY {key}) AS s FROM {table} WHERE {key} IS NOT NULL) q GROUP BY s",
+    # For databases that number rows but don't divide them.
+    "row_number": "SELECT k FROM (SELECT k, ROW_NUMBER() OVER () AS r FROM (SELECT {key} AS k FROM {table} WHERE {key} IS NOT NULL ORDER BY {key}) p) q "
+                  "WHERE MOD((r - 1) * {n}, (SELECT COUNT({key}) FROM {table})) < {n}",
+}
+
 # Standard information_schema queries for the table list and key columns.
 CATALOG_TABLES_SQL = (
     "SELECT table_catalog, table_schema, table_name, table_type FROM information_schema.tables"
@@ -43,7 +51,7 @@ class JdbcSource:
                  limit_style: str = "fetch_first", quote: str = '"',
                  catalog_tables_sql: str = CATALOG_TABLES_SQL,
                  catalog_key_columns_sql: str = CATALOG_KEY_COLUMNS_SQL,
-                 fetch_size: int = 10000, slice_rows: int = 500_000):
+                 fetch_size: int = 10000, slice_rows: int = 500_000, slice_style: str = "ntile"):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
@@ -53,6 +61,7 @@ class JdbcSource:
         self.catalog_key_columns_sql = catalog_key_columns_sql
         self.fetch_size = fetch_size
         self.slice_rows = slice_rows
+        self.slice_style = slice_style
 
     def _ident(self, name: str) -> str:
         q = self.quote
@@ -96,17 +105,12 @@ class JdbcSource:
     def read_slices(self, table: str, column: str, num_slices: int, schema: str | None = None) -> DataFrame:
         """Parallel read: one partition per key range, NULL keys in the first.
 
-        Range ends are the key's min and max, asked from the database; every row lands in
-        exactly one slice whatever the gaps, since the outer slices are open-ended.
+        The database divides its sorted keys, so slices hold about as many rows each, whatever the
+        gaps; every row lands in exactly one, since the outer slices are open-ended.
         """
         col_sql = self._ident(column)
-        bounds_df = self.query(f"SELECT MIN({col_sql}) AS lo, MAX({col_sql}) AS hi FROM {self.qualified(table, schema)}")
-        row = bounds_df.first()
-        if row is None or row[0] is None:
-            return self.read(table, schema)
-        lo, hi = row[0], row[1]
-        step = (hi - lo) / num_slices
-        bounds = sorted(set(lo + step * i for i in range(1, num_slices)))
+        starts = self.query(SLICE_STARTS[self.slice_style].format(key=col_sql, table=self.qualified(table, schema), n=int(num_slices)))
+        bounds = sorted({r[0] for r in starts.collect()})[1:]  # one key for each slice
         preds = sql_slice_predicates(col_sql, bounds)
         props = dict(self.properties)
         props["fetchsize"] = str(self.fetch_size)

@@ -48,7 +48,7 @@ def source(spark):
             "RTRIM(k) AS column_name, p AS ordinal_position FROM (VALUES "
             "('PK', 'PRIMARY KEY', 'SALES', 'ORDERS', 'ORDER_ID', 1), "
             "('PK2', 'PRIMARY KEY', 'SALES', 'CUSTOMERS', 'CUSTOMER_ID', 1)) AS v(c, t, s, n, k, p)")
-    return JdbcSource(spark, url, {"driver": DRIVER, "preferTimestampNTZ": "true"}, limit_style="fetch_first",
+    return JdbcSource(spark, url, {"driver": DRIVER, "preferTimestampNTZ": "true"}, limit_style="fetch_first", slice_style="row_number",
                       catalog_tables_sql=catalog, catalog_key_columns_sql=keys)
 
 
@@ -92,3 +92,12 @@ def test_copies_are_read_in_slices_of_the_key(source):
     whole = JdbcSource(source.spark, source.url, source.properties, slice_rows=2).read_whole("ORDERS", ["ORDER_ID"], "SALES")
     assert whole.rdd.getNumPartitions() == 2
     assert sorted(r.ORDER_ID for r in whole.collect()) == [1, 2, 3, 4]
+
+
+def test_slices_of_a_key_with_gaps_hold_similar_numbers_of_rows(spark):
+    url = f"jdbc:derby:memory:gaps{uuid.uuid4().hex[:8]};create=true"
+    ids = [*range(60), *range(10**9, 10**9 + 40)]  # made up: two runs of ids far apart
+    run_sql(spark, url, ["CREATE TABLE far (id BIGINT)", f"INSERT INTO far VALUES {', '.join(f'({i})' for i in ids)}", "INSERT INTO far VALUES (NULL)"])
+    sliced = JdbcSource(spark, url, {"driver": DRIVER}, slice_style="row_number").read_slices("FAR", "ID", 5)
+    sizes = [r["count"] for r in sliced.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 101 and len(sizes) == 5 and max(sizes) <= 23

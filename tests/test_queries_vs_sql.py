@@ -6,7 +6,8 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
 
-MODULES = ["aggregates", "calendar", "changes", "deliveries", "loads", "marts", "orders", "relations", "reports", "streams"]
+MODULES = ["aggregates", "calendar", "changes", "deliveries", "loads", "marts", "orders", "profiles", "relations", "reports", "streams",
+           "upkeep"]
 
 CASES = []
 for _m in MODULES:
