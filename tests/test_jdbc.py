@@ -89,7 +89,7 @@ def test_bootstrap_and_incremental_from_jdbc(spark, source):
 
 
 def test_copies_are_read_in_slices_of_the_key(source):
-    whole = JdbcSource(source.spark, source.url, source.properties, slice_rows=2).read_whole("ORDERS", ["ORDER_ID"], "SALES")
+    whole = JdbcSource(source.spark, source.url, source.properties, slice_rows=2, slice_style="row_number").read_whole("ORDERS", ["ORDER_ID"], "SALES")
     assert whole.rdd.getNumPartitions() == 2
     assert sorted(r.ORDER_ID for r in whole.collect()) == [1, 2, 3, 4]
 
