@@ -141,11 +141,12 @@ def lookup_table(items: DataFrame) -> DataFrame:
     cut = cut.withColumn("words", F.expr(f"slice(words, offset + 1, size * {BLOCK})"))
     found = with_windows(cut).select("item_id", "length", "size", "offset", "unchanged", F.explode_outer("windows").alias("w"))
     found = found.where("w.place = 0 and w.blocks = size").withColumn("known", F.col("w.print"))
+    found = found.withColumn("radius", F.when(F.col("unchanged"), 0).otherwise(RADIUS))
     flips = [0, *(1 << i for i in range(16))]
     keys = F.array(*(_key(F.col("size"), i, _field(F.col("known"), i).bitwiseXOR(F.lit(flip).cast("long")))
                      for i in range(FIELDS) for flip in flips))
     keys = F.when(F.col("unchanged"), F.slice(keys, 1, 1)).otherwise(keys)
-    return found.select("item_id", "length", "offset", "known", F.explode(keys).alias("key"))
+    return found.select("item_id", "length", "offset", "known", "radius", F.explode(keys).alias("key"))
 
 
 def anchor_table(items: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
     windows = cut.select(key, F.explode_outer("windows").alias("w")).select(
         key, w["place"].alias("place"), w["print"].alias("print"),
         F.explode(F.array(*(_key(w["blocks"], i, _field(w["print"], i)) for i in range(FIELDS)))).alias("key_"))
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("known"))) <= RADIUS
+    near = F.bit_count(F.col("print").bitwiseXOR(F.col("known"))) <= F.col("radius")
 
     def hits(joined: DataFrame, at: Column) -> DataFrame:
         start = F.greatest(at - F.col("offset") - SLACK, F.lit(0)).alias("first_word")

@@ -4,7 +4,8 @@ How many words a shingle has and what percentage two sets must share is up to th
 
 Two sets that are so alike must share one of the first tokens of each, whatever order all tokens
 are put in. Candidates are found by these prefixes under one order and must also share prefix
-tokens under two others before their whole sets are compared. All orders begin with shingles
+tokens under two others, as far as masks of these can tell, before their texts are read again and
+their whole sets compared. All orders begin with shingles
 that hold a rare word, so that boilerplate, which many documents share, comes last.
 
 Large groups of copies are not compared pair by pair. First every set meets a few sets of its
@@ -16,7 +17,6 @@ Links are so left out only between sets that are connected anyway.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +29,9 @@ WORD_SLOTS = 1 << 20  #: counters of words, which are hashed to them; fixed, so
 HUBS = 4  #: sets of a group that all others are compared with first
 PARTS = 256  #: parts that a set's tokens are dealt to; each part's byte tells whether it differs
 BLOCK = 1000  #: sets of a group, about, that one task compares with each other at once
+MASK = 256  #: bits of a mask of prefix tokens; masks without a common bit share no token
 ROW_SLOTS = 1 << 20  #: size of the filter that keeps the texts of other rows out of a join
-SLICE_BYTES = 1 << 21  #: text worked on at once
+SLICE_BYTES = 1 << 20  #: text worked on at once
 
 _MIX, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _BLANKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -140,9 +141,17 @@ def part_sums(tokens: np.ndarray) -> np.ndarray:
     return (np.bincount((tokens % np.uint64(PARTS)).astype(np.int64), weights, PARTS) % 256).astype(np.uint8)
 
 
+def prefix_masks(tokens: np.ndarray, rarest: np.ndarray, percent: int) -> bytes:
+    """Which bits the prefix tokens have under the second and the third order."""
+    bits = np.zeros((2, MASK), bool)
+    for row, order in zip(bits, (2, 3)):
+        row[(prefix(tokens, rarest, order, percent) % np.uint64(MASK)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
 def summarise(docs: DataFrame, levels, shingle: int, percent: int) -> DataFrame:
     """Per row of ``docs`` (row, doc_id, text): ``node``, which names its set, the set's size, its
-    prefix and its ``parts``."""
+    prefix, its ``parts`` and the ``masks`` of its prefixes under two more orders."""
 
     def run(batches):
         for batch in batches:
@@ -153,46 +162,55 @@ def summarise(docs: DataFrame, levels, shingle: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), part.column("doc_id"), pa.array(nodes.view(np.int64)),
                      pa.array([len(s) for s, _ in sets], pa.int64()), _lists([prefix(*s, 1, percent) for s in sets]),
-                     pa.array([part_sums(s).tobytes() for s, _ in sets], pa.binary())],
-                    names=["row", "doc_id", "node", "n_shingles", "prefix", "parts"])
+                     pa.array([part_sums(s).tobytes() for s, _ in sets], pa.binary()),
+                     pa.array([prefix_masks(*s, percent) for s in sets], pa.binary())],
+                    names=["row", "doc_id", "node", "n_shingles", "prefix", "parts", "masks"])
 
-    return docs.mapInArrow(run, "row long, doc_id long, node long, n_shingles long, prefix array<long>, parts binary")
+    return docs.mapInArrow(run, "row long, doc_id long, node long, n_shingles long, prefix array<long>, parts binary, masks binary")
 
 
-def whole_sets(docs: DataFrame, levels, shingle: int, percent: int) -> DataFrame:
-    """Per row of ``docs`` (node, text): all tokens, and the prefixes under two more orders."""
+def whole_sets(docs: DataFrame, shingle: int) -> DataFrame:
+    """Per row of ``docs`` (node, text): all tokens."""
 
     def run(batches):
         for batch in batches:
             for row, data, offsets in texts_in_slices(batch.column("text")):
-                sets = list(shingle_sets(data, offsets, levels.value, shingle))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").slice(row, len(sets)), _lists([s for s, _ in sets]),
-                     _lists([prefix(*s, 2, percent) for s in sets]), _lists([prefix(*s, 3, percent) for s in sets])],
-                    names=["node", "tokens", "second", "third"])
+                sets = [s for s, _ in shingle_sets(data, offsets, shingle=shingle)]
+                yield pa.RecordBatch.from_arrays([batch.column("node").slice(row, len(sets)), _lists(sets)], names=["node", "tokens"])
 
-    return docs.mapInArrow(run, "node long, tokens array<long>, second array<long>, third array<long>")
+    return docs.mapInArrow(run, "node long, tokens array<long>")
 
 
 def possible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sizes and parts allow a link. No link is lost here: linked sets
-    differ in few tokens, and so in no more parts."""
-    nodes = rows.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parts").alias("parts"))
-    left = nodes.select(F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("parts").alias("a_parts"))
-    right = nodes.select(F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("parts").alias("b_parts"))
+    """The ``pairs`` (a, b) whose sizes, parts and prefixes under all orders allow a link.
+
+    No link is lost here: linked sets differ in few tokens, and so in no more parts, and they share
+    a prefix token under any order, and so a bit of its mask.
+    """
+    nodes = rows.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parts").alias("parts"), F.first("masks").alias("masks"))
+    left, right = (nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("size", "parts", "masks"))) for side in "ab")
     joined = pairs.join(left, "a").join(right, "b").where(_similar_size(F.col("a_size"), F.col("b_size"), percent))
 
-    @F.pandas_udf("int")
-    def differing(left, right):
-        both = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, PARTS) for x in (left, right))
-        return pd.Series(np.not_equal(*both).sum(axis=1).astype(np.int32))
+    def fitting(batches):
+        for batch in batches:
+            if batch.num_rows:
+                sizes = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
+                yield batch.select(["a", "b"]).filter(pa.array(may_be_linked(
+                    *(np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                      for c in ("a_parts", "b_parts", "a_masks", "b_masks")), sizes, percent)))
+
+    return joined.mapInArrow(fitting, "a long, b long")
+
 
-    most = (F.col("a_size") + F.col("b_size")) * (100 - percent) / (100 + percent)
-    return joined.where(differing("a_parts", "b_parts") <= most + 1e-6).select("a", "b")
+def may_be_linked(a_parts, b_parts, a_masks, b_masks, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each row of the arrays, whether the summaries of two sets allow a link."""
+    fits = np.count_nonzero(a_parts != b_parts, axis=1) <= sizes * (100 - percent) / (100 + percent) + 1e-6
+    shared = (a_masks & b_masks).reshape(len(sizes), 2, -1)
+    return fits & shared.any(axis=2).all(axis=1)
 
 
-def alike(pairs: DataFrame, rows: DataFrame, docs: DataFrame, levels, shingle: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of sets that are linked: filters under further orders, then the whole sets.
+def alike(pairs: DataFrame, rows: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of sets that are linked, by their whole sets.
 
     Only the texts behind the pairs are read again. A filter of fixed size on the hashes of their
     rows keeps nearly all others from being shuffled.
@@ -202,14 +220,11 @@ def alike(pairs: DataFrame, rows: DataFrame, docs: DataFrame, levels, shingle: i
     slot = F.pmod("row", F.lit(ROW_SLOTS)).cast("int").alias("slot")
     texts = docs.withColumn("slot", slot).join(F.broadcast(chosen.select(slot).distinct()), "slot", "left_semi")
     texts = texts.select("row", "text").join(chosen, "row").dropDuplicates(["row"]).select("node", "text")
-    sets = staged(whole_sets(texts, levels, shingle, percent), "sets")
-    left = sets.select(F.col("node").alias("a"), *(F.col(c).alias(f"a_{c}") for c in ("tokens", "second", "third")))
-    right = sets.select(F.col("node").alias("b"), *(F.col(c).alias(f"b_{c}") for c in ("tokens", "second", "third")))
+    sets = staged(whole_sets(texts, shingle), "sets")
+    left, right = (sets.select(F.col("node").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in "ab")
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
     linked = shared * 100 >= (F.size("a_tokens") + F.size("b_tokens") - shared) * percent
-    return staged(pairs.join(left, "a").join(right, "b").where(
-        F.when(~F.arrays_overlap("a_second", "b_second"), False)
-        .when(~F.arrays_overlap("a_third", "b_third"), False).otherwise(linked)).select("a", "b"), "links")
+    return staged(pairs.join(left, "a").join(right, "b").where(linked).select("a", "b"), "links")
 
 
 def close_in_groups(rows: pa.Table, percent: int) -> pa.RecordBatch:
@@ -305,6 +320,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
                        F.col("text").cast("string").alias("text"))
     levels = spark.sparkContext.broadcast(word_levels(docs))
     rows = staged(summarise(docs, levels, shingle, percent), "summaries")
+    levels.unpersist()
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
         F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
     tokens = nodes.select("node", "size", F.explode("prefix").alias("token")).repartition("token")
@@ -317,7 +333,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
 
     first = shared.select(F.col("node").alias("a"), F.explode(F.array(*(f"hub{i}" for i in range(HUBS)))).alias("b"))
     first = staged(ordered(first), "pairs")
-    edges = alike(staged(possible(first, rows, percent), "possible"), rows, docs, levels, shingle, percent)
+    edges = alike(staged(possible(first, rows, percent), "possible"), rows, docs, shingle, percent)
     labels = components(edges)
     placed = shared.join(labels, "node", "left").select(
         "token", "node", "size", F.coalesce("component", "node").alias("component"))
@@ -328,7 +344,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     parts = rows.groupBy("node").agg(F.first("parts").alias("parts"))
     unconnected = staged(placed.join(mixed.select("token", "members"), "token"), "unconnected").join(parts, "node")
     rest = staged(possible_in_groups(unconnected, percent).join(first, ["a", "b"], "left_anti"), "possible")
-    labels = components(edges.unionByName(alike(rest, rows, docs, levels, shingle, percent)))
+    rest = staged(possible(rest, rows, percent), "possible")
+    labels = components(edges.unionByName(alike(rest, rows, docs, shingle, percent)))
     ids = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     ids = ids.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
