@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lakeloom.llm.shared import read_table, tokenizer_file, worker_state
 
 #: Parts up to which a word's ranks are scanned; words a worker remembers, and their length.
-SCANNED_PARTS, CACHED_WORDS, CACHED_LENGTH = 200, 300_000, 48
+SCANNED_PARTS, CACHED_WORDS, CACHED_LENGTH = 200, 150_000, 48
 NO_RANK = 1 << 60
 
 #: White space as the tokenizer's normaliser takes it; str.split also splits at U+001C-U+001F.
