@@ -19,13 +19,15 @@ _SCHEMAS: dict = {}
 
 
 def stream_files(spark: SparkSession, folder: str, table_file: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of a table: those in ``folder`` that match ``table_file``, be they
-    files of the table or folders that hold them."""
-    whole = spark.read.option("recursiveFileLookup", "true").parquet(f"{folder.rstrip('/')}/{table_file}")
-    reader = spark.readStream.schema(whole.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{table_file}")
+    """A stream of a table's Parquet files: those in the folder ``table_file``, or those in ``folder`` that it names or matches."""
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table_file}")
+    options = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
+    if "*" not in table_file and own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(own).isDirectory():
+        folder = own.toString()
+    else:
+        options["pathGlobFilter"] = table_file
+    schema = spark.read.options(**options).parquet(folder).schema
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 class FolderSource:

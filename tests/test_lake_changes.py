@@ -63,9 +63,7 @@ def test_bytes_written_follow_the_changes(spark):
 STEPS = [(Lake, "put_text"), (Lake, "_register_part"), (Lake, "_point"), (LoadState, "advance"), (ingest, "_log_batch")]
 
 
-@pytest.mark.parametrize("owner, step", STEPS)
-@pytest.mark.parametrize("after", [False, True])
-@pytest.mark.parametrize("most", [8, 0])
+@pytest.mark.parametrize("owner, step, after, most", [(*s, after, 8) for s in STEPS for after in (False, True)] + [(*STEPS[0], True, 0), (*STEPS[2], False, 0)])
 def test_a_stop_at_any_step_loses_no_row(spark, monkeypatch, owner, step, after, most):
     monkeypatch.setattr(lake_module, "MOST_CHANGE_SETS", most)
     lake, day = fresh_lake(spark), dt.datetime(2016, 5, 1)

@@ -144,3 +144,16 @@ def test_sample_rows_fixed_seed_independent_of_partitioning(spark):
     b = {r.k for r in sample_rows(df.repartition(13), 5, ["k"], seed=7).collect()}
     assert a == b and len(a) == 5
     assert len(sample_rows(df.limit(3), 5, ["k"]).collect()) == 3
+
+
+def test_times_that_a_zone_skips_keep_their_text(spark):
+    from lakeloom.functions.dates import format_ts
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = spark.sql("SELECT timestamp_ntz'2016-03-13 02:30:05' AS t UNION ALL SELECT NULL")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r[0] for r in rows.select(format_ts("t", "yyyy/MM/dd hh:mm:ss a")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {"2016/03/13 02:30:05 AM", None}

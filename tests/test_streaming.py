@@ -52,3 +52,13 @@ def test_invoice_counts_stream_restarts_without_double_counting(spark, tmp_path)
     exp = (invoices.groupBy("customer_id", F.extract(F.lit("YEAROFWEEK"), "invoice_date").cast("int").alias("y"),
                             F.weekofyear("invoice_date").alias("w")).count())
     assert rows_of([tuple(r) for r in got.collect()]) == rows_of([tuple(r) for r in exp.collect()])
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    invoices = spark.read.parquet(f"{data_dir(SF)}/invoice_headers.parquet")
+    invoices.repartition(3).write.parquet(str(tmp_path / "source/invoice_headers.parquet"))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before, lake = spark.conf.get(provider, None), fresh_lake(spark)
+    run_weekly_counts(spark, str(tmp_path / "source"), "invoice_headers.parquet", lake, "Sales", "counts", str(tmp_path / "ckpt"))
+    assert lake.read("Sales", "counts").agg(F.sum("invoice_count")).first()[0] == invoices.count()
+    assert spark.conf.get(provider, None) == before
