@@ -152,12 +152,14 @@ def lookup_table(items: DataFrame) -> DataFrame:
 def anchor_table(items: DataFrame) -> DataFrame:
     """The places of a few shingles of each of ``items``, one of which every match must hold.
 
-    The heaviest shingles are taken, just so many that a passage without them lacks too much.
+    The heaviest shingles are taken, just so many that a passage without them lacks too much. The
+    columns are those of ``lookup_table``; a shingle is its own fingerprint and key.
     """
     count = F.floor(F.size("shingles") * (1 - SIMILARITY) + 1e-9).cast("int") + 1
     placed = items.select("item_id", F.size("words").alias("length"), F.slice("shingles", F.lit(1), count)["h"].alias("anchors"),
                           F.posexplode(_shingles("words", F.size("words"))).alias("offset", "h"))
-    return placed.where(F.array_contains("anchors", F.col("h"))).drop("anchors")
+    return placed.where(F.array_contains("anchors", F.col("h"))).select(
+        "item_id", "length", "offset", F.col("h").alias("known"), F.lit(0).alias("radius"), F.col("h").alias("key"))
 
 
 def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
@@ -171,28 +173,26 @@ def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
     passes = max(1, math.ceil(table.count() / ITEMS_PER_PASS))
     short = table.where(F.col("part") < ALIGNED)
     runs = [r["n"] for r in short.select(F.least(F.size("words"), F.lit(SHINGLE)).alias("n")).distinct().collect()]
-    cut = with_windows(docs.select(key, word_hashes("text").alias("words"))).drop("words")
-    w = F.col("w")
+    cut = with_windows(docs.select(key, word_hashes("text").alias("words")))
+    looked_up = F.col("windows")
+    if runs:  # every word of the document begins a window of no block, whose print is a shingle
+        looked_up = F.concat(looked_up, *(F.transform(_shingles("words", F.lit(n)), lambda h, at: F.struct(
+            at.alias("place"), F.lit(0).alias("blocks"), h.alias("print"))) for n in runs))
     # An outer explode, because Spark checks the size of an inner one's array early, computing it twice.
-    windows = cut.select(key, F.explode_outer("windows").alias("w")).select(
-        key, w["place"].alias("place"), w["print"].alias("print"),
-        F.explode(F.array(*(_key(w["blocks"], i, _field(w["print"], i)) for i in range(FIELDS)))).alias("key_"))
+    w = F.col("w")
+    keys = F.array(*(_key(w["blocks"], i, _field(w["print"], i)) for i in range(FIELDS)))
+    windows = cut.select(key, F.explode_outer(looked_up).alias("w")).select(
+        key, (w["place"] * F.when(w["blocks"] > 0, BLOCK).otherwise(1)).alias("at"), w["print"].alias("print"),
+        F.explode(F.when(w["blocks"] > 0, keys).otherwise(F.array(w["print"]))).alias("key_"))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("known"))) <= F.col("radius")
-
-    def hits(joined: DataFrame, at: Column) -> DataFrame:
-        start = F.greatest(at - F.col("offset") - SLACK, F.lit(0)).alias("first_word")
-        return joined.select(key, "item_id", "length", start).distinct()
-
-    if runs:
-        placed = F.concat(*(F.transform(_shingles("words", F.lit(n)), lambda h, at: F.struct(at.alias("at"), h.alias("h"))) for n in runs))
-        spots = docs.select(key, word_hashes("text").alias("words")).select(key, F.explode_outer(placed).alias("s")).select(key, "s.*")
     found = None
     for nth in range(passes):
         chosen = F.pmod(F.xxhash64("item_id"), F.lit(passes)) == nth
-        known = F.broadcast(lookup_table(table.where(chosen)).withColumnRenamed("key", "key_"))
-        more = hits(windows.join(known, "key_").where(near), F.col("place") * BLOCK)
+        known = lookup_table(table.where(chosen))
         if runs:
-            more = more.unionByName(hits(spots.join(F.broadcast(anchor_table(short.where(chosen))), "h"), F.col("at")))
+            known = known.unionByName(anchor_table(short.where(chosen)))
+        more = windows.join(F.broadcast(known.withColumnRenamed("key", "key_")), "key_").where(near).select(
+            key, "item_id", "length", F.greatest(F.col("at") - F.col("offset") - SLACK, F.lit(0)).alias("first_word")).distinct()
         found = more if found is None else found.unionByName(more)
     found = staged(found, "matches")
     texts = with_maybe(docs.select(key, "text"), found, key).where("_maybe")
