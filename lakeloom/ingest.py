@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import ts_literal
-from lakeloom.lake import Lake, LoadState
+from lakeloom.lake import Lake, LoadState, quote_ident
 from lakeloom.operators.compare import table_changes
-from lakeloom.operators.merge import DuplicateKeyError
+from lakeloom.operators.merge import DuplicateKeyError, distinct_per_key
+from lakeloom.session import fresh_name
 from lakeloom.sources.catalog import HISTORY_MARKER, SYSTEM_SCHEMA, primary_keys, source_tables
 
 EDIT_COLUMN = "last_edited_when"
@@ -160,6 +161,68 @@ def bootstrap_schemas(source, lake: Lake, schemas: Sequence[str], exclude: str =
     return reduce(DataFrame.unionByName, reports)
 
 
+def load_available(source, lake: Lake, exclude: str = HISTORY_MARKER, edit_column: str = EDIT_COLUMN,
+                   parallel_tables: int = 4) -> DataFrame:
+    """Land every base table of every schema but the system's; one that can't be read doesn't stop the others.
+
+    Returns ``table_schema``, ``table_name``, ``status`` (``loaded`` or ``failed``) and ``rows_loaded``, NULL for a
+    failed table. Of such a table the lake keeps neither rows nor a mark; ``load_failures`` tells the cause. The
+    next run tries it again and leaves the tables that have landed as they are.
+    """
+    listed = primary_keys(source.catalog_tables(), source.catalog_key_columns(), exclude).collect()
+    plans = [TablePlan(r["table_schema"], r["table_name"], "BASE TABLE", list(r["key_columns"])) for r in listed]
+    for schema in {p.table_schema.lower(): p.table_schema for p in plans}.values():
+        lake.create_namespace(schema)
+        LoadState(lake, schema).ensure()
+
+    def land(plan: TablePlan):
+        """The mark to store for a table, or the error that kept it from landing."""
+        schema, name = plan.table_schema, plan.table_name
+        try:
+            if not lake.has_table(schema, name):
+                stored = lake.complete_versions(schema, name)
+                if stored:
+                    lake.register_version(schema, name, stored[-1])
+                else:
+                    lake.write(schema, name, source.read_whole(name, plan.key_columns, schema))
+            held = lake.read(schema, name)
+            plan.edit_column = _find_column(held.columns, edit_column)
+            return held.agg(F.max(plan.edit_column)).first()[0] if plan.mode == "incremental" else None
+        except Exception as error:  # whatever a source raises is this table's failure alone
+            lake.delete_old_versions(schema, name, keep=1)
+            _log_failure(lake, plan, error)
+            return error
+
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        found = list(zip(plans, pool.map(land, plans), strict=True))
+    for schema in sorted({p.table_schema for p in plans}):
+        state = LoadState(lake, schema)
+        known = {r["name"] for r in state.rows().where("highest_update_timestamp is not null").select(F.lower("table_name").alias("name")).distinct().collect()}
+        state.advance_many({p.table_name: mark for p, mark in found if p.table_schema == schema and not isinstance(mark, Exception)
+                            and p.table_name.lower() not in known})
+    columns = "table_schema string, table_name string, status string, rows_loaded bigint"
+    failed = lake.spark.createDataFrame([(p.table_schema, p.table_name, "failed", None) for p, e in found if isinstance(e, Exception)], columns)
+    loaded = [lake.read(p.table_schema, p.table_name).agg(F.count("*").alias("rows_loaded")).select(
+        F.lit(p.table_schema).alias("table_schema"), F.lit(p.table_name).alias("table_name"), F.lit("loaded").alias("status"), "rows_loaded")
+        for p, e in found if not isinstance(e, Exception)]
+    return reduce(DataFrame.unionByName, loaded, failed)
+
+
+def _log_failure(lake: Lake, plan: TablePlan, error: Exception) -> None:
+    at = dt.datetime.now(dt.timezone.utc)
+    record = {"table_schema": plan.table_schema, "table_name": plan.table_name, "failed_at": f"{at:%Y-%m-%d %H:%M:%S.%f}",
+              "cause": f"{type(error).__name__}: {error}"}
+    lake.put_text(f"{lake.root}/_failures/{at:%Y%m%dT%H%M%S%f}-{fresh_name('')}.json", json.dumps(record))
+
+
+def load_failures(lake: Lake) -> DataFrame:
+    """Every failure that ``load_available`` has logged: the table, the time (UTC) and the cause."""
+    records = [json.loads(text) for text in lake.read_texts(f"{lake.root}/_failures")]
+    rows = [(r["table_schema"], r["table_name"], r["failed_at"], r["cause"]) for r in records]
+    return lake.spark.createDataFrame(rows, "table_schema string, table_name string, failed_at string, cause string").withColumn(
+        "failed_at", F.col("failed_at").cast("timestamp_ntz"))
+
+
 def full_refresh(source, lake: Lake, schema: str, table: str, source_schema: str | None = None,
                  key_columns: Sequence[str] = ()) -> DataFrame:
     """Bring the lake copy up to a full read of the source; source deletes propagate.
@@ -214,7 +277,7 @@ def stage(lake: Lake, schema: str, table: str, df: DataFrame) -> DataFrame:
 def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_columns: Sequence[str],
                   edit_column: str = EDIT_COLUMN, lookback: dt.timedelta | None = None,
                   batch_id: int | None = None, mark=None, staged: bool = True,
-                  prechecked: bool = False, mark_is_newest: bool = False) -> BatchResult:
+                  prechecked: bool = False, mark_is_newest: bool = False, follow_columns: bool = False) -> BatchResult:
     """Upsert one change batch into the lake table by high-water mark.
 
     Candidates are rows with a non-NULL edit time strictly after the stored mark (minus
@@ -227,7 +290,8 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
     a mark the caller already holds. ``prechecked`` says the caller has already removed
     exact copies and verified that the batch has candidates and no conflicting rows, which
     saves that pass. ``mark_is_newest`` says that ``mark`` is the table's largest edit time, so
-    that it needn't be looked up if the batch has a later one.
+    that it needn't be looked up if the batch has a later one. ``follow_columns`` takes changes whose columns
+    differ from the table's (see ``with_kept_columns``); otherwise they raise.
     """
     state = LoadState(lake, schema)
     if mark is None:
@@ -235,9 +299,9 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
     since = mark - lookback if lookback else mark
     target = lake.read(schema, table)
     unknown = {c.lower() for c in changes.columns} - {c.lower() for c in target.columns}
-    if unknown:
+    if unknown and not follow_columns:
         raise ValueError(f"changes of {table} have columns that the lake table lacks: {sorted(unknown)}")
-    cand = (changes.select(*target.columns)
+    cand = ((changes if follow_columns else changes.select(*target.columns))
             .where(F.col(edit_column).isNotNull() & (F.col(edit_column) > ts_literal(since))))
     if not prechecked:
         cand = cand.dropDuplicates()
@@ -255,6 +319,8 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
             if batch_id is not None:
                 _log_batch(lake, schema, table, result)
             return result
+    if follow_columns:
+        cand = with_kept_columns(target, cand, keys)
     written = lake.upsert(schema, table, cand, keys, metrics=[F.count(F.lit(1)).alias("rows"), F.max(edit_column).alias("newest")])
     new_mark = written.metrics["newest"]
     if not (mark_is_newest and new_mark is not None and new_mark >= mark):
@@ -266,6 +332,36 @@ def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_c
     return result
 
 
+def with_kept_columns(held: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``changes`` with the columns of ``held`` that they lack, holding the values that the rows with their keys have there.
+
+    A source that dropped a column so leaves the stored values as they are. Columns that only the changes
+    have stay too; ``Lake.upsert`` adds them to the table.
+    """
+    brought = {c.lower() for c in changes.columns}
+    kept = [c for c in held.columns if c.lower() not in brought]
+    if not kept:
+        return changes
+    # Only the changed rows are shuffled: few changes are broadcast to the table.
+    values = held.select(*keys, *map(quote_ident, kept)).join(changes.select(*keys), list(keys), "left_semi")
+    return changes.join(values, list(keys), "left")
+
+
+def apply_extracts(lake: Lake, schema: str, table: str, extracts: Sequence[tuple[int, DataFrame]], keys: Sequence[str]) -> DataFrame:
+    """Upsert numbered extracts one after another, each with the columns that the source had at its time.
+
+    Every row of an extract counts, whatever its edit time; exact copies count once, and two different rows for a
+    key raise. The number of the last extract is stored with the table, so a job that
+    stopped goes on after it. Returns the table.
+    """
+    last = lake.note_of(schema, table)
+    for number, extract in sorted(extracts, key=lambda e: e[0]):
+        if last is None or number > last:
+            rows = with_kept_columns(lake.read(schema, table), distinct_per_key(extract, keys), keys)
+            lake.upsert(schema, table, rows, keys, note=number)
+    return lake.read(schema, table)
+
+
 def _keys_present(keys: Sequence[str]):
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
@@ -344,11 +440,14 @@ def replay_batches(lake: Lake, schema: str, table: str, changes: DataFrame, batc
 
 def incremental_load(source, lake: Lake, schema: str, plan: TablePlan,
                      lookback: dt.timedelta | None = None) -> BatchResult:
-    """One incremental pass over a source table: changes after the mark, read at the source."""
+    """One incremental pass over a source table: changes after the mark, read at the source.
+
+    Columns that the source has added or dropped since the last pass don't stop it.
+    """
     mark = LoadState(lake, schema).mark_of(plan.table_name)
     since = mark - lookback if lookback else mark
     changes = source.read_changed(plan.table_name, plan.edit_column, since, plan.table_schema)
-    return apply_changes(lake, schema, plan.table_name, changes, plan.key_columns, plan.edit_column, lookback)
+    return apply_changes(lake, schema, plan.table_name, changes, plan.key_columns, plan.edit_column, lookback, follow_columns=True)
 
 
 def load_schema(source, lake: Lake, schema: str, exclude: str = HISTORY_MARKER,

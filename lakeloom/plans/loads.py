@@ -20,6 +20,7 @@ from lakeloom.sources.files import FolderSource
 
 SOURCE_SCHEMA = "Sales"
 ALL_SCHEMAS = ("Sales", "Warehouse", "Application", "sys")
+HELD_SCHEMAS = ("Sales", "Warehouse", "Application")
 
 # CSV options under which text round-trips exactly: no trimming, NULL written as \N,
 # quotes doubled, records may span lines, timestamps keep their microseconds.
@@ -75,6 +76,25 @@ def bootstrap_load_schemas(spark: SparkSession, source_dir: str, schemas=ALL_SCH
     return ingest.bootstrap_schemas(FolderSource(spark, source_dir), fresh_lake(spark), list(schemas))
 
 
+def load_tolerating_failures(spark: SparkSession, source_dir: str, held=HELD_SCHEMAS) -> DataFrame:
+    """Load every schema that the source lists into one lake; tables that can't be read are logged and reported as failed.
+
+    The export holds the tables of the ``held`` schemas only.
+    """
+    return ingest.load_available(FolderSource(spark, source_dir, schemas=held), fresh_lake(spark))
+
+
+LOAD_TOLERATING_FAILURES_SQL = """
+WITH t AS (SELECT table_schema, table_name, lower(table_schema) IN ('sales', 'warehouse', 'application') AS held FROM catalog_tables
+  WHERE table_type = 'BASE TABLE' AND lower(table_schema) <> 'sys' AND NOT contains(lower(table_name), 'archive'))
+SELECT table_schema, table_name, CASE WHEN held THEN 'loaded' ELSE 'failed' END AS status, CASE WHEN held THEN CASE table_name
+  WHEN 'order_headers' THEN (SELECT count(*) FROM order_headers) WHEN 'order_lines' THEN (SELECT count(*) FROM order_lines)
+  WHEN 'invoice_headers' THEN (SELECT count(*) FROM invoice_headers) WHEN 'customer_accounts' THEN (SELECT count(*) FROM customer_accounts)
+  WHEN 'stock_items' THEN (SELECT count(*) FROM stock_items) WHEN 'staff' THEN (SELECT count(*) FROM staff) END END AS rows_loaded
+FROM t
+"""
+
+
 def ensure_load_state_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lake's load-state table after ensuring it twice: existing rows are kept untouched.
 
@@ -160,8 +180,8 @@ FROM order_lines
 """
 
 
-def partitioned_source_read(spark: SparkSession, source_dir: str, num_slices: int = 8) -> DataFrame:
-    """The order lines read as ``num_slices`` parallel key ranges of the line id."""
+def partitioned_source_read(spark: SparkSession, source_dir: str, num_slices: int | None = None) -> DataFrame:
+    """The order lines read as parallel key ranges of the line id, more of them for a larger table."""
     return (FolderSource(spark, source_dir).read_slices("order_lines", "order_line_id", num_slices)
             .select("order_line_id", "order_id", "stock_item_id", "quantity", "last_edited_when"))
 

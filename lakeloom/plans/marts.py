@@ -6,11 +6,13 @@ every reader sees the same rows and the same run-date stamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom import ingest
 from lakeloom.functions.dates import iso_week, iso_week_year
 from lakeloom.lake import Lake
+from lakeloom.operators.running import running_totals
 from lakeloom.plans.inputs import table
 from lakeloom.plans.workspace import fresh_lake
 
@@ -137,24 +139,29 @@ def replace_gold_with_new_columns(spark: SparkSession, source_dir: str) -> DataF
     return save_gold(lake, silver, by_year=True)
 
 
-def sales_lines(invoices: DataFrame, lines: DataFrame, customers: DataFrame, staff: DataFrame, items: DataFrame) -> DataFrame:
-    """Every line of an invoiced order with names and amounts; credit notes are left out.
+def line_amounts() -> tuple[Column, Column]:
+    """An order line's net amount and tax.
 
     Rounding the product of amount and percentage to a whole number rounds the tax to cents exactly.
     """
+    net = F.col("quantity") * F.col("unit_price")
+    return net.cast("decimal(38,2)"), (F.round(net * F.col("tax_rate"), 0) / 100).cast("decimal(38,2)")
+
+
+def sales_lines(invoices: DataFrame, lines: DataFrame, customers: DataFrame, staff: DataFrame, items: DataFrame) -> DataFrame:
+    """Every line of an invoiced order with names and amounts; credit notes are left out."""
     sold = invoices.where(~F.col("is_credit_note")).select(
         "invoice_id", "order_id", "invoice_date", "customer_id", "bill_to_customer_id", "salesperson_person_id")
     lines = lines.select("order_line_id", "order_id", "stock_item_id", "quantity", "unit_price", "tax_rate")
     people = staff.select(F.col("person_id").alias("salesperson_person_id"), F.col("full_name").alias("salesperson_name"))
-    net = F.col("quantity") * F.col("unit_price")
+    net, tax = line_amounts()
     return (sold.join(lines, "order_id")
             .join(items.select("stock_item_id", "stock_item_name"), "stock_item_id", "left")
             .join(people, "salesperson_person_id", "left")
             .join(customers.select("customer_id", "customer_name"), "customer_id", "left")
             .select("invoice_id", "order_line_id", "invoice_date", "customer_id", "customer_name", "bill_to_customer_id",
                     "salesperson_person_id", "salesperson_name", "stock_item_id", "stock_item_name", "quantity", "unit_price",
-                    net.cast("decimal(38,2)").alias("net_amount"),
-                    (F.round(net * F.col("tax_rate"), 0) / 100).cast("decimal(38,2)").alias("tax_amount")))
+                    net.alias("net_amount"), tax.alias("tax_amount")))
 
 
 def gold_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,3 +182,28 @@ LEFT JOIN customer_accounts c ON c.customer_id = i.customer_id
 LEFT JOIN staff p ON p.person_id = i.salesperson_person_id LEFT JOIN stock_items s ON s.stock_item_id = l.stock_item_id
 WHERE NOT i.is_credit_note
 """
+
+
+def account_sales_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every invoice with its amount and what its account has been billed up to it; credit notes are left out.
+
+    Lines are added up per order before they meet the invoices.
+    """
+    lake = fresh_lake(spark)
+    parts = [F.coalesce(F.sum(amount), F.lit(0)) for amount in line_amounts()]
+    amounts = table(spark, source_dir, "order_lines").groupBy("order_id").agg((parts[0] + parts[1]).alias("amount"))
+    invoices = table(spark, source_dir, "invoice_headers").where(~F.col("is_credit_note")).join(amounts, "order_id", "left").select(
+        "invoice_id", "bill_to_customer_id", "invoice_date", F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount"))
+    found = running_totals(invoices, ["bill_to_customer_id"], ["invoice_date", "invoice_id"], "amount",
+                           lambda df: ingest.stage(lake, MART_SCHEMA, "account_sales", df))
+    return found.select("invoice_id", "bill_to_customer_id", "invoice_date", F.col("place").cast("long").alias("entry_no"), "amount",
+                        F.col("total").cast("decimal(38,2)").alias("sales_to_date"))
+
+
+ACCOUNT_SALES_TO_DATE_SQL = f"""
+WITH s AS (SELECT invoice_id, sum(coalesce(net_amount, 0) + coalesce(tax_amount, 0)) AS amount FROM ({GOLD_SALES_LINES_SQL}) GROUP BY invoice_id),
+i AS (SELECT invoice_id, bill_to_customer_id, invoice_date, coalesce(amount, 0)::DECIMAL(38, 2) AS amount
+      FROM invoice_headers LEFT JOIN s USING (invoice_id) WHERE NOT is_credit_note)
+SELECT invoice_id, bill_to_customer_id, invoice_date, row_number() OVER w AS entry_no, amount, sum(amount) OVER w AS sales_to_date
+FROM i WINDOW w AS (PARTITION BY bill_to_customer_id ORDER BY invoice_date, invoice_id ROWS UNBOUNDED PRECEDING)
+"""

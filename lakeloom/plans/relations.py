@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom import ingest
 from lakeloom.functions.text import decimal_prefix
+from lakeloom.operators.chains import follow_chains
 from lakeloom.plans.inputs import table
+from lakeloom.plans.workspace import fresh_lake
 
 SMALL_ORDER_ID = 100
 
@@ -178,6 +181,29 @@ WHERE o.backorder_order_id IS NOT NULL
 """
 
 
+def backorder_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order with a back-order, and the order at the end of its chain of back-orders."""
+    orders, lake = _orders(spark, source_dir), fresh_lake(spark)
+    chains = follow_chains(orders, "order_id", "backorder_order_id", lambda df: ingest.stage(lake, "Sales", "backorder_chains", df))
+    ends = orders.where("picking_completed_when is not null").select(F.col("order_id").alias("last_id"), "picking_completed_when")
+    return chains.join(ends, (F.col("last") == F.col("last_id")) & (F.col("outcome") == "complete"), "left").select(
+        "order_id", F.col("last").alias("final_order_id"), F.col("links").cast("int").alias("link_count"), "outcome",
+        F.col("picking_completed_when").alias("completed_when"))
+
+
+BACKORDER_CHAINS_SQL = """
+WITH RECURSIVE c AS (
+  SELECT order_id, order_id AS at, backorder_order_id AS next, [order_id] AS seen FROM order_headers WHERE backorder_order_id IS NOT NULL
+  UNION ALL SELECT c.order_id, o.order_id, o.backorder_order_id, list_append(seen, o.order_id)
+  FROM c JOIN order_headers o ON o.order_id = c.next WHERE NOT list_contains(c.seen, c.next)),
+e AS (SELECT order_id, arg_max(c, len(seen)) AS c FROM c GROUP BY order_id),
+r AS (SELECT order_id, c, CASE WHEN c.next IS NULL THEN 'complete' WHEN list_contains(c.seen, c.next) THEN 'cycle' ELSE 'missing' END AS outcome FROM e)
+SELECT r.order_id, CASE WHEN outcome <> 'cycle' THEN c.at END AS final_order_id, CASE WHEN outcome <> 'cycle' THEN len(c.seen) - 1 END AS link_count,
+       outcome, CASE WHEN outcome = 'complete' THEN o.picking_completed_when END AS completed_when
+FROM r LEFT JOIN order_headers o ON o.order_id = r.c.at
+"""
+
+
 def invoice_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders matched to their invoices: invoiced, not invoiced, or invoice without an order.
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from lakeloom.functions.dates import ts_literal
 
 
+SLICE_BYTES, FEWEST_SLICES = 64 << 20, 8
+
 # Inferred schemas of single-file tables, keyed by path, format, size and modification time.
 _SCHEMAS: dict = {}
 
@@ -34,8 +36,10 @@ class FolderSource:
     rereads = True  #: a table can be read several times at little cost
 
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
-                 catalog_table: str = "catalog_tables", key_table: str = "catalog_key_columns"):
+                 catalog_table: str = "catalog_tables", key_table: str = "catalog_key_columns", schemas: Sequence[str] | None = None):
+        """``schemas`` are those whose tables the folder holds, in any case; by default it holds every table asked for."""
         self.spark = spark
+        self.schemas = None if schemas is None else {name.lower() for name in schemas}
         self.folder = folder.rstrip("/")
         self.fmt = fmt
         self.catalog_table = catalog_table
@@ -45,11 +49,13 @@ class FolderSource:
         return f"{self.folder}/{table}.{self.fmt}"
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
-        """The whole table. ``schema`` is accepted for symmetry with JDBC; files are named by table.
+        """The whole table. Files are named by table alone, so a ``schema`` that the folder doesn't hold raises.
 
         The file schema is inferred once per file version (path, size and modification
         time) and reused, which saves the inference job on every later read.
         """
+        if schema is not None and self.schemas is not None and schema.lower() not in self.schemas:
+            raise LookupError(f"{self.folder} holds no tables of schema {schema}")
         path = self.path(table)
         stamp = self._stamp(path)
         known = _SCHEMAS.get(stamp) if stamp else None
@@ -84,14 +90,20 @@ class FolderSource:
         """The first ``n`` rows; resolving the file's schema fails fast on a missing table."""
         return self.read(table, schema).limit(n)
 
-    def read_slices(self, table: str, column: str, num_slices: int, schema: str | None = None) -> DataFrame:
+    def read_slices(self, table: str, column: str, num_slices: int | None = None, schema: str | None = None) -> DataFrame:
         """The table as ``num_slices`` partitions, each one range of the key (NULL keys first).
 
+        By default there is a slice for every ``SLICE_BYTES`` of the table's files, and at least ``FEWEST_SLICES``.
         Files are read once, split across tasks as usual, then range-partitioned on the key:
         Spark samples the key for even boundaries whatever its gaps, so each row lands in
         exactly one slice and no slice scans the files again.
         """
-        return self.read(table, schema).repartitionByRange(num_slices, F.col(column).asc_nulls_first())
+        rows = self.read(table, schema)
+        if num_slices is None:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(table))
+            size = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+            num_slices = max(FEWEST_SLICES, -(-size // SLICE_BYTES))
+        return rows.repartitionByRange(num_slices, F.col(column).asc_nulls_first())
 
     def catalog_tables(self) -> DataFrame:
         return self.read(self.catalog_table)
