@@ -1,10 +1,10 @@
-"""Toxicity by the expressions and the letters of toxic and of ordinary documents.
+"""Toxicity by Kneser-Ney models of toxic and of ordinary documents.
 
-Sequences of up to three words are counted per class in a table that grows with the labelled
-texts. Sequences that it lacks tell nothing; there the letters decide, by two models. Each model is a Kneser-Ney model of the letters of words: the chance of a letter after the four
-before it, backing off to shorter contexts. The longest contexts are counted per class; short
-ones are shared, so that a rare expression, for which one class has no counts, is judged by what
-both know. A document's log-likelihoods under the two models are compared per letter.
+Each class has a model of words and one of letters. The word models give the chance of a word after
+the one before it, from counts of every pair of words in the labelled texts. The letter models give the chance of
+a letter after the four before it, and so judge words that no labelled text has. Long contexts are counted per
+class; the shortest are shared, so that a rare expression, for which one class has no counts, is
+judged by what both know. A document's log-likelihoods under the two classes are compared per word and per letter.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.shared import read_table, staged, with_maybe, worker_state
@@ -24,7 +24,7 @@ ORDER = 5  #: letters of the longest sequence counted
 SHARED_ORDER = 2  #: sequences up to this length have one count for both classes
 DISCOUNT = 0.75
 SLOTS = 1 << 20  #: counters; letter sequences are hashed to them, so the model has a fixed size
-SEQUENCE = 3  #: words of the longest sequence counted
+EDGE = 0  #: stands for both ends of a text among the hashes of its words
 CALIBRATION_ROWS = 50_000  #: labelled documents, about, that fit the final curve
 CACHED_WORDS = 600_000
 
@@ -150,45 +150,81 @@ def with_features(docs: DataFrame, counters: np.ndarray, key: str) -> DataFrame:
     return docs.mapInArrow(run, ", ".join([*rest, "features array<double>"]))
 
 
-def word_sequences(docs: DataFrame, *columns: str) -> DataFrame:
-    """The distinct sequences of up to ``SEQUENCE`` words of each text, as 64-bit hashes, with ``columns``.
+def word_hashes(text: str = "text") -> Column:
+    """The words of a text as 64-bit hashes after a mark, which stands for both ends of the text; empty without words."""
+    words = F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)(\w+)")), lambda w: F.xxhash64(w))
+    return F.when(F.size(words) > 0, F.concat(F.array(F.lit(EDGE)), words)).otherwise(F.array().cast("array<bigint>"))
 
-    A text without words has one row, whose ``sequence`` is null.
-    """
-    words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+)")), lambda w: F.xxhash64(w))
-    docs = docs.select(*columns, words.alias("_words"))
-
-    def runs(n: int):
-        return F.transform("_words", lambda w, i: F.when(i + n <= F.size("_words"), F.xxhash64(
-            w, *(F.get("_words", i + k) for k in range(1, n)))))
 
-    found = F.array_distinct(F.array_compact(F.concat(*(runs(n) for n in range(1, SEQUENCE + 1)))))
-    return docs.select(*columns, F.explode_outer(found).alias("sequence"))
+def word_pairs(words: str) -> Column:
+    """Every word with the one after it; the mark follows the last."""
+    return F.transform(words, lambda w, i: F.struct(w.alias("v"), F.coalesce(F.get(words, i + 1), F.lit(EDGE)).alias("w")))
 
 
-def count_sequences(labelled: DataFrame) -> DataFrame:
-    """Per word sequence of ``labelled`` (text, toxic, early): ``ratio``, the log ratio of its chance
-    to be in a toxic and in an ordinary text, and ``early_ratio``, the same over the early texts."""
-    toxic, early = F.col("toxic"), F.col("early").cast("int")
-    members = {"toxic": toxic, "ordinary": 1 - toxic, "early_toxic": toxic * early, "early_ordinary": (1 - toxic) * early}
-    totals = labelled.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(c) for c, n in members.items())).first()
-    counts = word_sequences(labelled, "toxic", "early").where("sequence is not null").groupBy("sequence").agg(
-        *(F.sum(n).alias(c) for c, n in members.items()))
+def word_models(labelled: DataFrame) -> DataFrame:
+    """What words and pairs of words tell, from ``labelled`` (text, toxic: 1 or 0, early: boolean).
 
-    def ratio(kind: str):
-        a, b = totals[f"{kind}toxic"] + 1, totals[f"{kind}ordinary"] + 1
-        return F.log((F.col(f"{kind}toxic") + a / (a + b)) / (F.col(f"{kind}ordinary") + b / (a + b))) - math.log(a / b)
+    Each class has a Kneser-Ney model of a word after the one before it. It backs off to the number of
+    different words that precede the word in the class, and from there to that number over both classes. A
+    pair is discounted by one, so a pair seen once counts only through what it adds to the shorter contexts.
 
-    return counts.select("sequence", ratio("").alias("ratio"), ratio("early_").alias("early_ratio"))
+    The log ratio of a text's likelihoods is a sum over its words and pairs: ``ratio`` is what a ``sequence``
+    (the hash of a word, or of a pair) adds to the estimate without it, and ``early_ratio`` the same in
+    models of the early texts. A word that no labelled text has is as likely in both classes and adds nothing.
+    """
+    kinds = {"": F.lit(1), "early_": F.col("early").cast("int")}
+    classes = {"toxic": F.col("toxic"), "ordinary": 1 - F.col("toxic")}
+    names = [f"{kind}{c}" for kind in kinds for c in classes]
+    rows = labelled.select(*((classes[c] * kinds[kind]).alias(f"{kind}{c}") for kind in kinds for c in classes), word_hashes().alias("words"))
+    pairs = staged(rows.select(*names, F.explode(word_pairs("words")).alias("pair")).groupBy("pair.v", "pair.w").agg(
+        *(F.sum(c).alias(c) for c in names)), "word-pairs")
+    after = pairs.groupBy(F.col("v").alias("word")).agg(
+        *(F.sum(c).alias(f"{c}_after") for c in names), *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in names))
+    before = pairs.groupBy(F.col("w").alias("word")).agg(
+        *(F.count_if(F.col(c) > 0).alias(f"{c}_before") for c in names),
+        *(F.count_if(F.col(f"{kind}toxic") + F.col(f"{kind}ordinary") > 0).alias(f"{kind}both") for kind in kinds))
+    words = staged(after.join(before, "word"), "words")
+    totals = words.agg(*(F.sum(f"{c}_before").alias(c) for c in names), *(F.count_if(F.col(f"{c}_before") > 0).alias(f"{c}_words") for c in names),
+                       *(F.sum(f"{kind}both").alias(f"{kind}both") for kind in kinds)).first()
+
+    def chance(c: str, kind: str) -> Column:
+        """Of a word in a class, whatever comes before it; a class without texts has the shared chance."""
+        shared = F.col(f"{kind}both") / float(totals[f"{kind}both"] or 1)
+        if not totals[c]:
+            return shared
+        return (F.greatest(F.col(f"{c}_before") - DISCOUNT, F.lit(0.0)) + DISCOUNT * totals[f"{c}_words"] * shared) / float(totals[c])
+
+    # What a context leaves to shorter ones; all of it if the class lacks the context.
+    left = {c: F.when(F.col(f"{c}_after") > 0, F.col(f"{c}_kinds") / F.col(f"{c}_after")).otherwise(1.0) for c in names}
+    known = words.select("word", *(F.col(f"{c}_after") for c in names), *(left[c].alias(f"{c}_left") for c in names),
+                         *(chance(f"{kind}{c}", kind).alias(f"{kind}{c}_chance") for kind in kinds for c in classes))
+
+    def log_ratio(kind: str, part: str) -> Column:
+        toxic, ordinary = F.col(f"{kind}toxic_{part}"), F.col(f"{kind}ordinary_{part}")
+        return F.when((toxic > 0) & (ordinary > 0), F.log(toxic / ordinary)).otherwise(0.0)
+
+    single = known.select(F.col("word").alias("sequence"), *((log_ratio(k, "left") + log_ratio(k, "chance")).alias(f"{k}ratio") for k in kinds))
+    first = known.select(F.col("word").alias("v"), *(c for c in known.columns if c.endswith(("_after", "_left"))))
+    second = known.select(F.col("word").alias("w"), *(c for c in known.columns if c.endswith("_chance")))
+    told = pairs.where(F.greatest("toxic", "ordinary") > 1).join(first, "v").join(second, "w")
+    told = told.select("*", *((F.greatest(F.col(c) - 1, F.lit(0)) / F.greatest(f"{c}_after", F.lit(1)) + F.col(f"{c}_left") * F.col(f"{c}_chance")
+                               ).alias(f"{c}_full") for c in names))
+    double = told.select(F.xxhash64("v", "w").alias("sequence"), *(
+        (log_ratio(k, "full") - log_ratio(k, "left") - log_ratio(k, "chance")).alias(f"{k}ratio") for k in kinds))
+    return single.unionByName(double)
 
 
 def with_sequences(found: DataFrame, docs: DataFrame, ratios: DataFrame, ratio: str) -> DataFrame:
-    """Append the mean ``ratio`` of the text's word sequences to the ``features`` of ``found``.
+    """Append the log ratio of the text's likelihoods per word, by ``ratio``, to the ``features`` of ``found``.
 
     ``found`` and ``docs`` have the hash of the text as ``_text``, so that equal texts share one value.
     """
-    means = word_sequences(docs, "_text").join(ratios.select("sequence", ratio), "sequence", "left").groupBy("_text").agg(
-        F.avg(F.coalesce(ratio, F.lit(0.0))).alias("_mean"))
+    rows = docs.select("_text", word_hashes().alias("words"))
+    pairs = F.transform(word_pairs("words"), lambda p: F.xxhash64(p["v"], p["w"]))
+    rows = rows.select("_text", F.explode(F.concat("words", pairs)).alias("sequence"))
+    # A text has as many pairs as words, so the sum per word is twice the mean over both.
+    means = rows.join(ratios.select("sequence", ratio), "sequence", "left").groupBy("_text").agg(
+        (2 * F.avg(F.coalesce(ratio, F.lit(0.0)))).alias("_mean"))
     joined = found.join(means, "_text", "left")
     return joined.withColumn("features", F.concat("features", F.array(F.coalesce("_mean", F.lit(0.0))))).drop("_text", "_mean")
 
@@ -219,7 +255,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     last = max(sizes, default=0)
     dated = labelled.withColumn("early", F.col("part") != last)
     counters, early = counter_tables(count_letters(dated))
-    ratios = staged(count_sequences(dated), "sequences")
+    ratios = staged(word_models(dated), "sequences")
     share = min(1.0, CALIBRATION_ROWS / max(sizes.get(last, 0), 1))
     chosen = labelled.where((F.col("part") == last) & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)))
     chosen = chosen.select("text", "toxic", F.xxhash64("text").alias("_text"))
