@@ -51,7 +51,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     whole = hashes.groupBy("conv").agg(F.max("nth").alias("n_turns"), F.max_by("prefix", "nth").alias("prefix"))
     lengths = whole.select("conv", "n_turns")
     earlier = hashes.join(lengths, "conv").where("nth < n_turns").select("prefix").distinct()
-    distinct = whole.groupBy("prefix").agg(F.min("conv").alias("conv"), F.max("n_turns").alias("n_turns"),
+    key = F.struct(F.col("conv").try_cast("decimal(38,0)").alias("number"), "conv")  # 9 comes before 10
+    distinct = whole.groupBy("prefix").agg(F.min(key)["conv"].alias("conv"), F.max("n_turns").alias("n_turns"),
                                            F.count("*").alias("copies"))
     return distinct.join(earlier, "prefix", "left_anti").drop("prefix")
 

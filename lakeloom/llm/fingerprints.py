@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeloom.llm.shared import read_table
 
 SHINGLE, SIZE = 5, 128
+SPACE = " \t\n\x0b\f\r"
 HASHES = float(1 << 63)  #: hashes are uniform from 0 to this
 
 
@@ -24,7 +25,7 @@ def with_sketch(df: DataFrame, text: str, sketch: str) -> DataFrame:
     or one without words has an empty sketch. An existing column of that name is replaced.
     """
     words, hashes = f"_{sketch}_words", f"_{sketch}_hashes"
-    df = df.withColumn(words, F.transform(F.split(F.trim(F.coalesce(F.col(text), F.lit(""))), r"\s+"), lambda w: F.xxhash64(w)))
+    df = df.withColumn(words, F.transform(F.split(F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE)), r"\s+"), lambda w: F.xxhash64(w)))
     last = F.greatest(F.size(words) - SHINGLE, F.lit(0))
 
     def shingle(at: Column) -> Column:

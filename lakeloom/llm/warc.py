@@ -1,7 +1,7 @@
 """Web archives: pages written as WARC records, and records read back in parallel.
 
 Archives are plain text files whose records end with two line breaks, so Spark's text source
-writes them, and reads them in splits cut at the record mark ``WARC/1.1``. A page may hold that
+writes them, and reads them in splits cut at the record mark ``WARC/1.``, which versions 1.0 and 1.1 share. A page may hold that
 mark itself. Each piece is therefore only a candidate: its header says where the next record
 starts, and a candidate is a record only if that chain leads to it from the start of its file.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.shared import read_table, staged, staging_path, with_maybe
 
-MARK, BREAK, END = "WARC/1.1\r\n", "\r\n", "\r\n\r\n"
+MARK, BREAK, END = "WARC/1.", "\r\n", "\r\n\r\n"
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 REVISIT_BYTES = 100  #: equal payloads below this size are stored again
 
 
@@ -44,9 +45,10 @@ def write_archive(pages: DataFrame, path: str) -> None:
         return F.coalesce(F.concat(F.lit(name + ": "), value.cast("string"), F.lit(BREAK)), F.lit(""))
 
     header = F.concat(
-        F.lit(MARK), field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        F.lit(f"{MARK}1{BREAK}"), field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "page_id", F.lit(">"))),
-        field("WARC-Target-URI", F.translate("url", BREAK, "  ")),
+        field("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        field("WARC-Profile", F.when(revisit, PROFILE)), field("WARC-Target-URI", F.translate("url", BREAK, "  ")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         field("WARC-Refers-To", F.concat(F.lit("<urn:page:"), "refers_to", F.lit(">"))),
         field("Payload-Length", F.octet_length("payload")), field("Content-Length", F.octet_length(body)), F.lit(BREAK))
@@ -132,7 +134,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def _rejoined(spark: SparkSession, files: list[str], cut: DataFrame) -> DataFrame:
     """Digests of the payloads that hold record marks themselves, put together from their pieces."""
     pieces = _placed(_pieces(spark, files), F.octet_length("value")).select("file", F.col("at").alias("piece"), "value")
-    parts = cut.join(pieces, "file").where("piece >= at and piece < next")
+    # Records don't overlap, so a piece can only belong to the last cut record that starts before it or with it.
+    upto = Window.partitionBy("file").orderBy("piece")
+    starts = cut.select("file", F.col("at").alias("piece"), F.struct("at", "next").alias("record"))
+    parts = pieces.join(starts, ["file", "piece"], "left").withColumn("record", F.last("record", ignorenulls=True).over(upto))
+    parts = parts.select("file", "piece", "value", "record.*").where("piece < next")
     whole = parts.groupBy("file", "at").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("piece", "value"))), lambda p: p["value"]), MARK).alias("value"))
     payload = F.expr(f"substring(value, instr(value, '\\r\\n\\r\\n') + {len(END)})")
