@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.shared import read_table, row_key, staged, with_maybe
+from lakeloom.llm.shared import beside_other_columns, read_table, row_key, staged, with_maybe
 
 BLOCK, FIELDS = 8, 4
 RADIUS = 7  #: bits in which prints may differ; an edited word moves about as many
@@ -207,9 +207,13 @@ def find_items(docs: DataFrame, items: DataFrame, key: str) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and others) without those that hold an item; all columns stay."""
-    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
-    found = staged(find_items(keyed, items, "_row").select("_row").distinct(), "contaminated")
-    return keyed.join(found, "_row", "left_anti").select(*docs.columns)
+
+    def clean(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_row", row_key("doc_id", "text"))
+        found = staged(find_items(keyed, items, "_row").select("_row").distinct(), "contaminated")
+        return keyed.join(found, "_row", "left_anti")
+
+    return beside_other_columns(docs, clean, "doc_id", "text")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

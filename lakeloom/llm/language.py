@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakeloom.llm.shared import read_table, worker_state
+from lakeloom.llm.shared import beside_other_columns, read_table, worker_state
 
 UNDETERMINED = "und"
 SIZES = (1, 2, 3)  #: lengths of the letter sequences
@@ -124,9 +125,18 @@ def predict_language(docs: DataFrame, model, text: str = "text") -> DataFrame:
                     pa.array([float(s[b]) if ok else 0.0 for s, b, ok in zip(shares, best, told, strict=True)]),
                 ], names=[*rest, "lang_pred", "lang_score"])
 
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields
-            if f.name not in ("lang_pred", "lang_score")]
-    return docs.mapInArrow(run, ", ".join([*kept, "lang_pred string, lang_score double"]))
+    kept = [f for f in docs.schema.fields if f.name not in ("lang_pred", "lang_score")]
+    return docs.mapInArrow(run, T.StructType(kept).add("lang_pred", "string").add("lang_score", "double"))
+
+
+def with_language(docs: DataFrame, model) -> DataFrame:
+    """``docs`` whose language can be told, with the predicted one as ``lang``; all other columns stay."""
+
+    def told(rows: DataFrame) -> DataFrame:
+        found = predict_language(rows, model)
+        return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred"))
+
+    return beside_other_columns(docs, told, "text", "lang")
 
 
 def held_out():

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.shared import read_table, staged
+from lakeloom.llm.shared import beside_other_columns, read_table, staged
 
 SHINGLE, PERCENT = 3, 90  #: words of a shingle and percentage shared, unless a caller says otherwise
 WORD_SLOTS = 1 << 20  #: counters of words, which are hashed to them; fixed, so the table can go to every task
@@ -359,14 +359,18 @@ def keep_first(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
     """``docs`` without near duplicates: of each component the row with the smallest doc_id stays.
 
     Of rows that share that id and are linked, one stays. Rows without shingles all stay, and so
-    do those without an id.
+    do those without an id. All columns stay.
     """
+    return beside_other_columns(docs, lambda rows: _first_of_each(rows, shingle, percent), "doc_id", "text")
+
+
+def _first_of_each(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     found = near_duplicates(docs, shingle, percent).where("n_shingles > 0 and doc_id is not null and doc_id = component_id")
     chosen = staged(found.groupBy("component").agg(F.min("row").alias("_row")).select("_row"), "kept")
     keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id"), F.col("text")))
     blank = F.coalesce(~F.col("text").rlike(r"[^ \t-\r]"), F.lit(True)) | F.col("doc_id").isNull()
     kept = keyed.where(~blank).dropDuplicates(["_row"]).join(chosen, "_row", "left_semi")
-    return kept.unionByName(keyed.where(blank)).select(*docs.columns)
+    return kept.unionByName(keyed.where(blank))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

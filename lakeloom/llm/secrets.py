@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.shared import read_table, row_key, staged
+from lakeloom.llm.shared import beside_other_columns, read_table, row_key, staged
 
 #: Kinds in the order in which spans with one start are listed; the last is found by its value.
 KINDS = ("assign", "access", "hex", "bare")
@@ -111,9 +111,11 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             return "".join(out) + text[at:]
         return texts.combine(spans, one)
 
-    keyed = docs.withColumn("_row", row_key("doc_id", "text")).join(live, "_row", "left")
-    return keyed.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(
-        masked("text", "_spans"))).select(*docs.columns)
+    def redacted(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_row", row_key("doc_id", "text")).join(live, "_row", "left")
+        return keyed.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked("text", "_spans")))
+
+    return beside_other_columns(docs, redacted, "doc_id", "text")
 
 
 def _listed(spans):

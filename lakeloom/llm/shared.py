@@ -8,6 +8,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.lake import quote_ident
 from lakeloom.session import checkpoint_root, fresh_name
 
 
@@ -40,6 +41,17 @@ def with_maybe(df: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
     return df.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left").drop("_slot")
 
 
+def beside_other_columns(docs: DataFrame, work, *used: str) -> DataFrame:
+    """The columns of ``docs`` for the rows that ``work`` returns when it is given only the columns ``used``.
+
+    The others travel in one struct, so that their names can't clash with those that ``work`` adds.
+    """
+    columns, others = docs.columns, [c for c in docs.columns if c not in used]
+    if others:
+        docs = docs.select(*used, F.struct(*map(quote_ident, others)).alias("_others"))
+    return work(docs).select(*(F.col("_others")[c].alias(c) if c in others else c for c in columns))
+
+
 def row_key(key: str, text: str):
     """Names a row by its id and text, so that rows without an id or with a repeated one stay apart."""
     return F.md5(F.concat_ws(" ", F.col(key).cast("string"), F.coalesce(F.col(text).cast("string"), F.lit(""))))
