@@ -20,8 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     The others get the predicted language, which replaces missing and wrong ones.
     """
     labelled = read_table(spark, folder, "documents").select("text", "lang")
-    found = language.predict_language(docs, language.learn_languages(labelled))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return language.with_language(docs, language.learn_languages(labelled))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask credentials that belong to few owners; every document stays."""
-    masked = secrets.redact_secrets(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return secrets.redact_secrets(docs).withColumns({"n_chars": F.length("text").cast("long")})
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
