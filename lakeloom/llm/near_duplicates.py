@@ -9,8 +9,10 @@ their whole sets compared. All orders begin with shingles
 that hold a rare word, so that boilerplate, which many documents share, comes last.
 
 Large groups of copies are not compared pair by pair. First every set meets a few sets of its
-group; what that leaves unconnected is then compared with all candidates outside its component,
-in blocks of bounded size, by short summaries that only pairs which may be linked pass.
+group, the same few for all tokens that the group shares. What that leaves unconnected is then
+compared with all candidates outside its component, in blocks of bounded size, by short summaries
+that only pairs which may be linked pass. Of these, each component first tries the closest; one
+link joins it to a whole group, so few pairs are left when all others are tried.
 Links are so left out only between sets that are connected anyway.
 """
 
@@ -22,12 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.shared import beside_other_columns, read_table, staged
+from lakeloom.llm.shared import beside_other_columns, read_table, staged, staged_meanwhile
 
 SHINGLE, PERCENT = 3, 90  #: words of a shingle and percentage shared, unless a caller says otherwise
 WORD_SLOTS = 1 << 20  #: counters of words, which are hashed to them; fixed, so the table can go to every task
 HUBS = 4  #: sets of a group that all others are compared with first
 PARTS = 256  #: parts that a set's tokens are dealt to; each part's byte tells whether it differs
+CLOSEST = 4  #: pairs that each component tries first among those that may link it to others
 BLOCK = 1000  #: sets of a group, about, that one task compares with each other at once
 MASK = 256  #: bits of a mask of prefix tokens; masks without a common bit share no token
 ROW_SLOTS = 1 << 20  #: size of the filter that keeps the texts of other rows out of a join
@@ -220,39 +223,55 @@ def alike(pairs: DataFrame, rows: DataFrame, docs: DataFrame, shingle: int, perc
     slot = F.pmod("row", F.lit(ROW_SLOTS)).cast("int").alias("slot")
     texts = docs.withColumn("slot", slot).join(F.broadcast(chosen.select(slot).distinct()), "slot", "left_semi")
     texts = texts.select("row", "text").join(chosen, "row").dropDuplicates(["row"]).select("node", "text")
-    sets = staged(whole_sets(texts, shingle), "sets")
-    left, right = (sets.select(F.col("node").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in "ab")
-    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    linked = shared * 100 >= (F.size("a_tokens") + F.size("b_tokens") - shared) * percent
-    return staged(pairs.join(left, "a").join(right, "b").where(linked).select("a", "b"), "links")
+    with staged_meanwhile(whole_sets(texts, shingle), "sets") as sets:
+        left, right = (sets.select(F.col("node").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in "ab")
+        shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
+        linked = shared * 100 >= (F.size("a_tokens") + F.size("b_tokens") - shared) * percent
+        return staged(pairs.join(left, "a").join(right, "b").where(linked).select("a", "b"), "links")
 
 
-def close_in_groups(rows: pa.Table, percent: int) -> pa.RecordBatch:
+def closest_of_each(owners: np.ndarray, apart: np.ndarray, closest: int) -> np.ndarray:
+    """Which pairs are among the ``closest`` ones, those least ``apart``, of their owner."""
+    order = np.lexsort((apart, owners))
+    owners = owners[order]
+    chosen = np.zeros(len(order), bool)
+    chosen[order[np.arange(len(order)) - np.searchsorted(owners, owners) < closest]] = True
+    return chosen
+
+
+def close_in_groups(rows: pa.Table, percent: int, closest: int | None = None) -> pa.RecordBatch:
     """The pairs of ``rows`` (sorted by key) that have the same key and may be linked.
 
     Each row meets the next one of its group, then the next but one, and so on; all groups at once.
+    With ``closest``, only so many pairs of each component are returned, those that differ least.
     """
     key, node, size, component, block, alone = (
         rows.column(c).to_numpy() for c in ("key", "node", "size", "component", "block", "alone"))
     parts = np.frombuffer(b"".join(rows.column("parts").to_pylist()), np.uint8).reshape(-1, PARTS)
     ends, at, step = np.searchsorted(key, key, side="right"), np.arange(len(key)), 1
-    found = [np.zeros((2, 0), np.int64)]
+    found = [np.zeros((3, 0), np.int64)]
     while len(at := at[at + step < ends[at]]):
         fits = (component[at] != component[at + step]) & (alone[at] | (block[at] != block[at + step]))
         a = at[fits & _similar_size(size[at], size[at + step], percent)]
         most = (size[a] + size[a + step]) * (100 - percent) / (100 + percent)
-        a = a[np.count_nonzero(parts[a] != parts[a + step], axis=1) <= most + 1e-6]
-        found.append(np.sort([node[a], node[a + step]], axis=0))
+        apart = np.count_nonzero(parts[a] != parts[a + step], axis=1)
+        near = apart <= most + 1e-6
+        found.append(np.stack([a[near], a[near] + step, apart[near]]))
         step += 1
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names=["a", "b"])
+    a, b, apart = np.concatenate(found, axis=1)
+    if closest:
+        chosen = closest_of_each(component[a], apart, closest) | closest_of_each(component[b], apart, closest)
+        a, b = a[chosen], b[chosen]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in np.sort([node[a], node[b]], axis=0)], names=["a", "b"])
 
 
-def possible_in_groups(members: DataFrame, percent: int = PERCENT) -> DataFrame:
+def possible_in_groups(members: DataFrame, percent: int = PERCENT, closest: int | None = None) -> DataFrame:
     """Pairs (a, b) of ``members`` of a group that lie in different components and may be linked.
 
     ``members`` holds token, members (how many the group has), node, size, component and parts.
     Groups of more than ``BLOCK`` sets are dealt to blocks, and each two blocks meet in a task of
-    their own, so that no task holds a whole group. Only possible pairs leave the tasks.
+    their own, so that no task holds a whole group. Only possible pairs leave the tasks, or with
+    ``closest`` about so many of each component.
     """
     blocks = F.ceil(F.col("members") / BLOCK)
     dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
@@ -271,9 +290,9 @@ def possible_in_groups(members: DataFrame, percent: int = PERCENT) -> DataFrame:
             keys = rows.column("key").to_numpy()
             last = int(np.searchsorted(keys, keys[-1]))
             rest = rows.slice(last)  # its group may go on in the next batch
-            yield close_in_groups(rows.slice(0, last), percent)
+            yield close_in_groups(rows.slice(0, last), percent, closest)
         if rest is not None:
-            yield close_in_groups(rest, percent)
+            yield close_in_groups(rest, percent, closest)
 
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long").distinct()
 
@@ -324,7 +343,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
         F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
     tokens = nodes.select("node", "size", F.explode("prefix").alias("token")).repartition("token")
-    hubs = [F.min_by("node", F.xxhash64("node", "token", F.lit(i))).alias(f"hub{i}") for i in range(HUBS)]
+    hubs = [F.min_by("node", F.xxhash64("node", F.lit(i))).alias(f"hub{i}") for i in range(HUBS)]
     groups = tokens.groupBy("token").agg(F.count("size").alias("members"), *hubs).where("members > 1")
     shared = staged(tokens.join(groups, "token"), "shared")
 
@@ -333,19 +352,22 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
 
     first = shared.select(F.col("node").alias("a"), F.explode(F.array(*(f"hub{i}" for i in range(HUBS)))).alias("b"))
     first = staged(ordered(first), "pairs")
-    edges = alike(staged(possible(first, rows, percent), "possible"), rows, docs, shingle, percent)
-    labels = components(edges)
-    placed = shared.join(labels, "node", "left").select(
-        "token", "node", "size", F.coalesce("component", "node").alias("component"))
-    # Tokens that the same sets have in their prefixes make the same group, which is compared once.
-    same = [F.count("node").alias("members"), *(F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"same{i}") for i in (0, 1))]
-    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), *same)
-    mixed = mixed.where("low < high").groupBy("members", "same0", "same1").agg(F.min("token").alias("token"))
+    labels = components(alike(staged(possible(first, rows, percent), "possible"), rows, docs, shingle, percent))
     parts = rows.groupBy("node").agg(F.first("parts").alias("parts"))
-    unconnected = staged(placed.join(mixed.select("token", "members"), "token"), "unconnected").join(parts, "node")
-    rest = staged(possible_in_groups(unconnected, percent).join(first, ["a", "b"], "left_anti"), "possible")
-    rest = staged(possible(rest, rows, percent), "possible")
-    labels = components(edges.unionByName(alike(rest, rows, docs, shingle, percent)))
+    unconnected, tried = shared, first
+    for closest in (CLOSEST, None):
+        placed = unconnected.select("token", "node", "size").join(labels, "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+        # Tokens that the same sets have in their prefixes make the same group, which is compared once.
+        same = [F.count("node").alias("members"), *(F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"same{i}") for i in (0, 1))]
+        mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), *same)
+        mixed = mixed.where("low < high").groupBy("members", "same0", "same1").agg(F.min("token").alias("token"))
+        unconnected = staged(placed.join(mixed.select("token", "members"), "token"), "unconnected")
+        rest = possible_in_groups(unconnected.join(parts, "node"), percent, closest)
+        rest = staged(rest.join(tried, ["a", "b"], "left_anti"), "possible")
+        links = alike(staged(possible(rest, rows, percent), "possible"), rows, docs, shingle, percent)
+        labels = components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+        tried = tried.unionByName(rest)
     ids = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     ids = ids.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))

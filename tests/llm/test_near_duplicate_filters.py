@@ -34,3 +34,30 @@ def test_each_further_order_rejects_pairs(order):
     assert near_duplicates.may_be_linked(parts, parts, a.reshape(1, -1), b.reshape(1, -1), sizes, 90).all()
     b[0, order] = 2
     assert not near_duplicates.may_be_linked(parts, parts, a.reshape(1, -1), b.reshape(1, -1), sizes, 90).any()
+
+
+def test_pairs_grow_with_the_number_of_near_copies_and_not_with_its_square(spark, monkeypatch):
+    rng, compared = np.random.default_rng(3), []
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for copy in range(200):
+        text = list(base)
+        for at in rng.integers(0, len(base), 3):
+            text[at] = f"edit{copy}x{at}"
+        texts.append((copy, " ".join(text)))
+    possible = near_duplicates.possible
+
+    def counted(pairs, rows, percent):
+        compared.append(pairs.count())
+        return possible(pairs, rows, percent)
+
+    monkeypatch.setattr(near_duplicates, "possible", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), shingle=3, percent=90)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert 0 < sum(compared) <= 20 * len(texts)
+
+
+def test_each_component_keeps_its_closest_pairs():
+    owners, apart = np.array([5, 7, 5, 7, 5, 9]), np.array([3, 1, 0, 2, 1, 8])
+    assert near_duplicates.closest_of_each(owners, apart, 1).tolist() == [False, True, True, False, False, True]
+    assert near_duplicates.closest_of_each(owners, apart, 2).tolist() == [False, True, True, True, True, True]
