@@ -12,18 +12,20 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.shared import read_table, staged, with_maybe, worker_state
+from lakeloom.llm.shared import read_table, staged, staged_meanwhile, with_maybe, worker_state
 
 ORDER = 5  #: letters of the longest sequence counted
 SHARED_ORDER = 2  #: sequences up to this length have one count for both classes
 DISCOUNT = 0.75
 SLOTS = 1 << 20  #: counters; letter sequences are hashed to them, so the model has a fixed size
+PAIR = 0x5DEECE66D1CE4E5B  #: keeps the hash of a pair apart from those of its words
 EDGE = 0  #: stands for both ends of a text among the hashes of its words
 CALIBRATION_ROWS = 50_000  #: labelled documents, about, that fit the final curve
 CACHED_WORDS = 600_000
@@ -32,75 +34,99 @@ WORD = r"\w+"
 _WORD = re.compile(WORD)
 _COLUMNS = ("toxic", "ordinary", "toxic_after", "ordinary_after", "toxic_kinds", "ordinary_kinds")
 _EARLY_COLUMNS = tuple(f"early_{c}" for c in _COLUMNS)
+CLASSES = ("toxic", "ordinary", "early_toxic", "early_ordinary")
+
+COMMON_WORDS = 250_000  #: words that pairs name by a small number on their way between tasks
+PAIRS_AT_ONCE = 2_000_000  #: pairs of words that a task counts together
+ROWS_AT_ONCE = 500  #: texts whose words are looked up or counted in one go
+FREQUENT = 2_000_000  #: words and pairs whose log ratios every task holds
+FILTER_BITS = 1 << 27  #: tells which other words and pairs have a log ratio
 
 
 def _slot(gram: str) -> int:
     return zlib.crc32(gram.encode()) % SLOTS
 
 
+class _WordSums(dict):
+    """Numbers words as they are met; ``sums`` has what ``of`` returns for each."""
+
+    def __init__(self, of):
+        self.of, self.sums = of, np.zeros((1 << 16, 4))
+
+    def __missing__(self, word: str) -> int:
+        row = len(self)
+        if row == len(self.sums):
+            self.sums = np.concatenate([self.sums, np.zeros_like(self.sums)])
+        self.sums[row] = self.of(word)
+        self[word] = row
+        return row
+
+
 class LetterModels:
     """Compares the two models word by word, from one table of hashed counters."""
 
     def __init__(self, counters: np.ndarray):
         self.counters = counters
         self.grams: dict[str, float] = {}
-        self.words: dict[str, tuple[float, float, float, int]] = {}
+        self.words = _WordSums(self._word)
 
     def _gram(self, gram: str) -> float:
         """Log ratio of the last letter's chance after the others: toxic to ordinary."""
         chance = [1 / 256, 1 / 256]
         for n in range(1, ORDER + 1):
-            seen, context = self.counters[_slot(gram[-n:])], self.counters[_slot(f"{gram[-n:-1]}|{n}")]
+            seen, context = self.counters[_slot(gram[-n:])].tolist(), self.counters[_slot(f"{gram[-n:-1]}|{n}")].tolist()
             for k in (0, 1):
                 if n <= SHARED_ORDER:
-                    count, after, kinds = (float(seen[0]) + seen[1], float(context[2]) + context[3],
-                                           float(context[4]) + context[5])
+                    count, after, kinds = seen[0] + seen[1], context[2] + context[3], context[4] + context[5]
                 else:
-                    count, after, kinds = float(seen[k]), float(context[2 + k]), float(context[4 + k])
+                    count, after, kinds = seen[k], context[2 + k], context[4 + k]
                 if after:
                     chance[k] = (max(count - DISCOUNT, 0) + DISCOUNT * kinds * chance[k]) / after
         return math.log(max(chance[0], 1e-12) / max(chance[1], 1e-12))
 
     def _word(self, word: str) -> tuple[float, float, float, int]:
-        padded, total, above, far = " " * (ORDER - 1) + word + " ", 0.0, 0.0, 0.0
+        padded, grams = " " * (ORDER - 1) + word + " ", self.grams
+        ratios = []
         for at in range(len(word) + 1):
             gram = padded[at:at + ORDER]
-            ratio = self.grams.get(gram)
-            if ratio is None:
-                ratio = self.grams[gram] = self._gram(gram)
-            total += ratio
-            above += max(ratio - 1, 0)
-            far += max(ratio - 2, 0)
-        return total, above, far, len(word) + 1
+            if gram not in grams:
+                grams[gram] = self._gram(gram)
+            ratios.append(grams[gram])
+        high = [r - 1 for r in ratios if r > 1]
+        return sum(ratios), sum(high), sum(r - 1 for r in high if r > 1), len(ratios)
 
     def features(self, text: str) -> tuple[float, float, float]:
         """Per letter of the text: the log ratio, and its parts above one and above two."""
-        if len(self.words) > CACHED_WORDS or len(self.grams) > CACHED_WORDS:
-            self.words, self.grams = {}, {}
-        known = self.words
+        if len(self.words) > CACHED_WORDS:
+            self.words = _WordSums(self._word)
+        if len(self.grams) > CACHED_WORDS:
+            self.grams = {}
         words = _WORD.findall(text.lower())
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
         if not words:
             return 0.0, 0.0, 0.0
-        total, above, far, letters = map(sum, zip(*map(known.__getitem__, words), strict=True))
+        rows = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        total, above, far, letters = self.words.sums[rows].sum(axis=0).tolist()
         return total / letters, above / letters, far / letters
 
 
-def count_letters(docs: DataFrame) -> DataFrame:
-    """Hashed counters of the letter sequences of ``docs`` (text, toxic: 1 or 0, early: boolean).
-
-    Words are counted before they are cut into letters. Sequences of ``ORDER`` letters count how
-    often they occur, shorter ones how many letters come before them. The result has at most
-    ``SLOTS`` rows, however many documents there are. Each counter comes twice, over all documents
-    and over the early ones, so that both models need only one shuffle of the words.
-    """
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` of ``docs`` (text, toxic: 1 or 0, early: boolean) occurs per class, in all and in the early ones."""
     members = {"toxic": F.col("toxic"), "ordinary": 1 - F.col("toxic")}
     members |= {f"early_{c}": F.when(F.col("early"), n).otherwise(0) for c, n in members.items()}
     # An outer explode, because Spark checks the size of an inner one's array early, computing it twice.
     words = docs.select(*(n.alias(c) for c, n in members.items()), F.explode_outer(
         F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+)"))).alias("word"))
-    words = words.where("word is not null").groupBy("word").agg(*(F.sum(c).cast("double").alias(c) for c in members))
+    return words.where("word is not null").groupBy("word").agg(*(F.sum(c).alias(c) for c in members))
+
+
+def count_letters(words: DataFrame) -> DataFrame:
+    """Hashed counters of the letter sequences of ``words``, as ``count_words`` returns them.
+
+    Sequences of ``ORDER`` letters count how often they occur, shorter ones how many letters come
+    before them. The result has at most ``SLOTS`` rows, however many words there are. Each counter
+    comes twice, over all documents and over the early ones.
+    """
+    words, members = words.select("word", *(F.col(c).cast("double").alias(c) for c in CLASSES)), CLASSES
     padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
     grams = words.select(
         F.explode(F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
@@ -151,19 +177,150 @@ def with_features(docs: DataFrame, counters: np.ndarray, key: str) -> DataFrame:
 
 
 def word_hashes(text: str = "text") -> Column:
-    """The words of a text as 64-bit hashes after a mark, which stands for both ends of the text; empty without words."""
-    words = F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)(\w+)")), lambda w: F.xxhash64(w))
-    return F.when(F.size(words) > 0, F.concat(F.array(F.lit(EDGE)), words)).otherwise(F.array().cast("array<bigint>"))
+    """The words of a text as 64-bit hashes."""
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)(\w+)")), lambda w: F.xxhash64(w))
+
+
+def _few_rows(batches):
+    """The same rows in smaller batches, because arrays of every word take more room than the texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
+def with_following(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word of some texts, the one after it, and how many pairs each text has.
+
+    A mark comes before the first and after the last word; a text without words has no pairs.
+    """
+    sizes = words.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    v = np.insert(words.flatten().to_numpy(zero_copy_only=False), starts, EDGE)
+    return v, np.append(v[1:], EDGE)[:len(v)], sizes + (sizes > 0)  # the mark before a text also ends the one before
+
+
+def pair_hash(v: str, w: str) -> Column:
+    """Names a pair by the hashes of its words; the first is turned by a bit, so that their order counts."""
+    turned = F.shiftleft(v, 1).bitwiseOR(F.shiftrightunsigned(v, 63))
+    return turned.bitwiseXOR(F.col(w)).bitwiseXOR(F.lit(PAIR))
 
 
-def word_pairs(words: str) -> Column:
-    """Every word with the one after it; the mark follows the last."""
-    return F.transform(words, lambda w, i: F.struct(w.alias("v"), F.coalesce(F.get(words, i + 1), F.lit(EDGE)).alias("w")))
+def pair_hashes(v: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """``pair_hash`` of arrays."""
+    turned = v.view(np.uint64)
+    return ((turned << np.uint64(1)) | (turned >> np.uint64(63))).view(np.int64) ^ w ^ PAIR
 
 
-def word_models(labelled: DataFrame) -> DataFrame:
+def most_frequent(counts: DataFrame, key: str, most: int) -> Column:
+    """A condition that at most ``most`` rows of ``counts`` (``key``: a hash, n) meet, those with the largest ``n``.
+
+    It is found without sorting them: rows are counted by steps of ``n``, each divided by the hash.
+    """
+    step = F.floor(F.log2("n") * 16).cast("int") * 16 + F.pmod(key, F.lit(16)).cast("int")
+    steps = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # some thousands at most
+    kept = [r["step"] for r, total in zip(steps, accumulate(r["count"] for r in steps)) if total <= most]
+    return step >= min(kept) if kept else F.lit(False)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers in few bytes if most are small: their first bytes lie together, then their second ones."""
+    return zlib.compress(np.ascontiguousarray(numbers.reshape(-1, 1).view(np.uint8).T).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _add_up(keys: tuple[np.ndarray, ...], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different keys in order, the first array being the main one, and the sums of their counts."""
+    order = np.lexsort(keys[::-1])
+    keys = [k[order] for k in keys]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    starts = np.flatnonzero(new)
+    return [k[starts] for k in keys], np.add.reduceat(counts[order], starts, axis=0) if len(starts) else counts
+
+
+def _numbered(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The place in ``common`` (sorted) of every hash that it has; other hashes stay."""
+    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+    return np.where(common[at] == hashes, at, hashes)
+
+
+def count_pairs(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+    """Count every word with the one after it in ``texts`` (toxic: 1 or 0, early: boolean, words: ``word_hashes``).
+
+    Tasks count their own pairs and pack them for the tasks that add them up, each one of ``parts``
+    shares of all pairs. ``common``, the sorted hashes of frequent words, makes them small. Two kinds of rows result:
+
+    * pairs ``v``, ``w`` that a class has more than once, with their counts in the ``CLASSES``;
+    * words ``v`` (``w`` is null), with what one share tells: how often the word comes first in a pair
+      (``_after``), in how many different pairs it comes first (``_kinds``) and second (``_before``; in any class: ``both``).
+
+    ``common`` is true if the row's words are among the frequent ones.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    def packed(found: list[tuple]) -> pa.RecordBatch:
+        v, w, kind = map(np.concatenate, zip(*found))
+        v, w = _numbered(v, shared.value), _numbered(w, shared.value)
+        mixed = (v.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + w.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+        part = ((mixed >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
+        (part, v, w), counts = _add_up((part, v, w), np.eye(4, dtype=np.int64)[kind])
+        rows = []
+        for at in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
+            rows.append((int(part[at[0]]), _pack(np.diff(v[at], prepend=0)), _pack(w[at]), _pack(counts[at].T.ravel())))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
+                                          names=["part", "v", "w", "counts"])
+
+    def count(batches):
+        found, size = [], 0
+        for batch in _few_rows(batches):
+            v, w, sizes = with_following(batch.column("words"))
+            if not len(v):
+                continue
+            late = 1 - batch.column("early").cast(pa.int32()).to_numpy()
+            found.append((v, w, np.repeat(1 - batch.column("toxic").to_numpy() + 2 * late, sizes)))
+            size += len(v)
+            if size >= PAIRS_AT_ONCE:
+                yield packed(found)
+                found, size = [], 0
+        if found:
+            yield packed(found)
+
+    def add(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        v = np.concatenate([np.cumsum(_unpack(r["v"])) for r in rows])
+        w = np.concatenate([_unpack(r["w"]) for r in rows])
+        (v, w), n = _add_up((v, w), np.concatenate([_unpack(r["counts"]).reshape(4, -1).T for r in rows]))
+        # So far, texts that aren't early were counted apart.
+        n = np.stack([n[:, 0] + n[:, 2], n[:, 1] + n[:, 3], n[:, 0], n[:, 1]], axis=1)
+        has = (n > 0).astype(np.int64)
+        both = np.stack([has[:, 0] | has[:, 1], has[:, 2] | has[:, 3]], axis=1)
+        (first,), after = _add_up((v,), np.hstack([n, has, np.zeros((len(v), 6), np.int64)]))
+        (second,), before = _add_up((w,), np.hstack([np.zeros((len(v), 8), np.int64), has, both]))
+        (word,), told = _add_up((np.concatenate([first, second]),), np.concatenate([after, before]))
+        again = n[:, :2].max(axis=1) > 1
+        v, w, n = v[again], w[again], n[again]
+        numbered = [(x >= 0) & (x < len(shared.value)) for x in (v, w, word)]
+        hashes = [np.where(own, shared.value[np.where(own, x, 0)], x) for own, x in zip(numbered, (v, w, word))]
+        none, no_words = pa.nulls(len(word), pa.int64()), pa.nulls(len(v), pa.int64())
+        columns = [pa.chunked_array([hashes[0], hashes[2]]), pa.chunked_array([pa.array(hashes[1]), none]),
+                   pa.chunked_array([numbered[0] & numbered[1], numbered[2]])]
+        columns += [pa.chunked_array([pa.array(c), none]) for c in n.T]
+        columns += [pa.chunked_array([no_words, pa.array(c)]) for c in told.T]
+        return pa.table(columns, names=["v", "w", "common", *names])
+
+    names = [*CLASSES, *(f"{c}_{what}" for what in ("after", "kinds", "before") for c in CLASSES), "both", "early_both"]
+    counted = texts.select("toxic", "early", "words").mapInArrow(count, "part int, v binary, w binary, counts binary")
+    return counted.groupBy("part").applyInArrow(add, ", ".join(["v long, w long, common boolean", *(f"{c} long" for c in names)]))
+
+
+def word_models(labelled: DataFrame, words: DataFrame | None = None) -> DataFrame:
     """What words and pairs of words tell, from ``labelled`` (text, toxic: 1 or 0, early: boolean).
 
+    ``words`` are the texts' words as ``count_words`` returns them; without it they are counted here.
+
     Each class has a Kneser-Ney model of a word after the one before it. It backs off to the number of
     different words that precede the word in the class, and from there to that number over both classes. A
     pair is discounted by one, so a pair seen once counts only through what it adds to the shorter contexts.
@@ -171,19 +328,22 @@ def word_models(labelled: DataFrame) -> DataFrame:
     The log ratio of a text's likelihoods is a sum over its words and pairs: ``ratio`` is what a ``sequence``
     (the hash of a word, or of a pair) adds to the estimate without it, and ``early_ratio`` the same in
     models of the early texts. A word that no labelled text has is as likely in both classes and adds nothing.
+    ``n`` is how often the sequence occurs.
     """
-    kinds = {"": F.lit(1), "early_": F.col("early").cast("int")}
-    classes = {"toxic": F.col("toxic"), "ordinary": 1 - F.col("toxic")}
-    names = [f"{kind}{c}" for kind in kinds for c in classes]
-    rows = labelled.select(*((classes[c] * kinds[kind]).alias(f"{kind}{c}") for kind in kinds for c in classes), word_hashes().alias("words"))
-    pairs = staged(rows.select(*names, F.explode(word_pairs("words")).alias("pair")).groupBy("pair.v", "pair.w").agg(
-        *(F.sum(c).alias(c) for c in names)), "word-pairs")
-    after = pairs.groupBy(F.col("v").alias("word")).agg(
-        *(F.sum(c).alias(f"{c}_after") for c in names), *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in names))
-    before = pairs.groupBy(F.col("w").alias("word")).agg(
-        *(F.count_if(F.col(c) > 0).alias(f"{c}_before") for c in names),
-        *(F.count_if(F.col(f"{kind}toxic") + F.col(f"{kind}ordinary") > 0).alias(f"{kind}both") for kind in kinds))
-    words = staged(after.join(before, "word"), "words")
+    sizes = (count_words(labelled) if words is None else words).select(F.xxhash64("word").alias("word"), (F.col("toxic") + F.col("ordinary")).alias("n"))
+    common = sizes.where(most_frequent(sizes, "word", COMMON_WORDS)).select("word").toArrow().column("word").to_numpy()
+    common = np.unique(np.append(common, EDGE))  # sorted
+    parts = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // PAIRS_AT_ONCE
+    with staged_meanwhile(count_pairs(labelled.select("toxic", "early", word_hashes().alias("words")), common, parts), "word-pairs") as found:
+        return staged(_log_ratios(found), "sequences")
+
+
+def _log_ratios(found: DataFrame) -> DataFrame:
+    """The result of ``word_models`` from that of ``count_pairs``."""
+    kinds, classes, names = ("", "early_"), ("toxic", "ordinary"), CLASSES
+    pairs = found.where("w is not null").select("v", "w", "common", *names)
+    words = staged(found.where("w is null").groupBy(F.col("v").alias("word")).agg(
+        F.bool_or("common").alias("common"), *(F.sum(c).alias(c) for c in found.columns if c not in ("v", "w", "common", *names))), "words")
     totals = words.agg(*(F.sum(f"{c}_before").alias(c) for c in names), *(F.count_if(F.col(f"{c}_before") > 0).alias(f"{c}_words") for c in names),
                        *(F.sum(f"{kind}both").alias(f"{kind}both") for kind in kinds)).first()
 
@@ -196,35 +356,74 @@ def word_models(labelled: DataFrame) -> DataFrame:
 
     # What a context leaves to shorter ones; all of it if the class lacks the context.
     left = {c: F.when(F.col(f"{c}_after") > 0, F.col(f"{c}_kinds") / F.col(f"{c}_after")).otherwise(1.0) for c in names}
-    known = words.select("word", *(F.col(f"{c}_after") for c in names), *(left[c].alias(f"{c}_left") for c in names),
+    known = words.select("word", "common", (F.col("toxic_after") + F.col("ordinary_after")).alias("n"), *(F.col(f"{c}_after") for c in names), *(left[c].alias(f"{c}_left") for c in names),
                          *(chance(f"{kind}{c}", kind).alias(f"{kind}{c}_chance") for kind in kinds for c in classes))
 
     def log_ratio(kind: str, part: str) -> Column:
         toxic, ordinary = F.col(f"{kind}toxic_{part}"), F.col(f"{kind}ordinary_{part}")
         return F.when((toxic > 0) & (ordinary > 0), F.log(toxic / ordinary)).otherwise(0.0)
 
-    single = known.select(F.col("word").alias("sequence"), *((log_ratio(k, "left") + log_ratio(k, "chance")).alias(f"{k}ratio") for k in kinds))
-    first = known.select(F.col("word").alias("v"), *(c for c in known.columns if c.endswith(("_after", "_left"))))
-    second = known.select(F.col("word").alias("w"), *(c for c in known.columns if c.endswith("_chance")))
-    told = pairs.where(F.greatest("toxic", "ordinary") > 1).join(first, "v").join(second, "w")
+    single = known.select(F.col("word").alias("sequence"), "n", *((log_ratio(k, "left") + log_ratio(k, "chance")).alias(f"{k}ratio") for k in kinds))
+    first = known.select(F.col("word").alias("v"), "common", *(c for c in known.columns if c.endswith(("_after", "_left"))))
+    second = known.select(F.col("word").alias("w"), "common", *(c for c in known.columns if c.endswith("_chance")))
+    # Most pairs are of common words, and find both in a small table that every task gets.
+    near = [F.broadcast(t.where("common").drop("common")) for t in (first, second)]
+    far = [t.drop("common") for t in (first, second)]
+    told = pairs.where("common").join(near[0], "v").join(near[1], "w").unionByName(
+        pairs.where("not common").join(far[0], "v").join(far[1], "w"))
     told = told.select("*", *((F.greatest(F.col(c) - 1, F.lit(0)) / F.greatest(f"{c}_after", F.lit(1)) + F.col(f"{c}_left") * F.col(f"{c}_chance")
                                ).alias(f"{c}_full") for c in names))
-    double = told.select(F.xxhash64("v", "w").alias("sequence"), *(
+    double = told.select(pair_hash("v", "w").alias("sequence"), (F.col("toxic") + F.col("ordinary")).alias("n"), *(
         (log_ratio(k, "full") - log_ratio(k, "left") - log_ratio(k, "chance")).alias(f"{k}ratio") for k in kinds))
     return single.unionByName(double)
 
 
+def _filter_of(sequences: DataFrame) -> np.ndarray:
+    """A table of ``FILTER_BITS`` bits, in 64-bit numbers; those of ``sequences`` are set."""
+    bit = F.pmod("sequence", F.lit(FILTER_BITS))
+    found = sequences.groupBy(F.floor(bit / 64).cast("int").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(sequence, 64) as int))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return bits
+
+
 def with_sequences(found: DataFrame, docs: DataFrame, ratios: DataFrame, ratio: str) -> DataFrame:
     """Append the log ratio of the text's likelihoods per word, by ``ratio``, to the ``features`` of ``found``.
 
     ``found`` and ``docs`` have the hash of the text as ``_text``, so that equal texts share one value.
+    Every task holds the ratios of the most frequent words and pairs. Only what may have another
+    ratio is joined to it.
     """
-    rows = docs.select("_text", word_hashes().alias("words"))
-    pairs = F.transform(word_pairs("words"), lambda p: F.xxhash64(p["v"], p["w"]))
-    rows = rows.select("_text", F.explode(F.concat("words", pairs)).alias("sequence"))
-    # A text has as many pairs as words, so the sum per word is twice the mean over both.
-    means = rows.join(ratios.select("sequence", ratio), "sequence", "left").groupBy("_text").agg(
-        (2 * F.avg(F.coalesce(ratio, F.lit(0.0)))).alias("_mean"))
+    frequent = most_frequent(ratios, "sequence", FREQUENT)
+    table, others = ratios.where(frequent).select("sequence", ratio).toArrow(), ratios.where(~frequent).select("sequence", ratio)
+    order = np.argsort(table.column("sequence").to_numpy())
+    held = [table.column(c).to_numpy()[order] for c in ("sequence", ratio)]
+    shared = docs.sparkSession.sparkContext.broadcast((*held, _filter_of(others)))
+
+    def look_up(batches):
+        sequences, values, bits = shared.value
+        for batch in _few_rows(batches):
+            texts, (v, w, sizes) = batch.column("_text").to_numpy(), with_following(batch.column("words"))
+            row, sums, rare = np.repeat(np.arange(len(texts)), sizes), np.zeros(len(texts)), []
+            for asked in (v, pair_hashes(v, w)):
+                at = np.searchsorted(sequences, asked)
+                at[at == len(sequences)] = 0
+                hit = sequences[at] == asked if len(sequences) else np.zeros(len(asked), dtype=bool)
+                sums += np.bincount(row[hit], values[at[hit]], len(texts))
+                bit = asked & (FILTER_BITS - 1)
+                maybe = ~hit & ((bits[bit >> 6] >> (bit & 63)) & 1 == 1)
+                rare.append((texts[row[maybe]], asked[maybe]))
+            # A row for each text, which no sequence matches, and one for each rare sequence.
+            yield pa.RecordBatch.from_arrays([pa.array(texts), pa.array(texts), pa.array(sums), pa.array(sizes, pa.int32())], names=names)
+            for text, sequence in rare:
+                yield pa.RecordBatch.from_arrays([pa.array(text), pa.array(sequence), pa.array(np.zeros(len(text))),
+                                                  pa.array(np.zeros(len(text), np.int32))], names=names)
+
+    names = ["_text", "sequence", "_sum", "_words"]
+    rows = docs.select("_text", word_hashes().alias("words")).mapInArrow(look_up, "_text long, sequence long, _sum double, _words int")
+    value = F.when(F.col("_words") > 0, F.col("_sum")).otherwise(F.coalesce(ratio, F.lit(0.0)))
+    means = rows.join(others, "sequence", "left").groupBy("_text").agg((F.sum(value) / F.nullif(F.sum("_words"), F.lit(0))).alias("_mean"))
     joined = found.join(means, "_text", "left")
     return joined.withColumn("features", F.concat("features", F.array(F.coalesce("_mean", F.lit(0.0))))).drop("_text", "_mean")
 
@@ -254,8 +453,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     sizes = {r["part"]: r["n"] for r in labelled.groupBy("part").agg(F.count("*").alias("n")).collect()}
     last = max(sizes, default=0)
     dated = labelled.withColumn("early", F.col("part") != last)
-    counters, early = counter_tables(count_letters(dated))
-    ratios = staged(word_models(dated), "sequences")
+    with staged_meanwhile(count_words(dated), "counted-words") as words:
+        counters, early = counter_tables(count_letters(words))
+        ratios = word_models(dated, words)
     share = min(1.0, CALIBRATION_ROWS / max(sizes.get(last, 0), 1))
     chosen = labelled.where((F.col("part") == last) & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)))
     chosen = chosen.select("text", "toxic", F.xxhash64("text").alias("_text"))
@@ -275,7 +475,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     part = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).cast("int")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where("toxic is not null")
     labelled = with_maybe(docs, labels, "doc_id").where("_maybe").join(labels, "doc_id")
-    labelled = staged(labelled.select("text", "toxic", part.alias("part")).where("part != 0"),
-                      "labelled")
-    scored = score_toxicity(docs.withColumn("held_out", part == 0), labelled)
+    labelled = labelled.select("text", "toxic", part.alias("part")).where("part != 0")
+    with staged_meanwhile(labelled, "labelled") as labelled:
+        scored = score_toxicity(docs.withColumn("held_out", part == 0), labelled)
     return scored.select("doc_id", "held_out", "score", "predicted")

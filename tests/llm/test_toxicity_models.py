@@ -48,3 +48,28 @@ def test_word_models_equal_a_plain_statement(spark, ratio):
     for row in scored:
         expected = likelihood(row.text, counts[1], both, known) - likelihood(row.text, counts[0], both, known)
         assert row.features[0] == pytest.approx(expected), row.text
+
+
+@pytest.mark.parametrize("held", [0, 6])
+def test_rare_words_and_pairs_count_like_frequent_ones(spark, monkeypatch, held):
+    labelled = spark.createDataFrame(TEXTS * 3, "text string, toxic int, early boolean")
+    docs = spark.createDataFrame([(t,) for t in [*QUESTIONS, "", None, "you fool"]], "text string").withColumn("_text", F.xxhash64("text"))
+    found = docs.withColumn("features", F.array().cast("array<double>"))
+
+    def scores():
+        rows = toxicity.with_sequences(found, docs, toxicity.word_models(labelled), "ratio").collect()
+        return sorted((r.text or "", r.features[0]) for r in rows)
+
+    expected = scores()
+    for limit, value in {"COMMON_WORDS": held, "FREQUENT": held, "PAIRS_AT_ONCE": 7}.items():
+        monkeypatch.setattr(toxicity, limit, value)
+    for (text, score), (same, other) in zip(scores(), expected, strict=True):
+        assert text == same and score == pytest.approx(other)
+
+
+def test_scoring_makes_no_row_of_every_word(spark):
+    labelled = spark.createDataFrame(TEXTS, "text string, toxic int, early boolean")
+    docs = spark.createDataFrame([(t,) for t in QUESTIONS], "text string").withColumn("_text", F.xxhash64("text"))
+    found = docs.withColumn("features", F.array().cast("array<double>"))
+    scored = toxicity.with_sequences(found, docs, toxicity.word_models(labelled), "ratio")
+    assert "Generate" not in scored._jdf.queryExecution().optimizedPlan().toString()
