@@ -1,8 +1,11 @@
 """The word models of toxicity against a plain statement of the same chances."""
 
 import math
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +76,34 @@ def test_scoring_makes_no_row_of_every_word(spark):
     found = docs.withColumn("features", F.array().cast("array<double>"))
     scored = toxicity.with_sequences(found, docs, toxicity.word_models(labelled), "ratio")
     assert "Generate" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_counting_pairs_takes_little_room():
+    rng, n = np.random.default_rng(1), 200_000
+    words = rng.integers(-2**63, 2**63 - 1, 20_000)  # made-up hashes of words
+    common = np.unique(words[:5_000])
+    v, w, kind = words[rng.integers(0, len(words), n)], words[rng.integers(0, len(words), n)], rng.integers(0, 4, n).astype(np.int8)
+    expected = Counter(zip(v.tolist(), w.tolist()))
+    tracemalloc.start()
+    try:
+        packed = pa.Table.from_batches([toxicity._packed([(v, w, kind)], common, 1)])
+        counting = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        added = toxicity._added(packed, common)
+        adding = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counting < 150 * n and adding < 300 * n
+    # A pair is kept if a class has it more than once.
+    pairs = {(r["v"], r["w"]): r["toxic"] + r["ordinary"] for r in added.to_pylist() if r["w"] is not None}
+    assert pairs and all(expected[pair] == count for pair, count in pairs.items())
+
+
+def test_each_scoring_uses_its_own_letter_models(spark):
+    docs = spark.createDataFrame([("you fool",)], "text string").coalesce(1)
+    plain = np.zeros((toxicity.SLOTS, 6), np.float32)
+    told = plain.copy()
+    told[toxicity._slot("  f")], told[toxicity._slot("  |3")] = [9, 0, 0, 0, 0, 0], [0, 0, 10, 10, 1, 1]  # toxic words begin with f
+    nothing, something = (toxicity.with_features(docs, spark.sparkContext.broadcast(c)) for c in (plain, told))
+    assert nothing.first().features == [0, 0, 0]
+    assert something.first().features[0] > 0
