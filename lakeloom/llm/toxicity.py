@@ -407,15 +407,21 @@ def _log_ratios(found: DataFrame) -> DataFrame:
 
 
 def _filter_of(sequences: DataFrame) -> np.ndarray:
-    """A table of ``FILTER_BITS`` bits, in 64-bit numbers; those of ``sequences`` are set."""
+    """A table of ``FILTER_BITS`` bits, in 64-bit numbers; two bits of one number are set for each of ``sequences``."""
     bit = F.pmod("sequence", F.lit(FILTER_BITS))
-    found = sequences.groupBy(F.floor(bit / 64).cast("int").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(pmod(sequence, 64) as int))")).alias("bits")).toArrow()
+    found = sequences.groupBy(F.floor(bit / 64).cast("int").alias("at")).agg(F.bit_or(F.expr(
+        "shiftleft(1L, cast(pmod(sequence, 64) as int)) | shiftleft(1L, cast(shiftrightunsigned(sequence, 58) as int))")).alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
     return bits
 
 
+def _may_have(bits: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Whether ``_filter_of`` found each of ``asked``; true for a few others too."""
+    found = bits[(asked & (FILTER_BITS - 1)) >> 6]
+    return (found >> (asked & 63)) & (found >> ((asked >> 58) & 63)) & 1 == 1
+
+
 def _first_places(hashes: np.ndarray) -> np.ndarray:
     """Where those with the same first bits begin in sorted ``hashes``."""
     return np.searchsorted(hashes, np.arange(-1 << (FIRST_BITS - 1), 1 << (FIRST_BITS - 1)) << (64 - FIRST_BITS)).astype(np.int32)
@@ -431,49 +437,69 @@ def _places(hashes: np.ndarray, first: np.ndarray, asked: np.ndarray) -> np.ndar
     return at
 
 
-def hold_ratios(ratios: DataFrame, ratio: str) -> tuple[Broadcast, DataFrame]:
-    """The ``ratio`` of the most frequent words and pairs, for every task to hold, and the table of the others."""
+def split_sequences(ratios: DataFrame) -> tuple[Column, Broadcast]:
+    """A condition for the words and pairs whose ratios every task holds, and the filter of the others. Both suit any ratio."""
     frequent = most_frequent(ratios, "sequence", FREQUENT)
-    others = ratios.where(~frequent).select("sequence", ratio)
-    bits, table = _filter_of(others), ratios.where(frequent).select("sequence", ratio).toArrow()
+    return frequent, ratios.sparkSession.sparkContext.broadcast(_filter_of(ratios.where(~frequent)))
+
+
+def hold_ratios(ratios: DataFrame, ratio: str, split: tuple[Column, Broadcast]) -> tuple[Broadcast, Broadcast, DataFrame]:
+    """The ``ratio`` of the most frequent words and pairs, for every task to hold, and the filter and table of the others.
+
+    ``split`` comes from ``split_sequences``; who needs several ratios finds it once.
+    """
+    frequent, bits = split
+    others, table = ratios.where(~frequent).select("sequence", ratio), ratios.where(frequent).select("sequence", ratio).toArrow()
     order = np.argsort(table.column("sequence").to_numpy())
     held = [np.append(table.column(c).to_numpy()[order], end) for c, end in (("sequence", np.iinfo(np.int64).max), (ratio, 0.0))]
     del table, order  # large
-    return ratios.sparkSession.sparkContext.broadcast((*held, _first_places(held[0]), bits)), others
+    return ratios.sparkSession.sparkContext.broadcast((*held, _first_places(held[0]))), bits, others
 
 
-def with_sequences(found: DataFrame, docs: DataFrame, ratios: DataFrame, ratio: str, held: tuple[Broadcast, DataFrame] | None = None) -> DataFrame:
+_LOOKED_UP = {"_text": "long", "sequence": "long", "_times": "int", "_sum": "double", "_words": "int"}
+
+
+def _looked_up(batch: pa.RecordBatch, sequences: np.ndarray, values: np.ndarray, first: np.ndarray, bits: np.ndarray):
+    """A row for each text of ``batch`` (_text, words), with its words and the sum of the ratios that the task holds.
+
+    Another follows for each sequence of the text that may have another ratio, with how many times it occurs
+    there: what is rare elsewhere often comes several times in one text.
+    """
+    def rows(*columns):
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(c).cast(kind) for c, kind in zip(columns, kinds, strict=True)], names=[*_LOOKED_UP])
+
+    texts, (v, w, sizes) = batch.column("_text").to_numpy(), with_following(batch.column("words"))
+    row, sums, rare = np.repeat(np.arange(len(texts)), sizes), np.zeros(len(texts)), []
+    for asked in (v, pair_hashes(v, w)):
+        at = _places(sequences, first, asked)
+        hit = sequences[at] == asked
+        sums += np.bincount(row, np.where(hit, values[at], 0.0), len(texts))
+        missed = np.flatnonzero(~hit)
+        maybe = missed[_may_have(bits, asked[missed])]
+        rare.append(_add_up((texts[row[maybe]], asked[maybe]), [np.ones(len(maybe), np.int64)]))
+    yield rows(texts, texts, np.zeros(len(texts), np.int32), sums, sizes)
+    for (text, sequence), (times,) in rare:
+        yield rows(text, sequence, times, np.zeros(len(text)), np.zeros(len(text), np.int32))
+
+
+def with_sequences(found: DataFrame, docs: DataFrame, ratios: DataFrame, ratio: str, held: tuple[Broadcast, Broadcast, DataFrame] | None = None) -> DataFrame:
     """Append the log ratio of the text's likelihoods per word, by ``ratio``, to the ``features`` of ``found``.
 
     ``found`` and ``docs`` have the hash of the text as ``_text``, so that equal texts share one value.
     Every task holds the ratios of the most frequent words and pairs. Only what may have another
     ratio is joined to it. A caller that wants to free what tasks hold passes it as ``held``, from ``hold_ratios``.
     """
-    shared, others = held or hold_ratios(ratios, ratio)
+    shared, bits, others = held or hold_ratios(ratios, ratio, split_sequences(ratios))
 
     def look_up(batches):
-        sequences, values, first, bits = shared.value
         for batch in _few_rows(batches):
-            texts, (v, w, sizes) = batch.column("_text").to_numpy(), with_following(batch.column("words"))
-            row, sums, rare = np.repeat(np.arange(len(texts)), sizes), np.zeros(len(texts)), []
-            for asked in (v, pair_hashes(v, w)):
-                at = _places(sequences, first, asked)
-                hit = sequences[at] == asked
-                sums += np.bincount(row, np.where(hit, values[at], 0.0), len(texts))
-                missed = np.flatnonzero(~hit)
-                bit = asked[missed] & (FILTER_BITS - 1)
-                maybe = missed[(bits[bit >> 6] >> (bit & 63)) & 1 == 1]
-                rare.append((texts[row[maybe]], asked[maybe]))
-            # A row for each text, which no sequence matches, and one for each rare sequence.
-            yield pa.RecordBatch.from_arrays([pa.array(texts), pa.array(texts), pa.array(sums), pa.array(sizes, pa.int32())], names=names)
-            for text, sequence in rare:
-                yield pa.RecordBatch.from_arrays([pa.array(text), pa.array(sequence), pa.array(np.zeros(len(text))),
-                                                  pa.array(np.zeros(len(text), np.int32))], names=names)
-
-    names = ["_text", "sequence", "_sum", "_words"]
-    rows = docs.select("_text", word_hashes().alias("words")).mapInArrow(look_up, "_text long, sequence long, _sum double, _words int")
-    value = F.when(F.col("_words") > 0, F.col("_sum")).otherwise(F.coalesce(ratio, F.lit(0.0)))
-    means = rows.join(others, "sequence", "left").groupBy("_text").agg((F.sum(value) / F.nullif(F.sum("_words"), F.lit(0))).alias("_mean"))
+            yield from _looked_up(batch, *shared.value, bits.value)
+
+    rows = docs.select("_text", word_hashes().alias("words")).mapInArrow(look_up, ", ".join(f"{c} {kind}" for c, kind in _LOOKED_UP.items()))
+    known = rows.join(others, "sequence", "left").where((F.col("_words") > 0) | F.col(ratio).isNotNull())
+    value = F.col("_sum") + F.col("_times") * F.coalesce(ratio, F.lit(0.0))
+    means = known.groupBy("_text").agg((F.sum(value) / F.nullif(F.sum("_words"), F.lit(0))).alias("_mean"))
     joined = found.join(means, "_text", "left")
     return joined.withColumn("features", F.concat("features", F.array(F.coalesce("_mean", F.lit(0.0))))).drop("_text", "_mean")
 
@@ -509,14 +535,15 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     share = min(1.0, CALIBRATION_ROWS / max(sizes.get(last, 0), 1))
     chosen = labelled.where((F.col("part") == last) & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)))
     chosen = chosen.select("text", "toxic", F.xxhash64("text").alias("_text"))
-    held = hold_ratios(ratios, "early_ratio")
+    split = split_sequences(ratios)
+    held = hold_ratios(ratios, "early_ratio", split)
     seen = with_sequences(with_features(chosen, early), chosen, ratios, "early_ratio", held).toArrow()
     for shared in (early, held[0]):  # nothing needs them any more, and every executor has a copy
         shared.destroy()
     rows = np.array(seen.column("features").to_pylist(), dtype=float).reshape(-1, 4)
     weights, offset = fit_curve(rows, seen.column("toxic").to_numpy().astype(float))
     docs = docs.withColumn("_text", F.xxhash64("text"))
-    found = with_sequences(with_features(docs, counters), docs, ratios, "ratio")
+    found = with_sequences(with_features(docs, counters), docs, ratios, "ratio", hold_ratios(ratios, "ratio", split))
     value = sum((F.col("features")[i] * float(w) for i, w in enumerate(weights)), F.lit(offset))
     scored = found.withColumn("score", 1 / (1 + F.exp(-value)))
     return scored.drop("features").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

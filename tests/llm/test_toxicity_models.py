@@ -70,6 +70,26 @@ def test_rare_words_and_pairs_count_like_frequent_ones(spark, monkeypatch, held)
         assert text == same and score == pytest.approx(other)
 
 
+def test_a_rare_word_is_looked_up_once_for_each_text(spark):
+    ratios = spark.createDataFrame([(n, 1, 0.5) for n in (11, -12, 2**62)], "sequence long, n long, ratio double")
+    bits = toxicity._filter_of(ratios)
+    none = np.array([np.iinfo(np.int64).max]), np.zeros(1), np.zeros(1 << toxicity.FIRST_BITS, np.int32)  # nothing is held
+    batch = pa.RecordBatch.from_pydict({"_text": [1, 2, 3, 4], "words": [[11, 11, -12, 11], [-12, 2**62], [], None]})
+    rows = [r for b in toxicity._looked_up(batch, *none, bits) for r in b.to_pylist()]
+    assert [(r["_text"], r["_words"]) for r in rows if not r["_times"]] == [(1, 5), (2, 3), (3, 0), (4, 0)]
+    found = {(r["_text"], r["sequence"]): r["_times"] for r in rows if r["sequence"] in (11, -12, 2**62)}
+    assert found == {(1, 11): 3, (1, -12): 1, (2, -12): 1, (2, 2**62): 1}
+    assert len({(r["_text"], r["sequence"]) for r in rows}) == len(rows)
+
+
+def test_scores_find_the_rare_sequences_once(spark, monkeypatch):
+    calls, find = [], toxicity._filter_of
+    monkeypatch.setattr(toxicity, "_filter_of", lambda sequences: calls.append(1) or find(sequences))
+    labelled = spark.createDataFrame([(t, k, int(early)) for t, k, early in TEXTS], "text string, toxic int, part int")
+    assert toxicity.score_toxicity(labelled.select("text"), labelled).count() == len(TEXTS)
+    assert len(calls) == 1
+
+
 def test_scoring_makes_no_row_of_every_word(spark):
     labelled = spark.createDataFrame(TEXTS, "text string, toxic int, early boolean")
     docs = spark.createDataFrame([(t,) for t in QUESTIONS], "text string").withColumn("_text", F.xxhash64("text"))
