@@ -40,6 +40,7 @@ _COUNTED = (*CLASSES, *(f"{c}_{what}" for what in ("after", "kinds", "before") f
 
 COMMON_WORDS = 250_000  #: words that pairs name by a small number on their way between tasks
 PAIRS_AT_ONCE = 2_000_000  #: pairs of words that a task counts together
+OWN_SHARE = PAIRS_AT_ONCE // 200  #: a word that occurs more often has its pairs dealt to all tasks
 ROWS_AT_ONCE = 500  #: texts whose words are looked up or counted in one go
 FREQUENT = 2_000_000  #: words and pairs whose log ratios every task holds
 FIRST_BITS = 20  #: of a hash, that tell about where it is among sorted ones
@@ -259,6 +260,17 @@ def _add_up(keys: tuple[np.ndarray, ...], counts) -> tuple[list[np.ndarray], np.
     return [k[starts] for k in keys], sums
 
 
+def _by_rarer(v: np.ndarray, w: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of numbered words, what decides on its share: the rarer word alone, unless that is frequent too.
+
+    So few shares have anything to tell about a word, and none gets all pairs of a frequent one.
+    """
+    often = [np.where((x >= 0) & (x < len(times)), times[np.clip(x, 0, len(times) - 1)], 0) for x in (v, w)]
+    rarer = np.where(often[0] <= often[1], v, w)
+    alone = np.minimum(*often) <= OWN_SHARE
+    return np.where(alone, rarer, v), np.where(alone, rarer, w)
+
+
 def _share(v: np.ndarray, w: np.ndarray, parts: int) -> np.ndarray:
     """Which of ``parts`` shares each pair belongs to."""
     mixed = (v.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + w.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
@@ -271,12 +283,16 @@ def _numbered(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.where(common[at] == hashes, at, hashes)
 
 
-def _packed(found: list[tuple], common: np.ndarray, parts: int) -> pa.RecordBatch:
-    """A row for each share of the pairs ``found`` (arrays of first words, second words and classes); empties that list."""
+def _packed(found: list[tuple], common: np.ndarray, parts: int, times: np.ndarray | None = None) -> pa.RecordBatch:
+    """A row for each share of the pairs ``found`` (arrays of first words, second words and classes); empties that list.
+
+    ``times`` is how often each of the ``common`` words occurs; without it they count as equally rare.
+    """
     v, w, kind = map(np.concatenate, zip(*found))
     found.clear()
     v, w = _numbered(v, common), _numbered(w, common)
-    (part, v, w), counts = _add_up((_share(v, w, parts), v, w), [kind == k for k in range(4)])
+    times = np.zeros(len(common), np.int64) if times is None else times
+    (part, v, w), counts = _add_up((_share(*_by_rarer(v, w, times), parts), v, w), [kind == k for k in range(4)])
     rows = []
     for at, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]):
         rows.append((int(part[at]), _pack(np.diff(v[at:end], prepend=0)), _pack(w[at:end]), _pack(counts[:, at:end].ravel())))
@@ -310,11 +326,12 @@ def _added(table: pa.Table, common: np.ndarray) -> pa.Table:
     return pa.table(columns, names=["v", "w", "common", *_COUNTED])
 
 
-def count_pairs(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+def count_pairs(texts: DataFrame, common: np.ndarray, parts: int, times: np.ndarray | None = None) -> DataFrame:
     """Count every word with the one after it in ``texts`` (toxic: 1 or 0, early: boolean, words: ``word_hashes``).
 
     Tasks count their own pairs and pack them for the tasks that add them up, each one of ``parts``
-    shares of all pairs. ``common``, the sorted hashes of frequent words, makes them small. Two kinds of rows result:
+    shares of all pairs. ``common``, the sorted hashes of frequent words, makes them small; ``times``, how often
+    each of these occurs, leaves fewer shares with something to tell about a word. Two kinds of rows result:
 
     * pairs ``v``, ``w`` that a class has more than once, with their counts in the ``CLASSES``;
     * words ``v`` (``w`` is null), with what one share tells: how often the word comes first in a pair
@@ -322,10 +339,10 @@ def count_pairs(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
 
     ``common`` is true if the row's words are among the frequent ones.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(common)
+    shared = texts.sparkSession.sparkContext.broadcast((common, times))
 
     def count(batches):
-        found, size = [], 0
+        (common, times), found, size = shared.value, [], 0
         for batch in _few_rows(batches):
             v, w, sizes = with_following(batch.column("words"))
             if not len(v):
@@ -334,14 +351,14 @@ def count_pairs(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
             found.append((v, w, np.repeat((1 - batch.column("toxic").to_numpy() + 2 * late).astype(np.int8), sizes)))
             size += len(v)
             if size >= PAIRS_AT_ONCE:
-                yield _packed(found, shared.value, parts)
+                yield _packed(found, common, parts, times)
                 size = 0
         if found:
-            yield _packed(found, shared.value, parts)
+            yield _packed(found, common, parts, times)
 
     counted = texts.select("toxic", "early", "words").mapInArrow(count, "part int, v binary, w binary, counts binary")
     return counted.groupBy("part").applyInArrow(
-        lambda table: _added(table, shared.value), ", ".join(["v long, w long, common boolean", *(f"{c} long" for c in _COUNTED)]))
+        lambda table: _added(table, shared.value[0]), ", ".join(["v long, w long, common boolean", *(f"{c} long" for c in _COUNTED)]))
 
 
 def word_models(labelled: DataFrame, words: DataFrame | None = None) -> DataFrame:
@@ -359,10 +376,11 @@ def word_models(labelled: DataFrame, words: DataFrame | None = None) -> DataFram
     ``n`` is how often the sequence occurs.
     """
     sizes = (count_words(labelled) if words is None else words).select(F.xxhash64("word").alias("word"), (F.col("toxic") + F.col("ordinary")).alias("n"))
-    common = sizes.where(most_frequent(sizes, "word", COMMON_WORDS)).select("word").toArrow().column("word").to_numpy()
-    common = np.unique(np.append(common, EDGE))  # sorted
+    frequent = sizes.where(most_frequent(sizes, "word", COMMON_WORDS)).toArrow()
+    common, first = np.unique(np.append(EDGE, frequent.column("word").to_numpy()), return_index=True)  # sorted
+    times = np.append(np.iinfo(np.int64).max, frequent.column("n").to_numpy())[first]
     parts = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // PAIRS_AT_ONCE
-    with staged_meanwhile(count_pairs(labelled.select("toxic", "early", word_hashes().alias("words")), common, parts), "word-pairs") as found:
+    with staged_meanwhile(count_pairs(labelled.select("toxic", "early", word_hashes().alias("words")), common, parts, times), "word-pairs") as found:
         return staged(_log_ratios(found), "sequences")
 
 

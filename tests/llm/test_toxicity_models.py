@@ -90,6 +90,34 @@ def test_scores_find_the_rare_sequences_once(spark, monkeypatch):
     assert len(calls) == 1
 
 
+def test_few_shares_tell_about_a_word():
+    rng, n, parts = np.random.default_rng(2), 50_000, 10
+    words = np.sort(rng.integers(-2**63, 2**63 - 1, 2_000))  # made-up hashes of words, from the rarest to the most frequent
+    v, w = (words[(2_000 * rng.random(n) ** 0.2).astype(int)] for _ in range(2))
+    kind, times = np.zeros(n, np.int8), np.arange(2_000)
+
+    def added(*times):
+        packed = toxicity._packed([(v, w, kind)], words, parts, *times)
+        return [r for at in range(packed.num_rows) for r in toxicity._added(pa.Table.from_batches([packed.slice(at, 1)]), words).to_pylist()]
+
+    plain, dealt = added(), added(times)
+    told = [Counter(), Counter()]
+    for sums, rows in zip(told, (plain, dealt)):
+        for r in rows:
+            sums.update({(r["v"], r["w"], c): n for c, n in r.items() if c not in ("v", "w", "common") and n})
+    assert told[0] == told[1]
+    assert sum(r["w"] is None for r in dealt) < 0.8 * sum(r["w"] is None for r in plain)
+
+
+def test_frequent_words_are_dealt_to_all_shares(monkeypatch):
+    monkeypatch.setattr(toxicity, "OWN_SHARE", 5)
+    v, w = np.zeros(100, np.int64), np.arange(100)
+    for often, shares in ((5, 1), (6, 8)):
+        times = np.full(100, 1_000)
+        times[0] = often
+        assert len(np.unique(toxicity._share(*toxicity._by_rarer(v, w, times), 8))) == shares
+
+
 def test_scoring_makes_no_row_of_every_word(spark):
     labelled = spark.createDataFrame(TEXTS, "text string, toxic int, early boolean")
     docs = spark.createDataFrame([(t,) for t in QUESTIONS], "text string").withColumn("_text", F.xxhash64("text"))
