@@ -44,6 +44,20 @@ def test_keys_hold_no_null_and_only_whole_numbers(spark, store):
     assert keys.find_key(df.select("c", "d"), store) == (2, [])
 
 
+def test_a_key_of_one_column_takes_two_passes(spark, store, monkeypatch):
+    passes, tells_apart, df = [], keys._tells_apart, spark.range(100).selectExpr("id % 7 as a", "id as b", "id as c", "if(id = 5, null, id) as d")
+    agg = type(df).agg
+    monkeypatch.setattr(keys, "_tells_apart", lambda rows, columns: passes.append(columns) or tells_apart(rows, columns))
+    monkeypatch.setattr(type(df), "agg", lambda rows, *found: passes.append("all") or agg(rows, *found))
+    assert keys.find_key(df.union(df), store) == (100, ["b"])
+    assert passes == ["all", ["b"]]
+
+
+@pytest.mark.parametrize("rows, found", [([], (0, ["a"])), ([(None, None)], (1, [])), ([(1, None), (1, None), (2, None)], (2, ["a"])), ([(1, 1), (1, None)], (2, []))])
+def test_keys_of_few_rows(spark, store, rows, found):
+    assert keys.find_key(spark.createDataFrame(rows, "a long, b long"), store) == found
+
+
 def test_ranks_are_exact_on_skewed_groups(spark, store, monkeypatch):
     monkeypatch.setattr(quantiles, "PARTS", 7)
     rng = random.Random(3)
