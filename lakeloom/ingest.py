upsert_changed_part_of_orders: read landed rows once, and don't shuffle the lake copy

Symptom: Each landed run read the rows of all runs three or four times, and shuffled the whole lake copy to count the months it changed.
Evidence: Over 60,000 orders and 9,545 landed rows in ten runs, 1,189,935 rows were read and 67 MB shuffled, with 132 exchanges.
Fix: Landed rows are checked and freed of copies in one pass and stored by run, so a run reads only its own. The lake copy is first cut to the orders of the run, which needs no shuffle while a run is small. Two different rows for one order in a run are now reported before any run is applied.
Effect: at 1 GB of input CPU 1144 -> 723 s, shuffle 6.84 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.15 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 72 MB; at 6 GB of input CPU 3472 -> 2497 s, shuffle 43.35 -> 25.44 GB, spill 0.00 -> 0.00 GB, read 21.64 -> 20.95 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1240 -> 1364 MB; with hot keys, at 1 GB of input CPU 1138 -> 670 s, shuffle 6.87 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.17 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 72 MB.

@@ -263,15 +263,16 @@ class BatchResult:
         return self.rows_applied > 0
 
 
-def stage(lake: Lake, schema: str, table: str, df: DataFrame) -> DataFrame:
+def stage(lake: Lake, schema: str, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a change set once to the lake's staging area and read it back.
 
     The source is then read exactly once per batch, and later steps survive the loss of
     executors without recomputing the extraction.
     """
     path = f"{lake.root}/_staging/{schema.lower()}/{table.lower()}/b{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    df.write.format("parquet").mode("errorifexists").save(path)
-    return lake.spark.read.parquet(path)
+    df.write.format("parquet").mode("errorifexists").partitionBy(*partition_by).save(path)
+    reader = lake.spark.read.schema(df.schema) if partition_by else lake.spark.read  # without rows there are no partitions to tell the columns
+    return reader.parquet(path)
 
 
 def apply_changes(lake: Lake, schema: str, table: str, changes: DataFrame, key_columns: Sequence[str],

@@ -321,7 +321,9 @@ def retire_old_lake_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def changed_months(held: DataFrame, batch: DataFrame) -> DataFrame:
     """Per order month: how many orders of ``batch`` are new to ``held``, changed in it, or left the month."""
-    joined = batch.join(held.select("order_id", F.struct(*batch.columns).alias("_held")), "order_id", "left")
+    # A small batch finds its orders without a shuffle of all that the lake holds.
+    found = held.join(batch.select("order_id"), "order_id", "left_semi")
+    joined = batch.join(found.select("order_id", F.struct(*batch.columns).alias("_held")), "order_id", "left")
     month, before = F.trunc("order_date", "month"), F.trunc(F.col("_held.order_date"), "month")
     new, changed = F.col("_held").isNull(), ~F.struct(*batch.columns).eqNullSafe(F.col("_held"))
     none = F.lit(0)
@@ -338,13 +340,16 @@ def changed_months(held: DataFrame, batch: DataFrame) -> DataFrame:
 def upserted_copy(spark: SparkSession, source_dir: str) -> tuple[Lake, DataFrame]:
     """A lake whose copy of the orders has all landed runs, and the order months that each run changed.
 
-    A run writes the orders that it changes; the rest of the copy stays as it is.
+    A run writes the orders that it changes; the rest of the copy stays as it is. The landed rows are
+    read once and kept by run, so that a run reads only its own.
     """
     lake, orders = fresh_lake(spark), table(spark, source_dir, ORDERS)
     lake.write(SCHEMA, ORDERS, orders)
     changes, report = _changes(spark, source_dir), lake.new_version_dir(SCHEMA, "changed_order_months")
-    for run in sorted(r[0] for r in changes.select(RUN).distinct().collect()):
-        batch = distinct_per_key(changes.where(F.col(RUN) == run).select(*orders.columns), ["order_id"])
+    landed = distinct_per_key(changes.select(RUN, *orders.columns), [RUN, "order_id"])
+    landed = ingest.stage(lake, SCHEMA, "order_changes", landed.hint("rebalance", F.col(RUN)), partition_by=[RUN])
+    for run in sorted(r[0] for r in landed.select(RUN).distinct().collect()):
+        batch = landed.where(F.col(RUN) == run).select(*orders.columns)
         changed_months(lake.read(SCHEMA, ORDERS), batch).write.parquet(f"{report}/{RUN}={run}")
         lake.upsert(SCHEMA, ORDERS, batch, ["order_id"])
     columns = "order_month date, inserted_orders bigint, changed_orders bigint, removed_orders bigint"

@@ -5,8 +5,10 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from lakeloom.lake import Lake
+from lakeloom.operators.merge import DuplicateKeyError
 from lakeloom.plans import changes, deliveries
 from lakeloom.plans.workspace import fresh_lake
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -19,6 +21,32 @@ def test_upserted_copy_ends_as_the_current_orders(spark):
     assert_same_rows(lake.read("Sales", "order_headers"), duck(SF), changes.RECONSTRUCT_CURRENT_ORDERS_SQL)
 
 
+def test_runs_are_upserted_from_one_pass_over_the_landed_rows(spark, tmp_path, monkeypatch):
+    passes, distinct = [], changes.distinct_per_key
+    monkeypatch.setattr(changes, "distinct_per_key", lambda rows, keys: passes.append(keys) or distinct(rows, keys))
+    order = "order_id long, order_date string, comments string"
+
+    def save(name, rows, kind):
+        spark.createDataFrame(rows, kind).withColumn("order_date", F.col("order_date").cast("date")).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
+
+    save("order_headers", [(1, "2016-01-05", "a"), (2, "2016-01-06", "b")], order)
+    # Landed twice, without an id, moved to another month, and without a date.
+    save("order_changes", [(1, "x", 1, "2016-01-05", "A"), (1, "y", 1, "2016-01-05", "A"), (1, "x", None, "2016-02-01", "n"),
+                           (2, "x", 1, "2016-02-07", "A"), (2, "x", 3, None, "c")], f"extract_run int, extracted_at string, {order}")
+    lake, report = changes.upserted_copy(spark, str(tmp_path))
+    assert sorted((r[0], str(r[1]), *r[2:]) for r in report.collect()) == [
+        (1, "2016-01-01", 0, 1, 0), (1, "2016-02-01", 1, 0, 0), (2, "2016-01-01", 0, 0, 1), (2, "2016-02-01", 0, 1, 0)]
+    held = {(r.order_id, str(r.order_date), r.comments) for r in lake.read("Sales", "order_headers").collect()}
+    assert held == {(1, "2016-02-07", "A"), (2, "2016-01-06", "b"), (3, "None", "c"), (None, "2016-02-01", "n")}
+    assert len(passes) == 1
+
+    save("order_changes", [], f"extract_run int, extracted_at string, {order}")
+    assert changes.upserted_copy(spark, str(tmp_path))[1].count() == 0
+    save("order_changes", [(1, "x", 1, None, "A"), (1, "x", 1, None, "B")], f"extract_run int, extracted_at string, {order}")
+    with pytest.raises(DuplicateKeyError):
+        changes.upserted_copy(spark, str(tmp_path))
+
+
 def test_old_versions_are_deleted_but_not_those_of_others(spark):
     lake = fresh_lake(spark)
     other = Lake(spark, lake.root, namespace_prefix=lake.prefix + "other_")
